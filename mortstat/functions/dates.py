@@ -46,7 +46,7 @@ def parse_bound(text: Column) -> Column:
     Only exact ``DD.MM.YYYY`` / ``DD-MM-YYYY`` text naming a real calendar day
     is accepted; ``31.02.2023``, ``1.2.2023`` or trailing text give null.
     """
-    return F.when(text.rlike(BOUND_PATTERN), F.try_to_date(F.translate(text, "-", "."), F.lit(DISPLAY_DATE)))
+    return F.when(text.rlike(BOUND_PATTERN), F.try_to_date(F.translate(text, "-", "."), DISPLAY_DATE))
 
 
 def age_band_5y(years: Column) -> Column:

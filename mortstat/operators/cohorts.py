@@ -233,3 +233,28 @@ def classify_certificates(certificates: DataFrame, causes: DataFrame, catalog: t
     """Every certificate's cohorts: cause lines of known certificates only."""
     known = causes.join(certificates.select("cert_id"), "cert_id", "left_semi")
     return classify(known, catalog)
+
+
+def by_name(catalog: tuple[Cohort, ...]) -> tuple[Cohort, ...]:
+    """One cohort per distinct name (a name shared by two families is one cohort).
+
+    Same-named cohorts must have the same terms; the first one is kept.
+    """
+    seen: dict[str, Cohort] = {}
+    for c in catalog:
+        if c.name in seen:
+            if seen[c.name].terms != c.terms:
+                raise ValueError(f"cohort {c.name} has different terms in two families")
+            continue
+        seen[c.name] = replace(c, family="any")
+    return tuple(seen.values())
+
+
+def cohort_members(certificates: DataFrame, causes: DataFrame, catalog: tuple[Cohort, ...] = STANDARD_CATALOG) -> DataFrame:
+    """(cohort, cert_id) for each distinct cohort name and member certificate.
+
+    ``certificates`` may be pre-filtered (kind, period); only their cause
+    lines are matched.
+    """
+    known = causes.join(certificates.select("cert_id"), "cert_id", "left_semi")
+    return classify(known, by_name(catalog)).select("cohort", "cert_id")

@@ -13,7 +13,7 @@ import datetime as dt
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from mortstat.functions.codes import blank_to_null
+from mortstat.functions.codes import blank_to_null, norm_name
 
 REGISTERED, ACTUAL = 0, 1
 # Attachment purposes that make a clinic the person's clinic of attachment.
@@ -135,3 +135,20 @@ def registration_overlaps(registrations: DataFrame) -> DataFrame:
         F.col("b.reg_id").alias("reg_id_b"),
         F.coalesce(F.col("a.clinic_name") == F.col("b.clinic_name"), F.lit(False)).alias("same_clinic"),
     )
+
+
+def match_clinic_names(registrations: DataFrame, facilities: DataFrame) -> DataFrame:
+    """Facility ids for the clinic names typed in attachments.
+
+    Names match when equal after removing outer blanks, collapsing inner ones,
+    upper-casing and reading Ё as Е. A name with exactly one candidate
+    facility gets its id; none or several give null.
+    """
+    names = registrations.where(F.col("clinic_name").isNotNull()).groupBy("clinic_name").agg(F.count(F.lit(1)).alias("registrations"))
+    fac = facilities.select("facility_id", norm_name(F.col("full_name")).alias("key")).where(F.col("key").isNotNull())
+    cand = names.withColumn("key", norm_name(F.col("clinic_name"))).join(fac, "key", "left")
+    return cand.groupBy("clinic_name", "registrations").agg(
+        F.count("facility_id").alias("candidates"), F.min("facility_id").alias("only_id")
+    ).select(
+        "clinic_name", "candidates", F.when(F.col("candidates") == 1, F.col("only_id")).alias("facility_id"), "registrations"
+    )

@@ -192,18 +192,23 @@ def line_list_rows(
     causes = reg.causes.join(ids, "cert_id", "left_semi")
     members, cells = _memberships(causes, catalog)
 
-    # Places of death per certificate: the hospital flag, and each distinct value.
+    # Places of death per certificate: each distinct value, flagged when it is
+    # the hospital code exactly. Hospital-mode members keep only that row;
+    # other members keep every value (null when the certificate has none).
     details = reg.death_details.join(ids, "cert_id", "left_semi")
-    hosp_place = details.where(F.col("place") == HOSPITAL_PLACE).select("cert_id", F.lit(HOSPITAL_PLACE).alias("place")).distinct()
-    all_places = details.select("cert_id", blank_to_null(F.col("place")).alias("place")).distinct()
+    places = details.select(
+        "cert_id", blank_to_null(F.col("place")).alias("place"), (F.col("place") == HOSPITAL_PLACE).alias("is_hospital")
+    ).distinct()
 
     header = _header(certs, reg.facilities)
     mode_of = F.create_map(*[x for fam, m in sorted(modes.items()) if fam in families for x in (F.lit(fam), F.lit(m))])
     m = members.withColumn("mode", mode_of[F.col("family")])
-
-    hospital_rows = m.where(F.col("mode") == MODE_HOSPITAL).join(hosp_place, "cert_id", "inner")
-    other_rows = m.where(F.col("mode") != MODE_HOSPITAL).join(all_places, "cert_id", "left")
-    rows = hospital_rows.unionByName(other_rows).join(header, "cert_id", "inner")
+    rows = (
+        m.join(places, "cert_id", "left")
+        .where((F.col("mode") != MODE_HOSPITAL) | F.coalesce(F.col("is_hospital"), F.lit(False)))
+        .drop("is_hospital")
+        .join(header, "cert_id", "inner")
+    )
     rows = rows.where((F.col("mode") != MODE_WORKING_AGE) | F.col("age_segment").isNotNull()).withColumn(
         "segment", F.when(F.col("mode") == MODE_WORKING_AGE, F.col("age_segment"))
     )
