@@ -47,7 +47,9 @@ def preliminary_without_final(certificates: DataFrame, as_of=dt.datetime(2025, 8
         (F.lower(F.trim(F.col("status"))) == PRELIMINARY) & F.col("person_id").isNotNull()
     ).join(last, "person_id")
     as_of_day = F.to_date(F.lit(str(as_of)).cast("timestamp_ntz"))
-    return prelim.where(F.col("issued_at") >= F.col("last_issued")).select(
+    # A null issue time is not later than anything, nor is anything known to be later than it.
+    no_later = F.coalesce(F.col("issued_at") >= F.col("last_issued"), F.lit(True))
+    return prelim.where(no_later).select(
         "cert_id", "person_id", "issued_at", F.datediff(as_of_day, F.to_date("issued_at")).alias("days_open")
     )
 

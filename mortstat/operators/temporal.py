@@ -75,7 +75,7 @@ def asof_address(certificates: DataFrame, addresses: DataFrame) -> DataFrame:
 
 def address_ties(certificates: DataFrame, addresses: DataFrame) -> DataFrame:
     """Certificates with two or more valid addresses of one kind."""
-    valid = valid_addresses(certificates, addresses)
+    valid = valid_addresses(certificates, addresses).where(F.col("is_actual").isin(REGISTERED, ACTUAL))
     return (
         valid.groupBy("cert_id", "is_actual")
         .agg(F.count(F.lit(1)).alias("valid"), F.count_distinct(blank_to_null(F.col("text"))).alias("distinct_texts"))
