@@ -19,11 +19,13 @@ Term kinds:
   only match this way are flagged ``only_outer``; their line lists show only
   the matching lines.
 
-Matching is a projection: every term compiles to a ``Column`` predicate, each
-cause line carries the array of cohorts it hits, and one aggregation per
-certificate (bounded by the number of cohorts) turns hits into memberships.
-No join against the catalog is needed, so the catalog never has to be
-broadcast and matching stays inside whole-stage code generation.
+Matching is a projection: every term compiles to a ``Column`` predicate, and
+each cause line carries two bitmasks (one bit per cohort) of the cohorts it
+hits in the chain and by an outer-row term. One aggregation per certificate
+ORs the masks (a fixed-width buffer, so it combines map-side before the
+shuffle), and the set bits become membership rows. No join against the
+catalog is needed, so the catalog is never broadcast, and matching, masks and
+aggregation all stay inside whole-stage code generation.
 """
 
 from __future__ import annotations
@@ -171,24 +173,24 @@ def catalog_frame(spark, catalog: tuple[Cohort, ...]) -> DataFrame:
     )
 
 
-_HIT = "struct<family:string,cohort:string,via:string>"
+_BITS = 63  # cohorts per mask column; the sign bit stays unused
 
 
-def _hits(catalog: tuple[Cohort, ...], icd: Column, slot: Column) -> Column:
-    in_chain = slot.isin(*CHAIN_SLOTS)
-    hits = []
+def _entries(catalog: tuple[Cohort, ...]) -> list[tuple[str, str, tuple[Term, ...]]]:
+    """Distinct (family, cohort) pairs of the catalog with all of their terms."""
+    terms: dict[tuple[str, str], list[Term]] = {}
     for c in catalog:
-        chain_terms = [t.predicate(icd) for t in c.terms if t.kind != "row_prefix"]
-        outer_terms = [t.predicate(icd) for t in c.terms if t.kind == "row_prefix"]
-        if chain_terms:
-            cond = in_chain & _any(chain_terms)
-            hits.append(F.when(cond, F.struct(F.lit(c.family).alias("family"), F.lit(c.name).alias("cohort"), F.lit("chain").alias("via"))))
-        if outer_terms:
-            hits.append(F.when(_any(outer_terms), F.struct(F.lit(c.family).alias("family"), F.lit(c.name).alias("cohort"), F.lit("outer").alias("via"))))
-    if any(c.has_outer_terms for c in catalog):
-        # Marker: the certificate has some line in the causal chain.
-        hits.append(F.when(in_chain, F.struct(F.lit(None).cast("string").alias("family"), F.lit(None).cast("string").alias("cohort"), F.lit("chain_row").alias("via"))))
-    return F.filter(F.array(*hits), lambda h: h.isNotNull())
+        terms.setdefault((c.family, c.name), []).extend(c.terms)
+    return [(fam, name, tuple(ts)) for (fam, name), ts in terms.items()]
+
+
+def _mask(conds: list[tuple[int, Column]], chunk: int) -> Column:
+    """A long with bit ``i % 63`` set for each true condition ``i`` of one chunk."""
+    out = F.lit(0).cast("long")
+    for i, cond in conds:
+        if i // _BITS == chunk:
+            out = out.bitwiseOR(F.when(cond, F.lit(1 << (i % _BITS))).otherwise(F.lit(0)).cast("long"))
+    return out
 
 
 def _any(preds: list[Column]) -> Column:
@@ -199,27 +201,54 @@ def _any(preds: list[Column]) -> Column:
 
 
 def classify(causes: DataFrame, catalog: tuple[Cohort, ...]) -> DataFrame:
-    """Memberships (cert_id, family, cohort, only_outer) of the given cause lines.
+    """Memberships (family, cohort, cert_id, only_outer) of the given cause lines.
 
     ``causes`` needs cert_id, slot and icd. Restrict it to the certificates of
     interest first (a semi join), so that matching runs only on their lines.
     """
-    hits = causes.select("cert_id", F.explode(_hits(catalog, F.col("icd"), F.col("slot"))).alias("h"))
-    per_cert = hits.groupBy("cert_id").agg(F.collect_set("h").alias("hs"))
-    members = per_cert.select(
-        "cert_id",
-        F.exists("hs", lambda h: h["via"] == "chain_row").alias("has_chain_row"),
-        F.explode(F.filter("hs", lambda h: h["family"].isNotNull())).alias("h"),
-    )
-    return (
-        members.groupBy("cert_id", F.col("h.family").alias("family"), F.col("h.cohort").alias("cohort"))
+    entries = _entries(catalog)
+    chunks = range((len(entries) + _BITS - 1) // _BITS)
+    icd, in_chain = F.col("icd"), F.col("slot").isin(*CHAIN_SLOTS)
+    chain_conds, outer_conds = [], []
+    for i, (_, _, terms) in enumerate(entries):
+        chain = [t.predicate(icd) for t in terms if t.kind != "row_prefix"]
+        outer = [t.predicate(icd) for t in terms if t.kind == "row_prefix"]
+        if chain:
+            chain_conds.append((i, in_chain & _any(chain)))
+        if outer:
+            outer_conds.append((i, _any(outer)))
+
+    masks = [_mask(chain_conds, k).alias(f"chain_{k}") for k in chunks] + [_mask(outer_conds, k).alias(f"outer_{k}") for k in chunks]
+    # No filter before the aggregation: Spark would push it below the masks and
+    # inline every term into one predicate method too large for the JIT. The
+    # partial aggregation already shrinks the lines to one row per certificate
+    # and partition before the shuffle.
+    lines = causes.select("cert_id", *masks, F.coalesce(in_chain, F.lit(False)).cast("int").alias("chain_row"))
+    any_hit = _any([F.col(f"{kind}_{k}") != 0 for kind in ("chain", "outer") for k in chunks])
+    per_cert = (
+        lines.groupBy("cert_id")
         .agg(
-            F.bool_or(F.col("h.via") == "chain").alias("by_chain"),
-            F.bool_or(F.col("h.via") == "outer").alias("by_outer"),
-            F.bool_or("has_chain_row").alias("has_chain_row"),
+            *[F.bit_or(f"{kind}_{k}").alias(f"{kind}_{k}") for kind in ("chain", "outer") for k in chunks],
+            F.max("chain_row").alias("chain_row"),
         )
-        .where(F.col("by_chain") | (F.col("by_outer") & F.col("has_chain_row")))
-        .select("family", "cohort", "cert_id", (~F.col("by_chain")).alias("only_outer"))
+        .where(any_hit)
+    )
+
+    # One row per certificate and cohort index, kept where the cohort's bit is
+    # set: a bit test per row keeps the generated code small.
+    i = F.col("i")
+    def bit(kind: str) -> Column:
+        mask = F.element_at(F.array(*[F.col(f"{kind}_{k}") for k in chunks]), (i / _BITS).cast("int") + 1)
+        return F.call_function("shiftright", mask, (i % _BITS).cast("int")).bitwiseAND(F.lit(1)) == 1
+
+    by_chain, by_outer = bit("chain"), bit("outer") & (F.col("chain_row") == 1)
+    members = per_cert.select("*", F.explode(F.sequence(F.lit(0), F.lit(len(entries) - 1))).alias("i")).where(by_chain | by_outer)
+    index = i + 1
+    return members.select(
+        F.element_at(F.array(*[F.lit(fam) for fam, _, _ in entries]), index).alias("family"),
+        F.element_at(F.array(*[F.lit(name) for _, name, _ in entries]), index).alias("cohort"),
+        "cert_id",
+        (~by_chain).alias("only_outer"),
     )
 
 
