@@ -65,7 +65,7 @@ def _name_key(certificates: DataFrame) -> DataFrame:
     )
 
 
-def link_duplicate_persons(spark: SparkSession, certificates: DataFrame, checkpoint_every: int = 3, max_rounds: int = 100) -> DataFrame:
+def link_duplicate_persons(spark: SparkSession, certificates: DataFrame, checkpoint_every: int = 3) -> DataFrame:
     """Connected components of certificates linked by person id or by name and birth.
 
     The certificates and their link keys form a bipartite graph; labels (the
@@ -73,6 +73,8 @@ def link_duplicate_persons(spark: SparkSession, certificates: DataFrame, checkpo
     until no label changes. Each round is two grouped aggregations and a join,
     all keyed by id, so hot keys (the shared id of unidentified bodies)
     aggregate map-side. Lineage is cut by checkpoints into the shared folder.
+    Labels only ever decrease, so the loop ends after at most the longest
+    shortest path of a component plus one rounds; there is no round cap.
     """
     keyed = _name_key(certificates)
     edges = keyed.where(F.col("person_id").isNotNull()).select("cert_id", F.concat(F.lit("p:"), F.col("person_id").cast("string")).alias("key")).unionByName(
@@ -81,7 +83,9 @@ def link_duplicate_persons(spark: SparkSession, certificates: DataFrame, checkpo
     edges = edges.checkpoint()
     labels = certificates.select("cert_id", F.col("cert_id").alias("label"))
     held = None
-    for round_no in range(1, max_rounds + 1):
+    round_no = 0
+    while True:
+        round_no += 1
         key_label = edges.join(labels, "cert_id").groupBy("key").agg(F.min("label").alias("klabel"))
         proposed = edges.join(key_label, "key").groupBy("cert_id").agg(F.min("klabel").alias("plabel"))
         new = labels.join(proposed, "cert_id", "left").select(

@@ -24,7 +24,7 @@ KNOWN_KINDS = (2, 3)
 
 def _problems(df: DataFrame, key: str, rules: list[tuple[str, Column]]) -> DataFrame:
     arr = F.array(*[F.when(F.coalesce(cond, F.lit(False)), F.lit(name)) for name, cond in rules])
-    return df.select(key, F.explode(F.filter(arr, lambda p: p.isNotNull())).alias("problem"))
+    return df.select(key, F.explode(arr).alias("problem")).where(F.col("problem").isNotNull())
 
 
 def validate_certificates(reg: Register) -> DataFrame:
