@@ -149,7 +149,15 @@ def unknown_facility_refs(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def suggest_icd_category(spark: SparkSession, folder: str) -> DataFrame:
-    return suggest.suggest_icd_category(register(spark, folder).causes)
+    """Fit the code suggester, save it with its held-out agreement, and suggest.
+
+    The model lands in a fresh folder below the shared dir, for reuse on new
+    cause lines with ``suggest.load_suggester``.
+    """
+    causes = register(spark, folder).causes
+    model = suggest.fit_suggester(causes)
+    suggest.save_suggester(spark, model, fresh_dir(spark, "suggester"))
+    return suggest.suggest_icd_category(causes, model)
 
 
 def extract_source_tables(spark: SparkSession, folder: str) -> DataFrame:
