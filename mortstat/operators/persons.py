@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import datetime as dt
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -68,20 +69,24 @@ def _name_key(certificates: DataFrame) -> DataFrame:
 def link_duplicate_persons(spark: SparkSession, certificates: DataFrame, checkpoint_every: int = 3) -> DataFrame:
     """Connected components of certificates linked by person id or by name and birth.
 
-    The certificates and their link keys form a bipartite graph; labels (the
-    smallest cert_id seen) are propagated certificate -> key -> certificate
-    until no label changes. Each round is two grouped aggregations and a join,
-    all keyed by id, so hot keys (the shared id of unidentified bodies)
-    aggregate map-side. Lineage is cut by checkpoints into the shared folder.
+    The certificates and their link keys form a bipartite graph. Only keys
+    held by two or more certificates link anything, so labels (the smallest
+    cert_id seen) are propagated certificate -> key -> certificate over those
+    keys alone, until no label changes; every other certificate is a group of
+    its own. Each round is two grouped aggregations and a join, all keyed by
+    id, so hot keys (the shared id of unidentified bodies) aggregate map-side.
     Labels only ever decrease, so the loop ends after at most the longest
     shortest path of a component plus one rounds; there is no round cap.
+    Label rounds are cached, and every ``checkpoint_every`` rounds written to
+    the shared checkpoint folder, which cuts their lineage.
     """
     keyed = _name_key(certificates)
     edges = keyed.where(F.col("person_id").isNotNull()).select("cert_id", F.concat(F.lit("p:"), F.col("person_id").cast("string")).alias("key")).unionByName(
         keyed.where(F.col("name_key").isNotNull()).select("cert_id", F.concat(F.lit("n:"), F.col("name_key")).alias("key"))
     )
-    edges = edges.checkpoint()
-    labels = certificates.select("cert_id", F.col("cert_id").alias("label"))
+    shared_keys = edges.groupBy("key").agg(F.count(F.lit(1)).alias("n")).where(F.col("n") > 1).select("key")
+    edges = edges.join(shared_keys, "key", "left_semi").persist(StorageLevel.MEMORY_AND_DISK)
+    labels = edges.select("cert_id").distinct().select("cert_id", F.col("cert_id").alias("label"))
     held = None
     round_no = 0
     while True:
@@ -91,7 +96,11 @@ def link_duplicate_persons(spark: SparkSession, certificates: DataFrame, checkpo
         new = labels.join(proposed, "cert_id", "left").select(
             "cert_id", F.least("label", F.coalesce("plabel", "label")).alias("label"), (F.col("plabel") < F.col("label")).alias("moved")
         )
-        new = new.checkpoint() if round_no % checkpoint_every == 0 else new.cache()
+        new = new.persist(StorageLevel.MEMORY_AND_DISK)
+        if round_no % checkpoint_every == 0:
+            cut = new.checkpoint()
+            new.unpersist()
+            new = cut.persist(StorageLevel.MEMORY_AND_DISK)
         changed = new.where(F.col("moved")).count()
         if held is not None:
             held.unpersist()
@@ -99,5 +108,9 @@ def link_duplicate_persons(spark: SparkSession, certificates: DataFrame, checkpo
         labels = new.select("cert_id", "label")
         if changed == 0:
             break
-    sizes = labels.groupBy("label").agg(F.count(F.lit(1)).alias("group_size"))
-    return labels.join(sizes, "label").select("cert_id", F.col("label").alias("group_id"), "group_size")
+    linked = labels.join(labels.groupBy("label").agg(F.count(F.lit(1)).alias("group_size")), "label")
+    return (
+        certificates.select("cert_id")
+        .join(linked, "cert_id", "left")
+        .select("cert_id", F.coalesce("label", "cert_id").alias("group_id"), F.coalesce("group_size", F.lit(1)).cast("bigint").alias("group_size"))
+    )
