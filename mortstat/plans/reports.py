@@ -86,17 +86,23 @@ def _ts(value) -> Column:
     return F.lit(str(value)).cast("timestamp_ntz")
 
 
-def period_scope(certificates: DataFrame, period: Period, as_of, kind: int = DEATH_KIND) -> DataFrame:
-    """Certificates of one run: (run_id 0, cert_id, as_of).
+def period_certificates(certificates: DataFrame, period: Period, kind: int = DEATH_KIND) -> DataFrame:
+    """Certificates of ``kind`` whose death falls in ``period``, all columns.
 
     The period is a half-open timestamp range on died_at, so it reaches the
-    Parquet scan as a pushed-down filter.
+    Parquet scan as a pushed-down filter (and prunes row groups and files
+    laid out by death date).
     """
     start = dt.datetime.combine(period.start, dt.time())
     end = dt.datetime.combine(period.finish + dt.timedelta(days=1), dt.time())
-    return certificates.where(
-        (F.col("kind") == kind) & (F.col("died_at") >= _ts(start)) & (F.col("died_at") < _ts(end))
-    ).select(F.lit(0).cast("bigint").alias("run_id"), "cert_id", _ts(as_of).alias("as_of"))
+    return certificates.where((F.col("kind") == kind) & (F.col("died_at") >= _ts(start)) & (F.col("died_at") < _ts(end)))
+
+
+def period_scope(certificates: DataFrame, period: Period, as_of, kind: int = DEATH_KIND) -> DataFrame:
+    """Certificates of one run: (run_id 0, cert_id, as_of)."""
+    return period_certificates(certificates, period, kind).select(
+        F.lit(0).cast("bigint").alias("run_id"), "cert_id", _ts(as_of).alias("as_of")
+    )
 
 
 def runs_scope(certificates: DataFrame, runs: DataFrame, kind: int = DEATH_KIND) -> DataFrame:
@@ -170,6 +176,7 @@ def line_list_rows(
     *,
     corrected: bool = False,
     grace_days: int = GRACE_DAYS,
+    certificates: DataFrame | None = None,
 ) -> DataFrame:
     """Line-list rows of every cohort of ``catalog`` over ``scope``.
 
@@ -177,6 +184,11 @@ def line_list_rows(
     run_id, family, cohort, segment, the 30 common columns and
     death_facility_name (null outside extended cohorts), with raw timestamps
     already formatted.
+
+    ``certificates``, when given, are the register's certificates already cut
+    to the scope (or to a superset of it), such as ``period_certificates``:
+    every per-certificate piece then reads them with the cut pushed into the
+    scan, instead of semi-joining the whole table to the scope.
     """
     if corrected:
         catalog = corrected_catalog(catalog)
@@ -187,8 +199,12 @@ def line_list_rows(
     if unknown:
         raise ValueError(f"no mode for families {sorted(unknown)}")
 
-    ids = scope.select("cert_id").distinct()
-    certs = reg.certificates.join(ids, "cert_id", "left_semi")
+    if certificates is not None:
+        certs = certificates
+        ids = certs.select("cert_id")
+    else:
+        ids = scope.select("cert_id").distinct()
+        certs = reg.certificates.join(ids, "cert_id", "left_semi")
     causes = reg.causes.join(ids, "cert_id", "left_semi")
     members, cells = _memberships(causes, catalog)
 
@@ -268,21 +284,21 @@ def _family_catalog(catalog: tuple[Cohort, ...], family: str) -> tuple[Cohort, .
 def hospital_batch(reg: Register, period: Period = STANDARD_PERIOD, as_of=STANDARD_AS_OF, catalog=HOSPITAL_CATALOG) -> DataFrame:
     """In-hospital deaths per hospital cohort: cohort and the 31 extended columns."""
     scope = period_scope(reg.certificates, period, as_of)
-    rows = line_list_rows(reg, catalog, {HOSPITAL: MODE_HOSPITAL}, scope)
+    rows = line_list_rows(reg, catalog, {HOSPITAL: MODE_HOSPITAL}, scope, certificates=period_certificates(reg.certificates, period))
     return rows.select("cohort", *EXTENDED_COLUMNS)
 
 
 def working_age_batch(reg: Register, period: Period = STANDARD_PERIOD, as_of=STANDARD_AS_OF, catalog=WORKING_AGE_CATALOG) -> DataFrame:
     """Working-age men and women per working-age cohort: cohort, segment and 30 columns."""
     scope = period_scope(reg.certificates, period, as_of)
-    rows = line_list_rows(reg, catalog, {WORKING_AGE: MODE_WORKING_AGE}, scope)
+    rows = line_list_rows(reg, catalog, {WORKING_AGE: MODE_WORKING_AGE}, scope, certificates=period_certificates(reg.certificates, period))
     return rows.select("cohort", "segment", *COMMON_COLUMNS)
 
 
 def corrected_batches(reg: Register, period: Period = STANDARD_PERIOD, as_of=STANDARD_AS_OF, catalog=STANDARD_CATALOG) -> DataFrame:
     """Both batches with the catalog's slips fixed and one row per certificate."""
     scope = period_scope(reg.certificates, period, as_of)
-    rows = line_list_rows(reg, catalog, STANDARD_MODES, scope, corrected=True)
+    rows = line_list_rows(reg, catalog, STANDARD_MODES, scope, corrected=True, certificates=period_certificates(reg.certificates, period))
     return rows.select("family", "cohort", "segment", "cert_id", *EXTENDED_COLUMNS)
 
 
@@ -290,5 +306,5 @@ def custom_catalog_report(reg: Register, catalog: tuple[Cohort, ...], period: Pe
     """The common line list for a caller's catalog, every family in one mode."""
     scope = period_scope(reg.certificates, period, as_of)
     modes = {c.family: mode for c in catalog}
-    rows = line_list_rows(reg, catalog, modes, scope)
+    rows = line_list_rows(reg, catalog, modes, scope, certificates=period_certificates(reg.certificates, period))
     return rows.select("cohort", *COMMON_COLUMNS)
