@@ -11,6 +11,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from mortstat.functions.codes import working_age_segment
 from mortstat.functions.dates import full_years
@@ -124,20 +125,34 @@ def match_clinic_names(spark: SparkSession, folder: str) -> DataFrame:
     return temporal.match_clinic_names(reg.registrations, reg.facilities)
 
 
+def _quarantined_problems(spark: SparkSession, problems: DataFrame, name: str) -> DataFrame:
+    """Write ``problems`` as the quarantine table ``name`` below the shared dir; read it back."""
+    path = quality.land_tables(spark, {name: problems}, fresh_dir(spark, "quarantine"))[name]
+    return spark.read.schema(problems.schema).parquet(path)
+
+
 def validate_certificates(spark: SparkSession, folder: str) -> DataFrame:
-    return quality.validate_certificates(register(spark, folder))
+    """Problems per certificate, also written as the quarantine table certificates_problems."""
+    return _quarantined_problems(spark, quality.validate_certificates(register(spark, folder)), "certificates_problems")
 
 
 def validate_hospital_stays(spark: SparkSession, folder: str) -> DataFrame:
-    return quality.validate_hospital_stays(register(spark, folder))
+    """Problems per stay, also written as the quarantine table hospital_stays_problems."""
+    return _quarantined_problems(spark, quality.validate_hospital_stays(register(spark, folder)), "hospital_stays_problems")
 
 
 def validate_registrations(spark: SparkSession, folder: str) -> DataFrame:
-    return quality.validate_registrations(register(spark, folder))
+    """Problems per attachment, also written as the quarantine table registrations_problems."""
+    return _quarantined_problems(spark, quality.validate_registrations(register(spark, folder)), "registrations_problems")
 
 
 def quarantine_invalid_causes(spark: SparkSession, folder: str) -> DataFrame:
-    return quality.invalid_causes(register(spark, folder).causes)
+    """Write valid and quarantined cause lines apart; summarise the quarantined ones."""
+    causes = register(spark, folder).causes
+    paths = quality.quarantine_cause_tables(spark, causes, fresh_dir(spark, "quarantine"))
+    schema = T.StructType([*causes.schema.fields, T.StructField("reason", T.StringType())])
+    bad = spark.read.schema(schema).parquet(paths["causes_quarantined"])
+    return quality.summarise_invalid(bad)
 
 
 def orphan_child_rows(spark: SparkSession, folder: str) -> DataFrame:

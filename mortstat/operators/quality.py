@@ -10,12 +10,13 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from mortstat.functions.codes import icd_invalid_reason
 from mortstat.functions.dates import full_years
 from mortstat.operators.hospital import OUTCOME_DIED
+from mortstat.sinks.export import mark_complete, new_version
 from mortstat.sources.tables import Register
 
 DEATH_KIND = 2
@@ -92,9 +93,35 @@ def quarantine_causes(causes: DataFrame) -> tuple[DataFrame, DataFrame]:
     return tagged.where(F.col("reason").isNull()).drop("reason"), tagged.where(F.col("reason").isNotNull())
 
 
+def summarise_invalid(bad: DataFrame) -> DataFrame:
+    """One row per distinct (cert_id, slot, icd) of quarantined lines, with its reason and row count."""
+    return bad.groupBy("cert_id", "slot", "icd").agg(F.first("reason").alias("reason"), F.count(F.lit(1)).alias("n_rows"))
+
+
 def invalid_causes(causes: DataFrame) -> DataFrame:
     _, bad = quarantine_causes(causes)
-    return bad.groupBy("cert_id", "slot", "icd").agg(F.first("reason").alias("reason"), F.count(F.lit(1)).alias("n_rows"))
+    return summarise_invalid(bad)
+
+
+def land_tables(spark: SparkSession, tables: dict[str, DataFrame], root: str) -> dict[str, str]:
+    """Write each table as a new complete version below ``root/<name>``; return the paths.
+
+    A rerun adds a newer version instead of rewriting, so readers of the
+    current version (``sinks.export.latest_version``) never see a half-written one.
+    """
+    paths = {}
+    for name, df in tables.items():
+        path = new_version(f"{root.rstrip('/')}/{name}")
+        df.write.parquet(path)
+        mark_complete(spark, path)
+        paths[name] = path
+    return paths
+
+
+def quarantine_cause_tables(spark: SparkSession, causes: DataFrame, root: str) -> dict[str, str]:
+    """Write the valid cause lines and the quarantined ones (with reason) as two tables."""
+    good, bad = quarantine_causes(causes)
+    return land_tables(spark, {"causes_valid": good, "causes_quarantined": bad}, root)
 
 
 def orphan_child_rows(reg: Register) -> DataFrame:
