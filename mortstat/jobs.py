@@ -232,6 +232,10 @@ def top_underlying_causes(spark: SparkSession, folder: str) -> DataFrame:
     return analytics.top_underlying_causes(register(spark, folder))
 
 
+def ill_defined_underlying_by_facility(spark: SparkSession, folder: str) -> DataFrame:
+    return analytics.ill_defined_underlying_by_facility(register(spark, folder))
+
+
 def cause_slot_profile(spark: SparkSession, folder: str) -> DataFrame:
     return analytics.cause_slot_profile(register(spark, folder))
 

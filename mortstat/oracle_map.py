@@ -35,6 +35,7 @@ ORACLES = {
     "clinic_working_age_deaths": "clinic_review_lists",
     "top_death_hospitals_by_cohort": "top_hospitals_of_death",
     "top_underlying_causes": "top_underlying",
+    "ill_defined_underlying_by_facility": "ill_defined_underlying",
     "cause_slot_profile": "slot_categories",
     "cause_mentions_vs_underlying": "mentions_and_underlying",
     "cause_chain_pairs": "immediate_underlying_pairs",

@@ -237,6 +237,29 @@ def top_underlying_causes(reg: Register, top: int = 10) -> DataFrame:
     return counts.withColumn("rank", F.row_number().over(w)).where(F.col("rank") <= top).select("year", "rank", "category", "certificates")
 
 
+def ill_defined_underlying_by_facility(reg: Register) -> DataFrame:
+    """Per certifying facility and year: deaths whose underlying cause is ill-defined.
+
+    Ill-defined means an underlying category of ICD-10 chapter XVIII
+    (symptoms, signs and abnormal findings, R00-R99), the usual measure of how
+    well a facility certifies causes of death. A null facility is one group.
+    ``ill_defined_share`` is over all of the group's certificates.
+    """
+    deaths = _deaths(reg).select("cert_id", "facility_id", F.year("died_at").alias("year"))
+    u = underlying_category(reg.causes.join(deaths.select("cert_id"), "cert_id", "left_semi"))
+    ill = F.col("underlying").between("R00", "R99") & (F.length("underlying") == 3)
+    return (
+        deaths.join(u, "cert_id", "left")
+        .groupBy("facility_id", "year")
+        .agg(
+            F.count(F.lit(1)).alias("certificates"),
+            F.count("underlying").alias("with_underlying"),
+            F.count(F.when(ill, 1)).alias("ill_defined"),
+        )
+        .withColumn("ill_defined_share", F.col("ill_defined") / F.col("certificates"))
+    )
+
+
 def cause_slot_profile(reg: Register) -> DataFrame:
     c = reg.causes.where(F.col("slot").between(1, 5)).select("slot", icd_category(F.col("icd")).alias("category"), "cert_id")
     return c.groupBy("slot", "category").agg(F.count(F.lit(1)).alias("cause_rows"), F.count_distinct("cert_id").alias("certificates"))
