@@ -69,3 +69,37 @@ def working_age_band(years: Column) -> Column:
         .when(years < 20, F.lit("16-19"))
         .otherwise(F.concat(lo.cast("string"), F.lit("-"), (lo + 4).cast("string")))
     )
+
+
+# Units of the onset period ("time from onset to death") as typed on
+# certificates, by the start of the period's last Russian word, in minutes:
+# минута, час (also the abbreviation ч), сутки, день (дн., дня, дней),
+# неделя, месяц, год (года, лет). Months count 30 days, years 365.
+ONSET_UNITS = (
+    ("мин", 1),
+    ("час", 60),
+    ("сут", 1440),
+    ("дн", 1440),
+    ("ден", 1440),
+    ("нед", 10080),
+    ("мес", 43200),
+    ("год", 525600),
+    ("лет", 525600),
+)
+
+
+def onset_minutes(period: Column) -> Column:
+    """Approximate time from onset to death in minutes, from text like '3 дня' or 'более 10 лет'.
+
+    The number is the first run of digits (1 when there is none, as in
+    'минуты'); the unit is read from the last Cyrillic word. Qualifiers
+    such as 'более' and 'около' are ignored. Unknown or empty text gives null.
+    """
+    text = F.lower(F.trim(period))
+    word = F.regexp_extract(text, r"([а-яё]+)[^а-яё]*$", 1)
+    digits = F.regexp_extract(text, r"([0-9]+)", 1)
+    number = F.when(digits == "", F.lit(1.0)).otherwise(digits.cast("double"))
+    unit = F.when(word == "ч", F.lit(60))
+    for stem, minutes in ONSET_UNITS:
+        unit = unit.when(word.startswith(stem), F.lit(minutes))
+    return number * unit.cast("double")

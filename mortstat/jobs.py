@@ -236,6 +236,10 @@ def ill_defined_underlying_by_facility(spark: SparkSession, folder: str) -> Data
     return analytics.ill_defined_underlying_by_facility(register(spark, folder))
 
 
+def cause_chain_timing(spark: SparkSession, folder: str) -> DataFrame:
+    return analytics.cause_chain_timing(register(spark, folder))
+
+
 def cause_slot_profile(spark: SparkSession, folder: str) -> DataFrame:
     return analytics.cause_slot_profile(register(spark, folder))
 

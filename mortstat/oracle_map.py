@@ -36,6 +36,7 @@ ORACLES = {
     "top_death_hospitals_by_cohort": "top_hospitals_of_death",
     "top_underlying_causes": "top_underlying",
     "ill_defined_underlying_by_facility": "ill_defined_underlying",
+    "cause_chain_timing": "onset_order",
     "cause_slot_profile": "slot_categories",
     "cause_mentions_vs_underlying": "mentions_and_underlying",
     "cause_chain_pairs": "immediate_underlying_pairs",

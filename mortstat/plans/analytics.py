@@ -15,7 +15,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from mortstat.functions.codes import icd_category, working_age_segment
-from mortstat.functions.dates import age_band_5y, full_years, working_age_band
+from mortstat.functions.dates import age_band_5y, full_years, onset_minutes, working_age_band
 from mortstat.operators.cohorts import (
     HOSPITAL_CATALOG,
     STANDARD_CATALOG,
@@ -260,6 +260,33 @@ def ill_defined_underlying_by_facility(reg: Register) -> DataFrame:
     )
 
 
+def cause_chain_timing(reg: Register) -> DataFrame:
+    """Certificates whose onset periods do not lengthen down the causal chain.
+
+    On a certificate, each cause in slots 1-4 is due to the one below it, so
+    its time from onset to death should not exceed that of the causes below.
+    Periods are read as minutes (``onset_minutes``); a slot with several lines
+    takes the longest. One row per kind 2 certificate with at least two chain
+    slots of known onset; ``first_bad_slot`` is the first slot whose onset is
+    longer than that of the next slot below it with a known onset.
+    """
+    deaths = _deaths(reg).select("cert_id")
+    lines = reg.causes.where(F.col("slot").between(1, 4)).join(deaths, "cert_id", "left_semi").select(
+        "cert_id", "slot", onset_minutes(F.col("period")).alias("m")
+    )
+    onset = [F.col(f"onset_{n}") for n in range(1, 5)]
+    per_cert = lines.groupBy("cert_id").agg(*[F.max(F.when(F.col("slot") == n, F.col("m"))).alias(f"onset_{n}") for n in range(1, 5)])
+    bad = []
+    for i in range(3):
+        below = F.coalesce(*onset[i + 1:])
+        bad.append(onset[i].isNotNull() & below.isNotNull() & (onset[i] > below))
+    known = sum(o.isNotNull().cast("int") for o in onset)
+    first_bad = F.coalesce(*[F.when(b, F.lit(i + 1)) for i, b in enumerate(bad)])
+    return per_cert.select(
+        "cert_id", *onset, known.alias("slots_with_onset"), first_bad.isNotNull().alias("inconsistent"), first_bad.alias("first_bad_slot")
+    ).where(F.col("slots_with_onset") >= 2)
+
+
 def cause_slot_profile(reg: Register) -> DataFrame:
     c = reg.causes.where(F.col("slot").between(1, 5)).select("slot", icd_category(F.col("icd")).alias("category"), "cert_id")
     return c.groupBy("slot", "category").agg(F.count(F.lit(1)).alias("cause_rows"), F.count_distinct("cert_id").alias("certificates"))
