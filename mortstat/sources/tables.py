@@ -31,11 +31,24 @@ def check_schema(name: str, found: T.StructType, declared: T.StructType) -> None
         raise SchemaMismatch(f"{name}: " + "; ".join(problems))
 
 
+# Extract paths whose footer schema was already checked, per Spark application.
+# Reading a footer schema runs a small job, so each path is checked once.
+_CHECKED: set[tuple[str, str, str]] = set()
+
+
 def read_relation(spark: SparkSession, folder: str, name: str, schema: T.StructType | None = None) -> DataFrame:
-    """Read ``{folder}/{name}.parquet`` with its declared schema, checked first."""
+    """Read ``{folder}/{name}.parquet`` with its declared schema, checked first.
+
+    The footer schema is compared with the declaration the first time a path
+    is read in a Spark application; later reads of the same path and
+    declaration go straight to the declared-schema scan.
+    """
     declared = schema if schema is not None else RELATIONS[name]
     path = f"{folder.rstrip('/')}/{name}.parquet"
-    check_schema(name, spark.read.parquet(path).schema, declared)
+    key = (spark.sparkContext.applicationId, path, declared.json())
+    if key not in _CHECKED:
+        check_schema(name, spark.read.parquet(path).schema, declared)
+        _CHECKED.add(key)
     return spark.read.schema(declared).parquet(path)
 
 
