@@ -67,3 +67,15 @@ def norm_name(text: Column) -> Column:
 def norm_person_part(text: Column) -> Column:
     """Name part for person linkage: trimmed, upper-cased, Ё read as Е."""
     return F.translate(F.upper(F.trim(text)), "Ё", "Е")
+
+
+def municipality(address: Column) -> Column:
+    """Town or rural district of a full address text, lower-cased with blanks collapsed.
+
+    Full addresses read 'postcode, region, town or district, ...'; the third
+    comma-separated part names the municipality ('г. веринск', 'степной р-н').
+    Null when the text is null or has fewer than three parts.
+    """
+    part = F.try_element_at(F.split(address, ","), F.lit(3))
+    norm = F.lower(F.trim(F.regexp_replace(part, r"\s+", " ")))
+    return F.when(norm != "", norm)

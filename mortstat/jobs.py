@@ -240,6 +240,10 @@ def cause_chain_timing(spark: SparkSession, folder: str) -> DataFrame:
     return analytics.cause_chain_timing(register(spark, folder))
 
 
+def cohort_deaths_by_municipality(spark: SparkSession, folder: str) -> DataFrame:
+    return analytics.cohort_deaths_by_municipality(register(spark, folder))
+
+
 def cause_slot_profile(spark: SparkSession, folder: str) -> DataFrame:
     return analytics.cause_slot_profile(register(spark, folder))
 

@@ -37,6 +37,7 @@ ORACLES = {
     "top_underlying_causes": "top_underlying",
     "ill_defined_underlying_by_facility": "ill_defined_underlying",
     "cause_chain_timing": "onset_order",
+    "cohort_deaths_by_municipality": "deaths_by_municipality",
     "cause_slot_profile": "slot_categories",
     "cause_mentions_vs_underlying": "mentions_and_underlying",
     "cause_chain_pairs": "immediate_underlying_pairs",

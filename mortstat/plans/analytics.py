@@ -14,7 +14,7 @@ import datetime as dt
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from mortstat.functions.codes import icd_category, working_age_segment
+from mortstat.functions.codes import icd_category, municipality, working_age_segment
 from mortstat.functions.dates import age_band_5y, full_years, onset_minutes, working_age_band
 from mortstat.operators.cohorts import (
     HOSPITAL_CATALOG,
@@ -25,7 +25,7 @@ from mortstat.operators.cohorts import (
     cohort_names,
 )
 from mortstat.operators.hospital import OUTCOME_DIED, death_facility_per_person, fatal_stays
-from mortstat.operators.temporal import ATTACHMENT_PURPOSES, attachment_matches
+from mortstat.operators.temporal import ATTACHMENT_PURPOSES, asof_address, attachment_matches
 from mortstat.plans.reports import DEATH_KIND, HOSPITAL_PLACE, PERINATAL_KIND, STANDARD_AS_OF, STANDARD_PERIOD, Period, period_scope
 from mortstat.sources.tables import Register
 
@@ -287,6 +287,24 @@ def cause_chain_timing(reg: Register) -> DataFrame:
     ).where(F.col("slots_with_onset") >= 2)
 
 
+def cohort_deaths_by_municipality(reg: Register) -> DataFrame:
+    """Deaths per cohort, year and municipality of the actual residence at death.
+
+    The residence is the actual (full-text) address valid on the day of death
+    (``asof_address``); its municipality is the town or rural district named in
+    it. Certificates without such an address count under a null municipality.
+    """
+    deaths = _deaths(reg)
+    members = cohort_members(deaths, reg.causes).distinct()
+    places = asof_address(deaths, reg.addresses).select("cert_id", municipality(F.col("actual_address")).alias("municipality"))
+    return (
+        members.join(deaths.select("cert_id", F.year("died_at").alias("year")), "cert_id")
+        .join(places, "cert_id", "left")
+        .groupBy("cohort", "year", "municipality")
+        .agg(F.count(F.lit(1)).alias("deaths"))
+    )
+
+
 def cause_slot_profile(reg: Register) -> DataFrame:
     c = reg.causes.where(F.col("slot").between(1, 5)).select("slot", icd_category(F.col("icd")).alias("category"), "cert_id")
     return c.groupBy("slot", "category").agg(F.count(F.lit(1)).alias("cause_rows"), F.count_distinct("cert_id").alias("certificates"))
