@@ -244,6 +244,10 @@ def cohort_deaths_by_municipality(spark: SparkSession, folder: str) -> DataFrame
     return analytics.cohort_deaths_by_municipality(register(spark, folder))
 
 
+def cause_change_on_replacement(spark: SparkSession, folder: str) -> DataFrame:
+    return analytics.cause_change_on_replacement(register(spark, folder))
+
+
 def cause_slot_profile(spark: SparkSession, folder: str) -> DataFrame:
     return analytics.cause_slot_profile(register(spark, folder))
 

@@ -25,6 +25,7 @@ from mortstat.operators.cohorts import (
     cohort_names,
 )
 from mortstat.operators.hospital import OUTCOME_DIED, death_facility_per_person, fatal_stays
+from mortstat.operators.persons import link_duplicate_persons
 from mortstat.operators.temporal import ATTACHMENT_PURPOSES, asof_address, attachment_matches
 from mortstat.plans.reports import DEATH_KIND, HOSPITAL_PLACE, PERINATAL_KIND, STANDARD_AS_OF, STANDARD_PERIOD, Period, period_scope
 from mortstat.sources.tables import Register
@@ -305,6 +306,35 @@ def cohort_deaths_by_municipality(reg: Register) -> DataFrame:
     )
 
 
+def cause_change_on_replacement(reg: Register) -> DataFrame:
+    """Whether the last certificate of a deceased person names another underlying cause than the first.
+
+    Certificates are grouped by person as ``link_duplicate_persons`` links them
+    (shared person id, or same name and birth date). For each group of two or
+    more, the first-issued and the last-issued certificate are compared
+    (issue time, unknown times last, then cert_id), with the underlying
+    category of each. Each group is one aggregation row, so even a very large
+    group combines map-side.
+    """
+    groups = link_duplicate_persons(reg.spark, reg.certificates).where(F.col("group_size") >= 2)
+    u = underlying_category(reg.causes)
+    rows = reg.certificates.select("cert_id", "issued_at").join(groups, "cert_id").join(u, "cert_id", "left")
+    first_key = F.struct(F.col("issued_at").isNull().alias("k"), F.col("issued_at").alias("t"), F.col("cert_id").alias("id"), "underlying")
+    last_key = F.struct(F.col("issued_at").isNotNull().alias("k"), F.col("issued_at").alias("t"), F.col("cert_id").alias("id"), "underlying")
+    per_group = rows.groupBy("group_id").agg(
+        F.count(F.lit(1)).alias("certificates"), F.min(first_key).alias("f"), F.max(last_key).alias("l")
+    )
+    return per_group.select(
+        "group_id",
+        "certificates",
+        F.col("f.id").alias("first_cert_id"),
+        F.col("l.id").alias("last_cert_id"),
+        F.col("f.underlying").alias("first_underlying"),
+        F.col("l.underlying").alias("last_underlying"),
+        (~F.col("f.underlying").eqNullSafe(F.col("l.underlying"))).alias("underlying_changed"),
+    )
+
+
 def cause_slot_profile(reg: Register) -> DataFrame:
     c = reg.causes.where(F.col("slot").between(1, 5)).select("slot", icd_category(F.col("icd")).alias("category"), "cert_id")
     return c.groupBy("slot", "category").agg(F.count(F.lit(1)).alias("cause_rows"), F.count_distinct("cert_id").alias("certificates"))
