@@ -108,6 +108,11 @@ def link_duplicate_persons(spark: SparkSession, certificates: DataFrame, checkpo
         labels = new.select("cert_id", "label")
         if changed == 0:
             break
+    # Keep the final labels on disk in the shared folder and release the caches,
+    # so repeated calls do not pile up executor memory.
+    labels = labels.checkpoint()
+    held.unpersist()
+    edges.unpersist()
     linked = labels.join(labels.groupBy("label").agg(F.count(F.lit(1)).alias("group_size")), "label")
     return (
         certificates.select("cert_id")
