@@ -15,6 +15,7 @@ from __future__ import annotations
 
 from dataclasses import dataclass
 
+from pyspark import StorageLevel
 from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.classification import NaiveBayes
 from pyspark.ml.feature import CountVectorizer, IDF, IndexToString, NGram, RegexTokenizer, SQLTransformer, StringIndexer
@@ -68,8 +69,15 @@ class Suggester:
 
 
 def fit_suggester(causes: DataFrame, holdout: float = HOLDOUT, seed: int = SEED) -> Suggester:
-    """Fit on all but a random ``holdout`` share of the training rows; score the rest."""
-    train, test = training_rows(causes).randomSplit([1.0 - holdout, holdout], seed)
+    """Fit on all but a random ``holdout`` share of the training rows; score the rest.
+
+    The training rows are kept (memory, then disk) while the stages are fitted
+    and the held-out rows scored, so each stage's pass reads them once instead
+    of rescanning and refiltering the cause lines; the split stays the same
+    across those passes.
+    """
+    rows = training_rows(causes).persist(StorageLevel.MEMORY_AND_DISK)
+    train, test = rows.randomSplit([1.0 - holdout, holdout], seed)
     indexer = StringIndexer(inputCol="label_text", outputCol="label").fit(train)
     model = pipeline().fit(indexer.transform(train))
     s = Suggester(model, list(indexer.labelsArray[0]), 0.0, 0)
@@ -77,6 +85,7 @@ def fit_suggester(causes: DataFrame, holdout: float = HOLDOUT, seed: int = SEED)
     stats = scored.agg(F.count(F.lit(1)).alias("n"), F.count(F.when(F.col("suggested_category") == F.col("label_text"), 1)).alias("hit")).first()
     s.agreement = (stats["hit"] / stats["n"]) if stats["n"] else 0.0
     s.holdout_rows = stats["n"]
+    rows.unpersist()
     return s
 
 
