@@ -248,6 +248,10 @@ def cause_change_on_replacement(spark: SparkSession, folder: str) -> DataFrame:
     return analytics.cause_change_on_replacement(register(spark, folder))
 
 
+def perinatal_cause_profile(spark: SparkSession, folder: str) -> DataFrame:
+    return analytics.perinatal_cause_profile(register(spark, folder))
+
+
 def cause_slot_profile(spark: SparkSession, folder: str) -> DataFrame:
     return analytics.cause_slot_profile(register(spark, folder))
 

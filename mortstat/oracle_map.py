@@ -39,6 +39,7 @@ ORACLES = {
     "cause_chain_timing": "onset_order",
     "cohort_deaths_by_municipality": "deaths_by_municipality",
     "cause_change_on_replacement": "replacement_cause_changes",
+    "perinatal_cause_profile": "perinatal_causes",
     "cause_slot_profile": "slot_categories",
     "cause_mentions_vs_underlying": "mentions_and_underlying",
     "cause_chain_pairs": "immediate_underlying_pairs",

@@ -335,6 +335,32 @@ def cause_change_on_replacement(reg: Register) -> DataFrame:
     )
 
 
+def perinatal_cause_profile(reg: Register) -> DataFrame:
+    """Underlying causes of perinatal deaths (the register's second journal) per year.
+
+    For kind 3 certificates with a known time of death: certificates per year
+    and underlying category (null when no chain code), their share of the
+    year, and whether the category is a maternal factor of ICD-10 P00-P04
+    (the mother's conditions and complications of pregnancy and delivery).
+    """
+    perinatal = reg.certificates.where((F.col("kind") == PERINATAL_KIND) & F.col("died_at").isNotNull()).select(
+        "cert_id", F.year("died_at").alias("year")
+    )
+    u = underlying_category(reg.causes.join(perinatal.select("cert_id"), "cert_id", "left_semi"))
+    counts = perinatal.join(u, "cert_id", "left").groupBy("year", F.col("underlying").alias("category")).agg(
+        F.count(F.lit(1)).alias("certificates")
+    )
+    per_year = Window.partitionBy("year")
+    maternal = F.col("category").between("P00", "P04") & (F.length("category") == 3)
+    return counts.select(
+        "year",
+        "category",
+        F.coalesce(maternal, F.lit(False)).alias("maternal_factor"),
+        "certificates",
+        (F.col("certificates") / F.sum("certificates").over(per_year)).alias("share_of_year"),
+    )
+
+
 def cause_slot_profile(reg: Register) -> DataFrame:
     c = reg.causes.where(F.col("slot").between(1, 5)).select("slot", icd_category(F.col("icd")).alias("category"), "cert_id")
     return c.groupBy("slot", "category").agg(F.count(F.lit(1)).alias("cause_rows"), F.count_distinct("cert_id").alias("certificates"))
