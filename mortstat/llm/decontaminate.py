@@ -47,13 +47,13 @@ def _in_passes(terms: DataFrame, look_up: Callable[[DataFrame], DataFrame], per_
 
 def term_counts(corpus: DataFrame, terms: DataFrame, per_pass: int = TERMS_PER_PASS) -> DataFrame:
     """How often each of ``terms`` occurs in the whole corpus (terms that do not occur have no row)."""
-    tokens = corpus.select(F.explode("words").alias("word")).select(F.xxhash64("word").alias("term"))
+    tokens = corpus.select(F.explode_outer("words").alias("word")).select(F.xxhash64("word").alias("term"))
     return _in_passes(terms, lambda block: tokens.join(block, "term").groupBy("term").agg(F.count(F.lit(1)).alias("n")), per_pass)
 
 
 def postings(corpus: DataFrame, terms: DataFrame, reach: int, per_pass: int = TERMS_PER_PASS) -> DataFrame:
     """Positional postings of ``terms``: term, doc_id, position, and up to ``reach`` words before (nearest first) and after."""
-    tokens = corpus.select("doc_id", "words", F.posexplode("words").alias("position", "word")).withColumn("term", F.xxhash64("word"))
+    tokens = corpus.select("doc_id", "words", F.posexplode_outer("words").alias("position", "word")).withColumn("term", F.xxhash64("word"))
     at = F.col("position")
     before = F.reverse(F.slice("words", F.greatest(at - reach + 1, F.lit(1)), F.least(at, F.lit(reach))))
     after = F.slice("words", at + 2, F.lit(reach))

@@ -74,12 +74,12 @@ def _bands(shingles: Column, width: int, stride: int) -> Column:
     def band(window: Column, flip: int) -> Column:
         return F.array_min(F.transform(window, lambda h: h.bitwiseXOR(F.lit(flip))))
 
-    def smallest(start: Column) -> Column:
-        window = F.slice(shingles, start, F.lit(width - SHINGLE + 1))
-        return F.array(*(band(window, flip) for flip in flips))
+    def window(start: Column) -> Column:  # slice() would copy the whole array for every window
+        return F.transform(F.sequence(start, start + (width - SHINGLE)), lambda i: F.get(shingles, i))
 
-    starts = F.sequence(F.lit(1), F.greatest(F.size(shingles), F.lit(1)), F.lit(stride))
-    return F.when(F.size(shingles) > 0, F.flatten(F.transform(starts, smallest))).otherwise(F.array().cast("array<bigint>"))
+    starts = F.sequence(F.lit(0), F.greatest(F.size(shingles) - 1, F.lit(0)), F.lit(stride))
+    values = F.transform(F.transform(starts, window), lambda w: F.array(*(band(w, flip) for flip in flips)))
+    return F.when(F.size(shingles) > 0, F.flatten(values)).otherwise(F.array().cast("array<bigint>"))
 
 
 def notice_table(spark: SparkSession, notices: dict[str, list[str]]) -> DataFrame:
@@ -100,10 +100,11 @@ def scan_licenses(documents: DataFrame, notices: dict[str, list[str]] = NOTICES)
     broadcast does not grow with the corpus.
     """
     asked = notice_table(documents.sparkSession, notices)
-    bands = asked.select("license", "notice", "family", "asked", F.explode(F.array_distinct("bands")).alias("band"))
+    bands = asked.select("license", "notice", "family", "asked", F.explode_outer(F.array_distinct("bands")).alias("band"))
     cut = documents.select("doc_id", words_of(F.col("text")).alias("words")).select("doc_id", _shingles(F.col("words")).alias("shingles"))
     cut = cut.select("doc_id", "shingles", F.array_distinct(_bands(F.col("shingles"), WINDOW, STRIDE)).alias("bands"))
-    found = cut.select("doc_id", "shingles", F.explode("bands").alias("band")).join(F.broadcast(bands), "band")
+    # A plain explode would make Spark filter empty arrays first, computing the bands twice.
+    found = cut.select("doc_id", "shingles", F.explode_outer("bands").alias("band")).join(F.broadcast(bands), "band")
     contained = F.size(F.array_intersect("asked", "shingles")) / F.size("asked")
     fit = F.struct(contained.alias("containment"), F.size("asked").alias("size"), "license", "notice")
     return (
