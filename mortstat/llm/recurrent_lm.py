@@ -242,10 +242,7 @@ def score_documents(documents: DataFrame, training: DataFrame, known: int = 200_
     """
     counts = token_counts(training).checkpoint()
     total, distinct = counts.agg(F.coalesce(F.sum("n"), F.lit(0)), F.count(F.lit(1))).first()
-    top = counts.orderBy(F.desc("n"), "token").limit(known).toArrow()
-    tokens, n = top["token"].to_numpy().view(np.uint64), top["n"].to_numpy()
-    order = np.argsort(tokens)
-    vocabulary = Vocabulary(tokens[order], n[order], order, total, distinct)
+    vocabulary = _frequent(counts, known, total, distinct)
 
     model = RecurrentModel()
     model.fit(_sampled(training, vocabulary, model, sample))
@@ -295,6 +292,24 @@ def score_documents(documents: DataFrame, training: DataFrame, known: int = 200_
     )
 
 
+def _frequent(counts: DataFrame, known: int, total: int, distinct: int) -> Vocabulary:
+    """The most frequent tokens, ``known`` at most: all whose count reaches a level that few enough reach."""
+    level = F.floor(20 * F.log("n"))
+    least, held = None, 0
+    for row in sorted(counts.groupBy(level.alias("level")).count().collect(), key=lambda r: -r["level"]):
+        held += row["count"]
+        if held > known:
+            break
+        least = row["level"]
+    top = counts.where(level >= F.lit(least)).toArrow()
+    tokens, n = top["token"].to_numpy().view(np.uint64), top["n"].to_numpy()
+    order = np.argsort(tokens)
+    tokens, n = tokens[order], n[order]
+    ranks = np.empty(len(n), np.int64)
+    ranks[np.argsort(-n, kind="stable")] = np.arange(len(n))
+    return Vocabulary(tokens, n, ranks, total, distinct)
+
+
 def _sampled(training: DataFrame, vocabulary: Vocabulary, model: RecurrentModel, rows: int) -> list[np.ndarray]:
     """Word ids of ``rows`` whole training texts, chosen and ordered by a hash of their id."""
     key = F.xxhash64("doc_id")
