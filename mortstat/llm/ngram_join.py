@@ -26,7 +26,10 @@ from pyspark.sql.window import Window
 
 from mortstat.llm.word_hash import mix, word_hashes
 
+#: Columns of a set's small sketch, 64 cells each.
 SKETCH = ["s0", "s1", "s2", "s3"]
+#: Sets up to this number find their texts by a broadcast of their ids, 16 bytes each; more by a shuffle.
+BROADCAST_SETS = 500_000
 
 
 def ngram_sets(texts: pa.Array, n: int) -> Iterator[np.ndarray]:
@@ -82,23 +85,35 @@ def signatures(grams: np.ndarray, percent: int) -> np.ndarray:
     return np.concatenate(found) if found else np.zeros(0, np.uint64)
 
 
+def _odd_cells(grams: np.ndarray, cells: int) -> bytes:
+    """A parity sketch: a bit for each cell that holds an odd number of elements. ``cells`` is a power of two."""
+    return np.packbits(np.bincount((mix(grams) & np.uint64(cells - 1)).astype(np.int64), minlength=cells) & 1).tobytes()
+
+
+def _odd_differences(a: bytes, b: bytes) -> int:
+    """In how many cells two sketches differ; the longer one is folded to the other's length first."""
+    a, b = sorted((a, b), key=len)
+    x = np.frombuffer(b, np.uint8).reshape(-1, len(a))
+    return int(np.bitwise_count(np.bitwise_xor.reduce(x, 0) ^ np.frombuffer(a, np.uint8)).sum())
+
+
 def _describe(rows: DataFrame, n: int) -> DataFrame:
-    """doc_id, size of the set, a 64-bit key that equal sets share, and its sketch: which of 256 cells hold an odd number of elements."""
+    """doc_id, size of the set, a 64-bit key that equal sets share, a sketch of 256 cells, and one of two cells per element."""
 
     def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            sizes, keys, sketches = [], [], []
+            sizes, keys, sketches, cells = [], [], [], []
             for grams in ngram_sets(batch.column(1), n):
                 sizes.append(len(grams))
                 keys.append(_key(grams))
-                sketches.append(np.packbits(np.bincount((mix(grams) >> np.uint64(56)).astype(np.int64), minlength=256) & 1).view(np.int64))
-            sketch = np.array(sketches).reshape(-1, 4)
-            yield pa.RecordBatch.from_arrays(
-                [batch.column(0), pa.array(sizes, pa.int64()), pa.array(keys, pa.int64()), *(pa.array(sketch[:, i]) for i in range(4))],
-                ["doc_id", "size", "key", *SKETCH],
-            )
+                sketches.append(np.frombuffer(_odd_cells(grams, 256), np.int64))
+                cells.append(_odd_cells(grams, max(256, 1 << (2 * len(grams)).bit_length())))
+            sketch = np.array(sketches, np.int64).reshape(-1, len(SKETCH))
+            columns = [batch.column(0), pa.array(sizes, pa.int64()), pa.array(keys, pa.int64()), pa.array(cells, pa.binary())]
+            columns += [pa.array(sketch[:, i]) for i in range(len(SKETCH))]
+            yield pa.RecordBatch.from_arrays(columns, ["doc_id", "size", "key", "cells", *SKETCH])
 
-    return rows.mapInArrow(run, "doc_id bigint, size bigint, key bigint, " + ", ".join(f"{s} bigint" for s in SKETCH))
+    return rows.mapInArrow(run, "doc_id bigint, size bigint, key bigint, cells binary, " + ", ".join(f"{s} bigint" for s in SKETCH))
 
 
 def _key(grams: np.ndarray) -> int:
@@ -132,8 +147,30 @@ def _may_link(percent: int):
     return (100 * F.least(a, b) >= percent * F.greatest(a, b)) & ((100 + percent) * differ <= (100 - percent) * (a + b))
 
 
-def _linked(pairs: DataFrame, texts: DataFrame, n: int, percent: int) -> DataFrame:
-    """Those of ``pairs`` (a, b: keys) whose sets are similar enough, by their texts."""
+def _alike(pairs: DataFrame, held: DataFrame, percent: int) -> DataFrame:
+    """Those of ``pairs`` (a, b: keys) that the larger sketches allow to link."""
+    side = held.select("key", "size", "cells", *SKETCH)
+    both = (
+        pairs.alias("p")
+        .join(side.alias("a"), F.col("p.a") == F.col("a.key"))
+        .join(side.alias("b"), (F.col("p.b") == F.col("b.key")) & _may_link(percent))
+        .select("p.a", "p.b", (F.col("a.size") + F.col("b.size")).alias("size"), F.col("a.cells").alias("x"), F.col("b.cells").alias("y"))
+    )
+
+    def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            sizes, x, y = (batch.column(i).to_pylist() for i in (2, 3, 4))
+            keep = [(100 + percent) * _odd_differences(a, b) <= (100 - percent) * n for n, a, b in zip(sizes, x, y)]
+            yield batch.select(["a", "b"]).filter(pa.array(keep, pa.bool_()))
+
+    return both.mapInArrow(run, "a bigint, b bigint")
+
+
+def _linked(pairs: DataFrame, held: DataFrame, rows: DataFrame, n: int, percent: int) -> DataFrame:
+    """Those of ``pairs`` (a, b: keys) whose sets are similar enough, by their whole texts."""
+    pairs = _alike(pairs, held, percent).checkpoint()
+    asked = pairs.select(F.explode(F.array("a", "b")).alias("key")).distinct().join(held, "key").select(F.col("first_id").alias("doc_id"), "key").checkpoint()
+    texts = rows.join(F.broadcast(asked) if asked.count() <= BROADCAST_SETS else asked, "doc_id").select("key", "text").checkpoint()
     both = (
         pairs.join(texts.select(F.col("key").alias("a"), F.col("text").alias("text_a")), "a")
         .join(texts.select(F.col("key").alias("b"), F.col("text").alias("text_b")), "b")
@@ -182,7 +219,7 @@ def near_duplicates(documents: DataFrame, n: int = 3, percent: int = 90) -> Data
     rows = documents.select(F.col("doc_id").cast("bigint").alias("doc_id"), F.col("text").cast("string").alias("text")).where("doc_id is not null")
     described = _describe(rows, n).checkpoint()
     sets = described.where("size > 0").groupBy("key").agg(
-        F.min("doc_id").alias("first_id"), F.count(F.lit(1)).alias("copies"), *(F.first(c).alias(c) for c in ["size", *SKETCH])
+        F.min("doc_id").alias("first_id"), F.count(F.lit(1)).alias("copies"), *(F.first(c).alias(c) for c in ["size", "cells", *SKETCH])
     ).checkpoint()
 
     same = Window.partitionBy("signature")
@@ -195,11 +232,9 @@ def near_duplicates(documents: DataFrame, n: int = 3, percent: int = 90) -> Data
         .checkpoint()
     )
     held = shared.select("key").distinct().join(sets, "key").checkpoint()
-    texts = rows.join(held.select(F.col("first_id").alias("doc_id"), "key"), "doc_id").dropDuplicates(["key"]).select("key", "text").checkpoint()
 
     stars = shared.where("key <> lead").select(F.col("lead").alias("a"), F.col("key").alias("b")).distinct()
-    stars = _sketched(stars, held, percent)
-    links = _linked(stars, texts, n, percent).checkpoint()
+    links = _linked(stars, held, rows, n, percent).checkpoint()
     found = components(links)
 
     labelled = shared.select("signature", "key").join(found.withColumnRenamed("id", "key"), "key", "left")
@@ -212,7 +247,7 @@ def near_duplicates(documents: DataFrame, n: int = 3, percent: int = 90) -> Data
         .select(F.col("a.key").alias("a"), F.col("b.key").alias("b"))
         .distinct()
     )
-    links = links.unionByName(_linked(across, texts, n, percent))
+    links = links.unionByName(_linked(across, held, rows, n, percent))
     found = components(links)
 
     keyed = sets.join(found.withColumnRenamed("id", "key"), "key", "left").select("key", "first_id", "copies", F.coalesce("label", "key").alias("label"))
@@ -228,14 +263,3 @@ def near_duplicates(documents: DataFrame, n: int = 3, percent: int = 90) -> Data
             (F.coalesce("copies", F.lit(1)) - 1).alias("n_copies"),
         )
     )
-
-
-def _sketched(pairs: DataFrame, held: DataFrame, percent: int) -> DataFrame:
-    """Those of ``pairs`` (a, b) whose sketches allow a link."""
-    side = held.select("key", "size", *SKETCH)
-    return (
-        pairs.alias("p")
-        .join(side.alias("a"), F.col("p.a") == F.col("a.key"))
-        .join(side.alias("b"), (F.col("p.b") == F.col("b.key")) & _may_link(percent))
-        .select("p.a", "p.b")
-    )
