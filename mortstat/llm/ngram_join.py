@@ -239,7 +239,9 @@ def near_duplicates(documents: DataFrame, n: int = 3, percent: int = 90) -> Data
 
     labelled = shared.select("signature", "key").join(found.withColumnRenamed("id", "key"), "key", "left")
     labelled = labelled.select("signature", "key", F.coalesce("label", "key").alias("label"))
-    open_ones = labelled.groupBy("signature").agg(F.min("label").alias("low"), F.max("label").alias("high")).where("low < high").select("signature")
+    # The only pair of a signature with two sets has been compared already.
+    spread = labelled.groupBy("signature").agg(F.count(F.lit(1)).alias("sets"), F.min("label").alias("low"), F.max("label").alias("high"))
+    open_ones = spread.where("sets > 2 and low < high").select("signature")
     members = labelled.join(open_ones, "signature").join(held.select("key", "size", *SKETCH), "key")
     across = (
         members.alias("a")
