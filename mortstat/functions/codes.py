@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 # A well-formed ICD-10 code: a capital Latin letter, two digits, and optionally
 # a dot and one digit.
-ICD_PATTERN = r"^[A-Z][0-9]{2}(\.[0-9])?$"
+ICD_PATTERN = r"\A[A-Z][0-9]{2}(\.[0-9])?\z"
 
 SEX_MALE, SEX_FEMALE = 1, 0
 

@@ -8,9 +8,10 @@ from pyspark.sql import functions as F
 # Display mask of report dates: day, month and year separated by dots.
 DISPLAY_DATE = "dd.MM.yyyy"
 
-# A typed period bound: two-digit day 01-31, two-digit month 01-12, a year
-# 20xx, with '.' or '-' between the parts, and nothing before or after.
-BOUND_PATTERN = r"^(0[1-9]|[12][0-9]|3[01])[-.](0[1-9]|1[012])[-.](20)[0-9][0-9]$"
+# The shape of a typed period bound: DD.MM.20YY with either separator in either
+# place, from the first character to the last. The date parser refuses days and
+# months that do not exist.
+BOUND_SHAPE = r"\A\d{2}[.-]\d{2}[.-]20\d{2}\z"
 
 
 def display_date(ts: Column) -> Column:
@@ -46,7 +47,7 @@ def parse_bound(text: Column) -> Column:
     Only exact ``DD.MM.YYYY`` / ``DD-MM-YYYY`` text naming a real calendar day
     is accepted; ``31.02.2023``, ``1.2.2023`` or trailing text give null.
     """
-    return F.when(text.rlike(BOUND_PATTERN), F.try_to_date(F.translate(text, "-", "."), DISPLAY_DATE))
+    return F.when(text.rlike(BOUND_SHAPE), F.try_to_date(F.translate(text, "-", "."), DISPLAY_DATE))
 
 
 def age_band_5y(years: Column) -> Column:

@@ -1,8 +1,8 @@
 """The library's jobs, each a function of (spark, folder) returning a DataFrame.
 
 ``folder`` holds the register's relations as Parquet extracts
-(``certificates.parquet``, ``causes.parquet`` ...). Every job is lazy: it
-returns a plan, and the caller decides whether to write, count or collect it.
+(``certificates.parquet``, ``causes.parquet`` ...). Jobs that export reports, land
+tables, link persons or fit a model run when called; the others return a plan.
 Parameters default to the standard reporting run: deaths of 2023, kind 2
 (death certificates), as_of 2025-08-15 12:00.
 """
@@ -17,7 +17,8 @@ from mortstat.functions.codes import working_age_segment
 from mortstat.functions.dates import full_years
 from mortstat.operators import cohorts, hospital, persons, pivot, quality, temporal
 from mortstat.plans import analytics, impact, periods, reports, requests, suggest
-from mortstat.session import fresh_dir
+from mortstat.session import fresh_dir, output_dir
+from mortstat.sinks.export import export_batch
 from mortstat.sources import extract
 from mortstat.sources.tables import register
 
@@ -30,12 +31,25 @@ CUSTOM_CATALOG = (
 )
 
 
+def _exported(spark: SparkSession, job: str, rows: DataFrame, exports: list[tuple], extended: set[str] = frozenset()) -> DataFrame:
+    """Export ``rows`` as the job's new current version, one export for each of ``exports``, and return them."""
+    rows = rows.checkpoint()  # written and returned, but computed once
+    keys = ["cohort", "segment"][: len(exports[0])]
+    listing = spark.createDataFrame(exports, ", ".join(f"{k} string" for k in keys))
+    export_batch(spark, rows, output_dir(spark, job), keys, listing, extended)
+    return rows
+
+
 def report_hospital_batch(spark: SparkSession, folder: str) -> DataFrame:
-    return reports.hospital_batch(register(spark, folder))
+    """In-hospital deaths per cohort, exported with one file set per cohort."""
+    rows = reports.hospital_batch(register(spark, folder))
+    return _exported(spark, "report_hospital_batch", rows, [(c.name,) for c in cohorts.HOSPITAL_CATALOG], cohorts.EXTENDED_COHORTS)
 
 
 def report_working_age_batch(spark: SparkSession, folder: str) -> DataFrame:
-    return reports.working_age_batch(register(spark, folder))
+    """Working-age deaths per cohort, exported with one part per sex."""
+    rows = reports.working_age_batch(register(spark, folder))
+    return _exported(spark, "report_working_age_batch", rows, [(c.name, s) for c in cohorts.WORKING_AGE_CATALOG for s in ("men", "women")])
 
 
 def report_corrected_batches(spark: SparkSession, folder: str) -> DataFrame:
@@ -43,7 +57,9 @@ def report_corrected_batches(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def report_custom_catalog(spark: SparkSession, folder: str) -> DataFrame:
-    return reports.custom_catalog_report(register(spark, folder), CUSTOM_CATALOG)
+    """The common line list of a caller's catalog, exported per cohort."""
+    rows = reports.custom_catalog_report(register(spark, folder), CUSTOM_CATALOG)
+    return _exported(spark, "report_custom_catalog", rows, [(c.name,) for c in CUSTOM_CATALOG])
 
 
 def classify_cohorts(spark: SparkSession, folder: str) -> DataFrame:

@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from mortstat.operators.cohorts import HOSPITAL_CATALOG, STANDARD_CATALOG, catalog_frame, classify, corrected_catalog
-from mortstat.plans.reports import MODE_HOSPITAL, STANDARD_AS_OF, STANDARD_PERIOD, Period, line_list_rows, period_scope
+from mortstat.plans.reports import MODE_HOSPITAL, STANDARD_AS_OF, STANDARD_PERIOD, Period, line_list_rows, period_certificates, period_scope
 from mortstat.sources.tables import Register
 
 
@@ -44,7 +44,7 @@ def cohort_restatement(reg: Register, period: Period = STANDARD_PERIOD, first_ru
     scope = period_scope(then_certs, period, first_run_at).withColumn("run_id", F.lit(1).cast("bigint")).unionByName(
         period_scope(reg.certificates, period, as_of).withColumn("run_id", F.lit(2).cast("bigint"))
     )
-    rows = line_list_rows(reg, HOSPITAL_CATALOG, {"hospital": MODE_HOSPITAL}, scope)
+    rows = line_list_rows(reg, HOSPITAL_CATALOG, {"hospital": MODE_HOSPITAL}, scope, certificates=period_certificates(reg.certificates, period))
     counts = rows.groupBy("cohort").agg(
         F.count(F.when(F.col("run_id") == 1, 1)).alias("rows_then"), F.count(F.when(F.col("run_id") == 2, 1)).alias("rows_now")
     )

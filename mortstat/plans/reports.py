@@ -277,10 +277,6 @@ def line_list_rows(
 _DISPLAY_DATES = ["issue_date", "birth_date", "death_date"]
 
 
-def _family_catalog(catalog: tuple[Cohort, ...], family: str) -> tuple[Cohort, ...]:
-    return tuple(c for c in catalog if c.family == family)
-
-
 def hospital_batch(reg: Register, period: Period = STANDARD_PERIOD, as_of=STANDARD_AS_OF, catalog=HOSPITAL_CATALOG) -> DataFrame:
     """In-hospital deaths per hospital cohort: cohort and the 31 extended columns."""
     scope = period_scope(reg.certificates, period, as_of)

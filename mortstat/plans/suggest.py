@@ -26,6 +26,8 @@ from mortstat.functions.codes import ICD_PATTERN
 
 HOLDOUT = 0.2
 SEED = 20230101
+# The term table has no cap; this is the largest number that the vectorizer takes.
+ALL_TERMS = 2**31 - 1
 
 
 def _has_text():
@@ -42,16 +44,16 @@ def rows_to_suggest(causes: DataFrame) -> DataFrame:
     return causes.where(~valid & _has_text()).select("cert_id", "slot", "disease", "icd")
 
 
-def pipeline(vocab_size: int = 1 << 16) -> Pipeline:
-    """Text features and classifier; expects a numeric ``label`` column when fitting."""
+def pipeline() -> Pipeline:
+    """Text features over all terms, and the classifier; fitting needs the columns ``label`` and ``lines`` (a weight)."""
     return Pipeline(
         stages=[
             RegexTokenizer(inputCol="disease", outputCol="words", pattern=r"[^\p{L}\p{N}]+", toLowercase=True, minTokenLength=1),
             NGram(n=2, inputCol="words", outputCol="pairs"),
             SQLTransformer(statement="SELECT *, concat(words, pairs) AS terms FROM __THIS__"),
-            CountVectorizer(inputCol="terms", outputCol="tf", vocabSize=vocab_size, minDF=1.0),
+            CountVectorizer(inputCol="terms", outputCol="tf", vocabSize=ALL_TERMS, minDF=1.0),
             IDF(inputCol="tf", outputCol="features"),
-            NaiveBayes(featuresCol="features", labelCol="label", modelType="multinomial", smoothing=0.1),
+            NaiveBayes(featuresCol="features", labelCol="label", weightCol="lines", modelType="multinomial", smoothing=0.1),
         ]
     )
 
@@ -68,21 +70,26 @@ class Suggester:
         return to_text.transform(self.model.transform(rows))
 
 
+def _fit(rows: DataFrame) -> Suggester:
+    counted = rows.groupBy("disease", "label_text").agg(F.count(F.lit(1)).cast("double").alias("lines")).persist(StorageLevel.MEMORY_AND_DISK)
+    indexer = StringIndexer(inputCol="label_text", outputCol="label").fit(counted)
+    model = pipeline().fit(indexer.transform(counted))
+    counted.unpersist()
+    return Suggester(model, list(indexer.labelsArray[0]), 0.0, 0)
+
+
 def fit_suggester(causes: DataFrame, holdout: float = HOLDOUT, seed: int = SEED) -> Suggester:
-    """Fit on all but a random ``holdout`` share of the training rows; score the rest.
+    """Fit on all training rows, with the agreement measured on a random ``holdout`` share.
 
-    The training rows are kept (memory, then disk) while the stages are fitted
-    and the held-out rows scored, so each stage's pass reads them once instead
-    of rescanning and refiltering the cause lines; the split stays the same
-    across those passes.
+    A first model, fitted without that share, is scored on it; the model returned has
+    learned from every row, so a label on a single line can be suggested too. Rows with
+    the same text and label are counted once and weighted.
     """
     rows = training_rows(causes).persist(StorageLevel.MEMORY_AND_DISK)
     train, test = rows.randomSplit([1.0 - holdout, holdout], seed)
-    indexer = StringIndexer(inputCol="label_text", outputCol="label").fit(train)
-    model = pipeline().fit(indexer.transform(train))
-    s = Suggester(model, list(indexer.labelsArray[0]), 0.0, 0)
-    scored = s.suggest(test)
+    scored = _fit(train).suggest(test)
     stats = scored.agg(F.count(F.lit(1)).alias("n"), F.count(F.when(F.col("suggested_category") == F.col("label_text"), 1)).alias("hit")).first()
+    s = _fit(rows)
     s.agreement = (stats["hit"] / stats["n"]) if stats["n"] else 0.0
     s.holdout_rows = stats["n"]
     rows.unpersist()

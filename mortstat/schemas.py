@@ -81,6 +81,3 @@ EXTENDED_LABELS = (
     "ЛПУ обслуживания", "ЛПУ смерти (по исходам ИБ)",
 )
 COMMON_LABELS = EXTENDED_LABELS[:-1]
-
-# Sheet names of the working-age export: men, women.
-SEGMENT_SHEETS = {"men": "мужчины", "women": "женщины"}

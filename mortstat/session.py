@@ -38,6 +38,11 @@ def shared_dir(spark: SparkSession) -> str:
     return path.rstrip("/")
 
 
+def output_dir(spark: SparkSession, job: str) -> str:
+    """The folder below the shared one that holds all versions of a job's tables and exports."""
+    return f"{shared_dir(spark)}/mortstat/output/{job}"
+
+
 def fresh_dir(spark: SparkSession, purpose: str) -> str:
     """A new, unique folder below the shared folder for one run of a job."""
     return f"{shared_dir(spark)}/mortstat/{purpose}/{uuid.uuid4().hex}"

@@ -24,6 +24,8 @@ from mortstat.schemas import COMMON_COLUMNS, COMMON_LABELS, EXTENDED_COLUMNS, EX
 
 
 COMPLETE = "_COMPLETE"
+# Row counts per export, kept in the version folder; readers of the exports skip it.
+COUNTS = "_counts"
 
 
 def mark_complete(spark: SparkSession, path: str) -> None:
@@ -111,7 +113,7 @@ def export_batch(spark: SparkSession, rows: DataFrame, root: str, keys: list[str
     rows = rows.persist(StorageLevel.MEMORY_AND_DISK)
     write_line_lists(rows, path, keys, extended)
     counts = export_counts(rows, keys, listing).persist(StorageLevel.MEMORY_AND_DISK)
-    counts.count()
+    counts.write.parquet(f"{path}/{COUNTS}")
     rows.unpersist()
     mark_complete(spark, path)
     return path, counts

@@ -7,13 +7,16 @@ import datetime as dt
 import glob
 
 from builders import cause, cert, facilities, make_register
+from conftest import folder
 from pyspark.sql import functions as F
 
+from mortstat import jobs
 from mortstat.operators.cohorts import EXTENDED_COHORTS, HOSPITAL_CATALOG, WORKING_AGE_CATALOG
 from mortstat.plans import reports
 from mortstat.plans.reports import SEGMENTS, Period
 from mortstat.schemas import COMMON_LABELS, EXTENDED_LABELS
-from mortstat.sinks.export import export_batch, latest_version
+from mortstat.session import output_dir
+from mortstat.sinks.export import COUNTS, export_batch, latest_version
 
 PERIOD_2000 = Period(dt.date(2000, 1, 1), dt.date(2000, 12, 31))
 AS_OF = dt.datetime(2001, 8, 15, 12, 0)
@@ -75,3 +78,14 @@ def test_working_age_export_has_a_part_per_sex(spark, scratch):
     assert len(got) == 34 and got[("J44,J47_stac_pd", "men")] == 1 and got[("J44,J47_stac_pd", "women")] == 0
     back = spark.read.option("header", True).csv(f"{path}/cohort=J44,J47_stac_pd/segment=men")
     assert back.columns == list(COMMON_LABELS) and back.count() == 1
+
+
+def test_report_job_exports_every_cohort_and_a_rerun_replaces_them(spark):
+    root = output_dir(spark, "report_hospital_batch")
+    versions = []
+    for _ in range(2):
+        rows = jobs.report_hospital_batch(spark, folder("sf0.001"))
+        versions.append(latest_version(spark, root))
+        counts = {r.cohort: r.rows for r in spark.read.parquet(f"{versions[-1]}/{COUNTS}").collect()}
+        assert len(counts) == len(HOSPITAL_CATALOG) and sum(counts.values()) == rows.count() > 0
+    assert versions[0] != versions[1]

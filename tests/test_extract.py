@@ -44,6 +44,6 @@ def test_mistyped_column_stops_the_read(spark):
 
 
 def test_jdbc_reads_in_ranges_of_the_first_column():
-    src = extract.JdbcSource("jdbc:example://register", tables={"certificates": "CF_ANALYTICS"}, partitions=16)
+    src = extract.JdbcSource("jdbc:example://register", tables={"certificates": "REGISTER_CERTIFICATES"}, partitions=16)
     q = src.bounds_query("certificates", RELATIONS["certificates"])
-    assert "MIN(cert_id)" in q and "MAX(cert_id)" in q and "CF_ANALYTICS" in q
+    assert "MIN(cert_id)" in q and "MAX(cert_id)" in q and "REGISTER_CERTIFICATES" in q

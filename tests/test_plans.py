@@ -6,14 +6,12 @@ import pytest
 from conftest import folder
 
 from mortstat import jobs
+from mortstat.plans import reports
+from mortstat.sources.tables import register
 
 FORBIDDEN = ("BatchEvalPython", "ArrowEvalPython", "CartesianProduct", "BroadcastNestedLoopJoin", "FlatMapGroupsInPandas")
 
 JOBS = [
-    "report_hospital_batch",
-    "report_working_age_batch",
-    "report_corrected_batches",
-    "report_custom_catalog",
     "classify_cohorts",
     "pivot_causes",
     "asof_address",
@@ -26,13 +24,27 @@ JOBS = [
 ]
 
 
+# These jobs return rows that are already exported, so their plans are looked at before.
+REPORTS = {
+    "hospital": reports.hospital_batch,
+    "working_age": reports.working_age_batch,
+    "corrected": reports.corrected_batches,
+    "custom": lambda reg: reports.custom_catalog_report(reg, jobs.CUSTOM_CATALOG),
+}
+
+
+def _result(spark, name):
+    data = folder("sf0.01")
+    return REPORTS[name](register(spark, data)) if name in REPORTS else getattr(jobs, name)(spark, data)
+
+
 def _plan(df) -> str:
     return df._jdf.queryExecution().executedPlan().toString()
 
 
-@pytest.mark.parametrize("name", JOBS)
+@pytest.mark.parametrize("name", [*REPORTS, *JOBS])
 def test_no_python_rows_or_all_pairs_joins(spark, name):
-    plan = _plan(getattr(jobs, name)(spark, folder("sf0.01")))
+    plan = _plan(_result(spark, name))
     assert not [op for op in FORBIDDEN if op in plan], plan
 
 
@@ -44,9 +56,9 @@ def _scans(df, table: str) -> list[str]:
     return [b for b in blocks if "Scan parquet" in b and f"{table}.parquet" in b and "PushedFilters" in b]
 
 
-@pytest.mark.parametrize("name", ["report_hospital_batch", "report_working_age_batch", "report_corrected_batches"])
+@pytest.mark.parametrize("name", ["hospital", "working_age", "corrected"])
 def test_period_reaches_the_certificate_scan(spark, name):
-    scans = _scans(getattr(jobs, name)(spark, folder("sf0.01")), "certificates")
+    scans = _scans(_result(spark, name), "certificates")
     assert scans
     assert any("GreaterThanOrEqual(died_at,2023-01-01T00:00)" in s and "LessThan(died_at,2024-01-01T00:00)" in s for s in scans), scans
 

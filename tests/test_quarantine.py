@@ -6,6 +6,8 @@ from compare import rows_of_spark
 from conftest import folder
 from pyspark.sql import functions as F
 
+from mortstat.functions.codes import ICD_PATTERN
+from mortstat.functions.dates import parse_bound
 from mortstat.functions.codes import icd_is_valid
 from mortstat.operators import quality
 from mortstat.sinks.export import latest_version
@@ -30,3 +32,8 @@ def test_rerun_adds_a_newer_complete_version(spark, scratch):
     second = quality.quarantine_cause_tables(spark, causes, scratch)
     assert first["causes_quarantined"] != second["causes_quarantined"]
     assert latest_version(spark, f"{scratch}/causes_quarantined") == second["causes_quarantined"]
+
+
+def test_a_trailing_line_break_spoils_codes_and_typed_dates(spark):
+    row = spark.range(1).select(F.lit("I21\n").rlike(ICD_PATTERN).alias("code"), parse_bound(F.lit("01.02.2023\n")).alias("day"), parse_bound(F.lit("01-02.2023")).alias("good")).first()
+    assert row["code"] is False and row["day"] is None and str(row["good"]) == "2023-02-01"

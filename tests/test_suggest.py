@@ -19,6 +19,7 @@ def test_suggester_quality_coverage_and_round_trip(spark, scratch):
     out = suggest.suggest_icd_category(causes, model)
     assert out.count() == suggest.rows_to_suggest(causes).count()
     labels = set(model.labels)
+    assert labels == {r.label_text for r in suggest.training_rows(causes).select("label_text").distinct().collect()}
     assert {r.suggested_category for r in out.select("suggested_category").distinct().collect()} <= labels
     assert out.where(F.col("suggested_category").isNull()).count() == 0
 
