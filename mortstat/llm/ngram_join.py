@@ -7,6 +7,11 @@ The domain of elements is partitioned into (k + 1) / 2 parts, one of which holds
 difference at most; each part is cut in three, and leaving out each third in turn
 gives three signatures, one of which two similar sets must share. No link is lost.
 
+Some signatures stand for no element at all and are shared by unrelated sets. The
+domain therefore has a few parts more than it needs: then two similar sets
+share signatures in more parts than one, and a set may leave out its empty ones as
+long as they lie in no more parts than were added.
+
 Equal sets are joined as one. Sets that share signatures are first compared with the
 smallest set of each signature, which settles groups of near copies without listing
 their pairs, and then with those of other components only. A parity sketch rules
@@ -61,7 +66,7 @@ def _band(size: int, percent: int) -> int:
 
 @lru_cache(100_000)
 def _parts(band: int, percent: int) -> int:
-    """Into how many parts the domain is cut for pairs whose larger set is in ``band``; 0 if such sets must be equal."""
+    """How many parts of the domain are needed for pairs whose larger set is in ``band``; 0 if such sets must be equal."""
     last = 1
     for _ in range(band):
         last = (last + 1) * 100 // percent
@@ -76,12 +81,17 @@ def signatures(grams: np.ndarray, percent: int) -> np.ndarray:
     weight = mix(grams + np.uint64(1))
     low, high = (weight & np.uint64(0xFFFFFFFF)).astype(np.float64), (weight >> np.uint64(32)).astype(np.float64)
     for band in (own, own + 1):
-        if parts := _parts(band, percent):
+        if needed := _parts(band, percent):
+            spare = needed // 10 + 1
+            parts = needed + spare
             cell = ((grams >> np.uint64(32)) * np.uint64(parts) >> np.uint64(32)) * np.uint64(3)
             cell = (cell + ((grams & np.uint64(0xFFFFFFFF)) * np.uint64(3) >> np.uint64(32))).astype(np.int64)
             sums = np.bincount(cell, low, 3 * parts).astype(np.uint64) + (np.bincount(cell, high, 3 * parts).astype(np.uint64) << np.uint64(32))
             rest = np.repeat(sums.reshape(-1, 3).sum(1, dtype=np.uint64), 3) - sums
-            found.append(mix(rest ^ mix(np.arange(3 * parts, dtype=np.uint64) + np.uint64(band << 40))))
+            named = mix(rest ^ mix(np.arange(3 * parts, dtype=np.uint64) + np.uint64(band << 40)))
+            held = np.bincount(cell, minlength=3 * parts).reshape(-1, 3)
+            empty = held.sum(1, keepdims=True) == held
+            found.append(named[~empty.ravel()] if np.count_nonzero(empty.any(1)) <= spare else named)
     return np.concatenate(found) if found else np.zeros(0, np.uint64)
 
 
