@@ -17,8 +17,8 @@ from mortstat.functions.codes import working_age_segment
 from mortstat.functions.dates import full_years
 from mortstat.operators import cohorts, hospital, persons, pivot, quality, temporal
 from mortstat.plans import analytics, impact, periods, reports, requests, suggest
-from mortstat.session import fresh_dir, output_dir
-from mortstat.sinks.export import export_batch
+from mortstat.session import output_dir
+from mortstat.sinks.export import export_batch, mark_complete, new_version
 from mortstat.sources import extract
 from mortstat.sources.tables import register
 
@@ -142,8 +142,8 @@ def match_clinic_names(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def _quarantined_problems(spark: SparkSession, problems: DataFrame, name: str) -> DataFrame:
-    """Write ``problems`` as the quarantine table ``name`` below the shared dir; read it back."""
-    path = quality.land_tables(spark, {name: problems}, fresh_dir(spark, "quarantine"))[name]
+    """Write ``problems`` as the current version of the quarantine table ``name``; read it back."""
+    path = quality.land_tables(spark, {name: problems}, output_dir(spark, "quarantine"))[name]
     return spark.read.schema(problems.schema).parquet(path)
 
 
@@ -165,7 +165,7 @@ def validate_registrations(spark: SparkSession, folder: str) -> DataFrame:
 def quarantine_invalid_causes(spark: SparkSession, folder: str) -> DataFrame:
     """Write valid and quarantined cause lines apart; summarise the quarantined ones."""
     causes = register(spark, folder).causes
-    paths = quality.quarantine_cause_tables(spark, causes, fresh_dir(spark, "quarantine"))
+    paths = quality.quarantine_cause_tables(spark, causes, output_dir(spark, "quarantine"))
     schema = T.StructType([*causes.schema.fields, T.StructField("reason", T.StringType())])
     bad = spark.read.schema(schema).parquet(paths["causes_quarantined"])
     return quality.summarise_invalid(bad)
@@ -182,18 +182,20 @@ def unknown_facility_refs(spark: SparkSession, folder: str) -> DataFrame:
 def suggest_icd_category(spark: SparkSession, folder: str) -> DataFrame:
     """Fit the code suggester, save it with its held-out agreement, and suggest.
 
-    The model lands in a fresh folder below the shared dir, for reuse on new
-    cause lines with ``suggest.load_suggester``.
+    The model becomes the current version below ``output_dir(spark, "suggester")``, for
+    reuse on new cause lines with ``suggest.load_suggester``.
     """
     causes = register(spark, folder).causes
     model = suggest.fit_suggester(causes)
-    suggest.save_suggester(spark, model, fresh_dir(spark, "suggester"))
+    path = new_version(output_dir(spark, "suggester"))
+    suggest.save_suggester(spark, model, path)
+    mark_complete(spark, path)
     return suggest.suggest_icd_category(causes, model)
 
 
 def extract_source_tables(spark: SparkSession, folder: str) -> DataFrame:
-    """Land the nine relations of ``folder`` below a fresh folder of the shared dir."""
-    return extract.extract_source_tables(spark, extract.ParquetSource(folder), fresh_dir(spark, "landing"))
+    """Land the nine relations of ``folder``, replacing those landed before."""
+    return extract.extract_source_tables(spark, extract.ParquetSource(folder), output_dir(spark, "landing"))
 
 
 def cohort_deaths_monthly(spark: SparkSession, folder: str) -> DataFrame:

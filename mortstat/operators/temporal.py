@@ -117,19 +117,32 @@ def clinic_at_death(certificates: DataFrame, registrations: DataFrame, as_of, gr
     )
 
 
-HEAVY_ATTACHMENTS = 64
-
+def registration_overlaps(registrations: DataFrame) -> DataFrame:
+    """Pairs of a person's attachments whose intervals overlap (open ends count as open).
 
-def _overlap_pairs(a: DataFrame, b: DataFrame, extra: Column | None = None) -> DataFrame:
-    cond = (
+    Attachments are spread over the calendar years they touch, up to the year of the
+    person's latest begin, and paired on (person, year), so that a person with many
+    attachments is not paired in one task. A pair is kept only in the year in which
+    its overlap starts, the later begin, so each pair comes out once. An attachment
+    without a begin overlaps nothing.
+    """
+    r = registrations.where(F.col("purpose_id").isin(*ATTACHMENT_PURPOSES) & F.col("begin_at").isNotNull()).select(
+        "reg_id", "person_id", "clinic_name", "begin_at", "end_at"
+    )
+    latest = r.groupBy("person_id").agg(F.max(F.year("begin_at")).alias("last_year"))
+    first = F.year("begin_at")
+    last = F.greatest(first, F.least(F.year("end_at"), F.col("last_year")))
+    spread = r.join(latest, "person_id").withColumn("year", F.explode(F.sequence(first, last)))
+    a, b = spread.alias("a"), spread.alias("b")
+    overlap = (
         (F.col("a.person_id") == F.col("b.person_id"))
+        & (F.col("a.year") == F.col("b.year"))
+        & (F.col("a.year") == F.year(F.greatest(F.col("a.begin_at"), F.col("b.begin_at"))))
         & (F.col("a.reg_id") < F.col("b.reg_id"))
         & (F.col("b.end_at").isNull() | (F.col("a.begin_at") < F.col("b.end_at")))
         & (F.col("a.end_at").isNull() | (F.col("b.begin_at") < F.col("a.end_at")))
     )
-    if extra is not None:
-        cond = cond & extra
-    return a.join(b, cond, "inner").select(
+    return a.join(b, overlap).select(
         F.col("a.person_id").alias("person_id"),
         F.col("a.reg_id").alias("reg_id_a"),
         F.col("b.reg_id").alias("reg_id_b"),
@@ -137,37 +150,6 @@ def _overlap_pairs(a: DataFrame, b: DataFrame, extra: Column | None = None) -> D
     )
 
 
-def registration_overlaps(registrations: DataFrame, heavy: int = HEAVY_ATTACHMENTS) -> DataFrame:
-    """Pairs of a person's attachments whose intervals overlap (open ends count as open).
-
-    Persons with at most ``heavy`` attachments are paired by a plain self-join
-    on person_id, at most ``heavy``² candidates each. A heavier person would
-    put all of its pairs into one task, so its attachments are spread over the
-    calendar years they touch (an open end reaching the person's latest
-    begin) and paired on (person, year); a pair is kept only in the year of
-    its overlap start, the later begin, which both intervals touch, so each
-    pair comes out once.
-    """
-    r = registrations.where(F.col("purpose_id").isin(*ATTACHMENT_PURPOSES)).select(
-        "reg_id", "person_id", "clinic_name", "begin_at", "end_at"
-    )
-    per_person = r.groupBy("person_id").agg(F.count(F.lit(1)).alias("n"), F.max(F.year("begin_at")).alias("last_year"))
-    sized = r.join(per_person, "person_id")
-    light = sized.where(F.col("n") <= heavy).drop("n", "last_year")
-    plain = _overlap_pairs(light.alias("a"), light.alias("b"))
-
-    first = F.year("begin_at")
-    last = F.greatest(first, F.coalesce(F.year("end_at"), F.col("last_year")))
-    spread = sized.where(F.col("n") > heavy).select(
-        "reg_id", "person_id", "clinic_name", "begin_at", "end_at", F.explode(F.sequence(first, last)).alias("year")
-    )
-    start_year = F.year(F.greatest(F.col("a.begin_at"), F.col("b.begin_at")))
-    bucketed = _overlap_pairs(
-        spread.alias("a"), spread.alias("b"), (F.col("a.year") == F.col("b.year")) & (F.col("a.year") == start_year)
-    )
-    return plain.unionByName(bucketed)
-
-
 def match_clinic_names(registrations: DataFrame, facilities: DataFrame) -> DataFrame:
     """Facility ids for the clinic names typed in attachments.
 

@@ -17,6 +17,7 @@ from mortstat.plans.reports import SEGMENTS, Period
 from mortstat.schemas import COMMON_LABELS, EXTENDED_LABELS
 from mortstat.session import output_dir
 from mortstat.sinks.export import COUNTS, export_batch, latest_version
+from mortstat.sources.extract import read_landed
 
 PERIOD_2000 = Period(dt.date(2000, 1, 1), dt.date(2000, 12, 31))
 AS_OF = dt.datetime(2001, 8, 15, 12, 0)
@@ -89,3 +90,13 @@ def test_report_job_exports_every_cohort_and_a_rerun_replaces_them(spark):
         counts = {r.cohort: r.rows for r in spark.read.parquet(f"{versions[-1]}/{COUNTS}").collect()}
         assert len(counts) == len(HOSPITAL_CATALOG) and sum(counts.values()) == rows.count() > 0
     assert versions[0] != versions[1]
+
+
+def test_validation_extract_and_quarantine_replace_their_tables_by_name(spark):
+    jobs.validate_registrations(spark, folder("odd"))
+    problems = jobs.validate_registrations(spark, folder("sf0.001"))
+    current = latest_version(spark, f"{output_dir(spark, 'quarantine')}/registrations_problems")
+    assert spark.read.parquet(current).exceptAll(problems).isEmpty() and spark.read.parquet(current).count() == problems.count()
+    jobs.extract_source_tables(spark, folder("sf0.001"))
+    landed = read_landed(spark, output_dir(spark, "landing"), "causes")
+    assert landed.count() == spark.read.parquet(f"{folder('sf0.001')}/causes.parquet").count()

@@ -1,4 +1,4 @@
-"""Overlapping attachments: the split path for heavy persons returns the plain self-join's pairs."""
+"""Overlapping attachments: pairing by calendar year returns exactly the pairs that overlap."""
 
 from __future__ import annotations
 
@@ -7,7 +7,7 @@ import datetime as dt
 from compare import diff, rows_of_spark
 from conftest import folder
 
-from mortstat.operators.temporal import registration_overlaps
+from mortstat.operators.temporal import ATTACHMENT_PURPOSES, registration_overlaps
 from mortstat.schemas import RELATIONS
 from mortstat.sources.tables import register
 
@@ -18,15 +18,25 @@ def _pairs(df):
     return rows_of_spark(df, ["person_id", "reg_id_a", "reg_id_b", "same_clinic"])
 
 
-def test_heavy_split_equals_plain_join_on_register(spark):
+def _plain(spark, regs):
+    """All pairs of a person, by the definition of an overlap."""
+    regs.createOrReplaceTempView("attachments")
+    purposes = ", ".join(map(str, ATTACHMENT_PURPOSES))
+    return _pairs(spark.sql(f"""
+        WITH r AS (SELECT * FROM attachments WHERE purpose_id IN ({purposes}) AND begin_at IS NOT NULL)
+        SELECT a.person_id, a.reg_id AS reg_id_a, b.reg_id AS reg_id_b, coalesce(a.clinic_name = b.clinic_name, false) AS same_clinic
+        FROM r a JOIN r b ON a.person_id = b.person_id AND a.reg_id < b.reg_id
+        WHERE (b.end_at IS NULL OR a.begin_at < b.end_at) AND (a.end_at IS NULL OR b.begin_at < a.end_at)"""))
+
+
+def test_pairs_equal_a_plain_join_on_the_register(spark):
     for scale in ("sf0.01", "odd"):
         regs = register(spark, folder(scale)).registrations
-        plain = _pairs(registration_overlaps(regs, heavy=10**9))
-        split = _pairs(registration_overlaps(regs, heavy=0))
-        assert plain == split, diff(split, plain)
+        found, plain = _pairs(registration_overlaps(regs)), _plain(spark, regs)
+        assert found == plain, diff(found, plain)
 
 
-def test_heavy_split_on_open_reversed_and_long_intervals(spark):
+def test_open_reversed_long_and_endless_intervals(spark):
     # Made-up attachments of one person: open ends, a reversed (dirty) interval,
     # intervals spanning many years and two identical entries.
     d = dt.datetime
@@ -40,10 +50,12 @@ def test_heavy_split_on_open_reversed_and_long_intervals(spark):
         (7, 8, "Поликлиника 1", d(2015, 1, 1), d(2016, 1, 1), PURPOSE),
         (8, 8, "Поликлиника 1", d(2016, 1, 1), d(2017, 1, 1), PURPOSE),
         (9, 7, "Поликлиника 4", d(2005, 1, 1), d(2006, 1, 1), 1),
+        (10, 9, "Поликлиника 4", d(2005, 1, 1), d(9999, 12, 31), PURPOSE),
+        (11, 9, "Поликлиника 4", d(2007, 1, 1), None, PURPOSE),
     ]
     regs = spark.createDataFrame(rows, RELATIONS["registrations"])
-    plain = _pairs(registration_overlaps(regs, heavy=10**9))
-    split = _pairs(registration_overlaps(regs, heavy=1))
-    assert plain == split, diff(split, plain)
+    found, plain = _pairs(registration_overlaps(regs)), _plain(spark, regs)
+    assert found == plain, diff(found, plain)
+    assert (9, 10, 11, True) in plain
     assert (7, 5, 6, True) in plain and (7, 1, 2, False) in plain
     assert not any(p[0] == 8 for p in plain)
