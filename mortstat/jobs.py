@@ -9,6 +9,8 @@ Parameters default to the standard reporting run: deaths of 2023, kind 2
 
 from __future__ import annotations
 
+import re
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -105,7 +107,11 @@ def death_facility(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def latest_certificate_per_person(spark: SparkSession, folder: str) -> DataFrame:
-    return persons.latest_certificate(register(spark, folder).certificates)
+    """The certificate in force per person, also merged into the table kept for this register."""
+    rows = persons.latest_certificate(register(spark, folder).certificates).checkpoint()
+    name = re.sub(r"\W+", "-", folder).strip("-")
+    persons.keep_latest(spark, rows, f"{output_dir(spark, 'latest_certificate_per_person')}/{name}")
+    return rows
 
 
 def preliminary_without_final(spark: SparkSession, folder: str) -> DataFrame:

@@ -9,6 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from mortstat.functions.codes import norm_person_part
+from mortstat.sinks.export import latest_version, mark_complete, new_version
 
 PRELIMINARY = "предварительное"  # status of a preliminary certificate
 
@@ -42,6 +43,24 @@ def merge_latest(current: DataFrame | None, certificates: DataFrame, arrived: Da
     return current.join(touched, "person_id", "left_anti").unionByName(fresh)
 
 
+def keep_latest(spark: SparkSession, rows: DataFrame, root: str) -> str:
+    """Merge ``rows`` of ``latest_certificate`` by person_id into the table below ``root``; return its current path.
+
+    Persons in ``rows`` get their new row, others keep theirs. Rows that the table
+    already holds change nothing, and no new version is written.
+    """
+    path = latest_version(spark, root)
+    if path is not None:
+        current = spark.read.schema(rows.schema).parquet(path)
+        if rows.exceptAll(current).isEmpty():
+            return path
+        rows = current.join(rows.select("person_id"), "person_id", "left_anti").unionByName(rows)
+    path = new_version(root)
+    rows.write.parquet(path)
+    mark_complete(spark, path)
+    return path
+
+
 def preliminary_without_final(certificates: DataFrame, as_of=dt.datetime(2025, 8, 15, 12, 0)) -> DataFrame:
     last = certificates.where(F.col("person_id").isNotNull()).groupBy("person_id").agg(F.max("issued_at").alias("last_issued"))
     prelim = certificates.where(

@@ -2,11 +2,15 @@
 
 from __future__ import annotations
 
+import datetime as dt
+
+from builders import cert
 from compare import diff, rows_of_spark
 from conftest import folder
 from pyspark.sql import functions as F
 
 from mortstat.operators import persons
+from mortstat.schemas import RELATIONS
 from mortstat.sources.tables import register
 
 
@@ -23,3 +27,13 @@ def test_merging_arrivals_equals_recomputing_and_is_idempotent(spark):
     again = rows_of_spark(persons.merge_latest(merged, certs, late))
     assert again == got
     assert rows_of_spark(persons.merge_latest(None, certs, certs)) == want
+
+
+def test_kept_table_merges_by_person_and_a_rerun_changes_nothing(spark, scratch):
+    first = spark.createDataFrame([cert(1, person_id=7), cert(2, person_id=8)], RELATIONS["certificates"])
+    later = spark.createDataFrame([cert(3, person_id=8, issued_at=dt.datetime(2001, 1, 1))], RELATIONS["certificates"])
+    one = persons.keep_latest(spark, persons.latest_certificate(first), scratch)
+    assert persons.keep_latest(spark, persons.latest_certificate(first), scratch) == one
+    two = persons.keep_latest(spark, persons.latest_certificate(first.unionByName(later)), scratch)
+    kept = {r.person_id: (r.current_cert_id, r.certificates) for r in spark.read.parquet(two).collect()}
+    assert two != one and kept == {7: (1, 1), 8: (3, 2)}
