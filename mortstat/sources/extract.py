@@ -15,7 +15,7 @@ from __future__ import annotations
 
 from dataclasses import dataclass, field
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -32,18 +32,36 @@ class ParquetSource:
         return read_relation(spark, self.folder, name, schema)
 
 
+def declared_columns(name: str, found: T.StructType, declared: T.StructType) -> list[Column]:
+    """The declared columns, taken from a table as a database reports it.
+
+    Names match without regard to case, and whole numbers may arrive as decimals. A missing
+    column, or one of another kind, raises ``SchemaMismatch``.
+    """
+    have = {f.name.lower(): f for f in found.fields}
+    as_declared = []
+    for f in declared.fields:
+        if source := have.get(f.name.lower()):
+            number = isinstance(f.dataType, T.IntegralType) and isinstance(source.dataType, (T.IntegralType, T.DecimalType))
+            as_declared.append(T.StructField(f.name, f.dataType if number else source.dataType))
+    check_schema(name, T.StructType(as_declared), declared)
+    return [F.col(have[f.name.lower()].name).cast(f.dataType).alias(f.name) for f in declared.fields]
+
+
 @dataclass
 class JdbcSource:
     """A relational source read in ``partitions`` parallel ranges of the first column.
 
     ``tables`` maps our relation names to the source's table names; the range
-    bounds come from one ``min``/``max`` query per relation.
+    bounds come from one ``min``/``max`` query per relation. Times are read without a
+    time zone, ``fetch_rows`` rows at a time.
     """
 
     url: str
     properties: dict[str, str] = field(default_factory=dict)
     tables: dict[str, str] = field(default_factory=dict)
     partitions: int = 64
+    fetch_rows: int = 10_000
 
     def bounds_query(self, name: str, schema: T.StructType) -> str:
         key = schema.fields[0].name
@@ -52,15 +70,15 @@ class JdbcSource:
     def read(self, spark: SparkSession, name: str, schema: T.StructType) -> DataFrame:
         table = self.tables.get(name, name)
         key = schema.fields[0].name
-        b = spark.read.jdbc(self.url, self.bounds_query(name, schema), properties=self.properties).first()
+        properties = {"preferTimestampNTZ": "true", "fetchsize": str(self.fetch_rows)} | self.properties
+        low, high = spark.read.jdbc(self.url, self.bounds_query(name, schema), properties=properties).first()
         columns = ", ".join(f.name for f in schema.fields)
         query = f"(SELECT {columns} FROM {table}) t"
         df = spark.read.jdbc(
-            self.url, query, column=key, lowerBound=int(b["lo"] or 0), upperBound=int(b["hi"] or 0) + 1,
-            numPartitions=self.partitions, properties=self.properties,
+            self.url, query, column=key, lowerBound=int(low or 0), upperBound=int(high or 0) + 1,
+            numPartitions=self.partitions, properties=properties,
         )
-        check_schema(name, df.schema, schema)
-        return df.select(*[F.col(f.name).cast(f.dataType) for f in schema.fields])
+        return df.select(*declared_columns(name, df.schema, schema))
 
 
 def blanks_to_null(df: DataFrame) -> DataFrame:

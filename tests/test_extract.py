@@ -47,3 +47,17 @@ def test_jdbc_reads_in_ranges_of_the_first_column():
     src = extract.JdbcSource("jdbc:example://register", tables={"certificates": "REGISTER_CERTIFICATES"}, partitions=16)
     q = src.bounds_query("certificates", RELATIONS["certificates"])
     assert "MIN(cert_id)" in q and "MAX(cert_id)" in q and "REGISTER_CERTIFICATES" in q
+
+
+def test_columns_as_a_database_reports_them_become_the_declared_ones(spark):
+    declared = RELATIONS["causes"]
+    reported = T.StructType([
+        T.StructField(f.name.upper(), T.DecimalType(19, 0) if isinstance(f.dataType, T.IntegralType) else f.dataType) for f in declared.fields
+    ])
+    rows = spark.createDataFrame([], reported)
+    found = rows.select(*extract.declared_columns("causes", rows.schema, declared))
+    assert [(f.name, f.dataType) for f in found.schema.fields] == [(f.name, f.dataType) for f in declared.fields]
+    with pytest.raises(SchemaMismatch):
+        extract.declared_columns("causes", T.StructType(reported.fields[1:]), declared)
+    with pytest.raises(SchemaMismatch):
+        extract.declared_columns("causes", T.StructType([T.StructField("CERT_ID", T.StringType()), *reported.fields[1:]]), declared)
