@@ -19,8 +19,14 @@ def _only(docs: DataFrame, kept: DataFrame) -> DataFrame:
 
 
 def identify_language(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Drops documents in no language: those without a letter. Missing labels are filled with the language found."""
-    found = language_id.predict_languages(docs, language_id.train(docs)).where(F.col("lang_pred") != language_id.UNKNOWN)
+    """Drops documents in no language: those without a letter. Missing labels are filled with the language found.
+
+    Without a labelled text there is no language to find, and the labels stay missing.
+    """
+    model = language_id.train(docs)
+    if not model.languages:
+        return docs.where(F.col("text").rlike(r"\p{L}"))
+    found = language_id.predict_languages(docs, model).where(F.col("lang_pred") != language_id.UNKNOWN)
     found = found.select(F.col("doc_id").alias("found_id"), "lang_pred").dropDuplicates(["found_id"])
     labelled = docs.join(found, docs["doc_id"] == found["found_id"]).withColumn("lang", F.coalesce("lang", "lang_pred"))
     return labelled.select(*docs.columns)
