@@ -8,6 +8,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.window import Window
 
 from mortstat.llm import byte_bpe, decontaminate, exact_dedup, language_id, ngram_join
 from mortstat.session import fresh_dir
@@ -33,8 +34,12 @@ def identify_language(spark: SparkSession, docs: DataFrame, folder: str) -> Data
 
 
 def drop_exact_copies(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Keeps one of all texts that are equal but for white space."""
-    return _only(docs, exact_dedup.exact_groups(docs).where("kept"))
+    """Keeps one of all texts that are equal but for white space, also where a row is repeated with its doc_id."""
+    kept = exact_dedup.exact_groups(docs).where("kept").select("doc_id", F.col("text_sha256").alias("_content"))
+    content = F.sha2(F.translate(F.coalesce("text", F.lit("")), exact_dedup.WHITE_SPACE.decode(), ""), 256)
+    copies = Window.partitionBy("doc_id", "_content").orderBy(F.length("text").desc_nulls_last())
+    first = docs.withColumn("_content", content).withColumn("_copy", F.row_number().over(copies)).where("_copy = 1")
+    return first.join(kept, ["doc_id", "_content"], "left_semi").select(*docs.columns)
 
 
 def drop_near_copies(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:

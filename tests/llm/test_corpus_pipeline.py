@@ -6,3 +6,10 @@ def test_unlabelled_documents_stay_in_the_corpus(spark, scratch):
     docs = spark.createDataFrame([(i, t, None) for i, t in enumerate(texts)], "doc_id bigint, text string, lang string")
     kept = corpus_pipeline.identify_language(spark, docs, scratch).collect()
     assert sorted(map(tuple, kept)) == [(0, "red house", None), (4, "дом", None), (5, "家", None)]
+
+
+def test_repeated_rows_leave_one_copy(spark, scratch):
+    rows = [(1, "a b"), (1, "a b"), (1, "a  b"), (2, "ab"), (2, "c"), (3, None), (3, None), (4, "é\n")]
+    docs = spark.createDataFrame([(i, t, "x") for i, t in rows], "doc_id bigint, text string, kept string").repartition(3)
+    kept = corpus_pipeline.drop_exact_copies(spark, docs, scratch).collect()
+    assert sorted(map(tuple, kept)) == [(1, "a  b", "x"), (2, "c", "x"), (3, None, "x"), (4, "é\n", "x")]
