@@ -7,13 +7,16 @@ classes with weights of their own. All rarer words form one more class, in which
 word's share follows its count in the whole training corpus, so the model covers every
 word, unseen ones too, and its probabilities sum to one.
 
-Counts cover all training documents. The recurrent weights are fitted by truncated
-backpropagation in numpy on a bounded sample of them.
+Counts and recurrent weights are learned from all training documents. The weights are
+fitted in rounds: every task runs truncated backpropagation over documents of its own
+from the current weights, and the tasks' weights are averaged by their numbers of
+tokens. The number of classes grows with the vocabulary.
 """
 
 from __future__ import annotations
 
 import dataclasses
+import math
 from collections.abc import Iterable, Iterator
 from functools import partial
 
@@ -86,6 +89,19 @@ class Vocabulary:
         return np.where(self.tokens[at] == tokens, at, -1)
 
 
+@dataclasses.dataclass
+class Moments:
+    """Adam's running means of the gradients and of their squares."""
+
+    first: dict[str, np.ndarray]
+    second: dict[str, np.ndarray]
+    steps: int = 0
+
+    @classmethod
+    def of(cls, weights: dict[str, np.ndarray]) -> Moments:
+        return cls(*({k: np.zeros_like(v) for k, v in weights.items()} for _ in range(2)))
+
+
 class RecurrentModel:
     """A gated recurrent unit over words with a class-factored softmax.
 
@@ -126,65 +142,88 @@ class RecurrentModel:
         """
         w = self.weights
         group = np.minimum(words // self.size, self.classes)
-        shares, logs = _softmax(states @ w["class"] + w["class_bias"], group)
-        if learn is not None:
-            learn["class"] += states.T @ shares
-            learn["class_bias"] += shares.sum(0)
-            back = shares @ w["class"].T
+        logs, back = np.empty(len(states)), np.empty_like(states)
+        for at in range(0, len(states), 1024):  # so few fit in the processor's cache
+            part = slice(at, at + 1024)
+            shares, logs[part] = _softmax(states[part] @ w["class"] + w["class_bias"], group[part])
+            if learn is not None:
+                learn["class"] += states[part].T @ shares
+                learn["class_bias"] += shares.sum(0)
+                back[part] = shares @ w["class"].T
         order = np.argsort(group, kind="stable")
         ends = np.searchsorted(group[order], np.arange(self.classes + 1))
-        for c in range(self.classes):
-            rows = order[ends[c] : ends[c + 1]]
-            if len(rows):
-                shares, more = _softmax(states[rows] @ w["word"][c] + w["word_bias"][c], words[rows] - c * self.size)
-                logs[rows] += more
-                if learn is not None:
-                    learn["word"][c] += states[rows].T @ shares
-                    learn["word_bias"][c] += shares.sum(0)
-                    back[rows] += shares @ w["word"][c].T
+        order = order[: ends[-1]]
+        sorted_states, sorted_words = states[order], words[order] % self.size
+        inner, inner_back = np.empty(len(order)), np.empty_like(sorted_states)
+        for c in np.flatnonzero(np.diff(ends)):
+            part = slice(ends[c], ends[c + 1])
+            shares, inner[part] = _softmax(sorted_states[part] @ w["word"][c] + w["word_bias"][c], sorted_words[part])
+            if learn is not None:
+                learn["word"][c] += sorted_states[part].T @ shares
+                learn["word_bias"][c] += shares.sum(0)
+                inner_back[part] = shares @ w["word"][c].T
+        logs[order] += inner
+        if learn is not None:
+            back[order] += inner_back
         return logs if learn is None else (logs, back)
 
-    def fit(self, texts: list[np.ndarray], lanes: int = 64, window: int = 20, epochs: int = 2, rate: float = 0.01) -> None:
-        """Adam over windows of ``window`` words; the state runs on through them, gradients stop at their edges."""
+    def fit(self, texts: list[np.ndarray], lanes: int = 64, window: int = 20, epochs: int = 2, rate: float = 0.01, moments: Moments | None = None) -> None:
+        """Adam over windows of ``window`` words; the state runs on through them, gradients stop at their edges.
+
+        The lanes together cover all words. With ``moments``, Adam goes on from an earlier call.
+        """
         if not texts:
             return
+        moments = moments or Moments.of(self.weights)
         target = np.concatenate(texts)
         read = np.concatenate([np.concatenate(([self.begin], t[:-1])) for t in texts])
         lanes = max(1, min(lanes, len(target) // window))
-        steps = len(target) // lanes
-        target, read = (x[: lanes * steps].reshape(lanes, steps).T for x in (target, read))
-        first = {k: np.zeros_like(v) for k, v in self.weights.items()}
-        second = {k: np.zeros_like(v) for k, v in self.weights.items()}
-        n = 0
+        steps = -(-len(target) // lanes)
+        at = np.linspace(0, len(target) - steps, lanes).astype(np.int64) + np.arange(steps)[:, None]
+        target, read = target[at], read[at]
         for _ in range(epochs):
             state = np.zeros((lanes, self.hidden), np.float32)
             for at in range(0, steps, window):
-                grad = {k: np.zeros_like(v) for k, v in self.weights.items()}
+                grad = {k: np.zeros_like(v) for k, v in self.weights.items() if k != "input"}
                 kept, states = [], []
                 for words in read[at : at + window]:
                     state, memory = self.step(words, state * (words != self.begin)[:, None])
                     kept.append(memory)
                     states.append(state)
                 _, back = self.log_probs(np.concatenate(states), target[at : at + window].ravel(), grad)
-                self._backward(kept, back.reshape(len(kept), lanes, -1), grad)
-                n += 1
+                seen, grad["input"] = self._backward(kept, back.reshape(len(kept), lanes, -1), grad)
+                moments.steps += 1
                 for k, g in grad.items():
+                    rows = seen if k == "input" else slice(None)  # only words that were read have a gradient
                     g /= lanes
-                    first[k] += 0.1 * (g - first[k])
-                    second[k] += 0.01 * (g * g - second[k])
-                    self.weights[k] -= rate * (first[k] / (1 - 0.9**n)) / (np.sqrt(second[k] / (1 - 0.99**n)) + 1e-6)
-
-    def _backward(self, kept: list[tuple], back: np.ndarray, grad: dict) -> None:
+                    first, second = moments.first[k][rows], moments.second[k][rows]
+                    first += 0.1 * (g - first)
+                    g *= g
+                    second += 0.01 * (g - second)
+                    if k == "input":
+                        moments.first[k][rows], moments.second[k][rows] = first, second
+                    scale = np.sqrt(second / (1 - 0.99**moments.steps))
+                    scale += 1e-6
+                    self.weights[k][rows] -= rate / (1 - 0.9**moments.steps) * first / scale
+
+    def _backward(self, kept: list[tuple], back: np.ndarray, grad: dict) -> tuple[np.ndarray, np.ndarray]:
+        """Adds the state weights' gradient to ``grad``; returns the words read and their input weights' gradients."""
         later = np.zeros_like(back[0])
+        inputs, inner_states = [], []
         for (words, state, keep, reset, new, inner), own in zip(reversed(kept), back[::-1]):
             later = later + own
             d_new = later * (1 - keep) * (1 - new * new)
             d_keep = later * (state - new) * keep * (1 - keep)
             d_reset = d_new * inner * reset * (1 - reset)
-            np.add.at(grad["input"], words, np.concatenate([d_keep, d_reset, d_new], 1))
+            inputs.append(np.concatenate([d_keep, d_reset, d_new], 1))
             d_state = np.concatenate([d_keep, d_reset, d_new * reset], 1)
-            grad["state"] += state.T @ d_state
+            inner_states.append(d_state)
             later = (later * keep + d_state @ self.weights["state"].T) * (words != self.begin)[:, None]
+        grad["state"] += np.concatenate([k[1] for k in reversed(kept)]).T @ np.concatenate(inner_states)
+        words = np.concatenate([k[0] for k in reversed(kept)])
+        order = np.argsort(words, kind="stable")
+        starts = np.flatnonzero(np.diff(words[order], prepend=-1))
+        return words[order[starts]], np.add.reduceat(np.concatenate(inputs)[order], starts, axis=0)
 
     def score(self, words: np.ndarray, bounds: np.ndarray, held: int = 32_768) -> np.ndarray:
         """Natural log-probability of each text ``words[bounds[i]:bounds[i + 1]]``.
@@ -231,21 +270,21 @@ def _word_ids(vocabulary: Vocabulary, model: RecurrentModel, at: np.ndarray) ->
     return ids[at]
 
 
-def score_documents(documents: DataFrame, training: DataFrame, known: int = 200_000, sample: int = 3000) -> DataFrame:
+def score_documents(documents: DataFrame, training: DataFrame, known: int = 200_000) -> DataFrame:
     """One row per document: doc_id, n_tokens, n_known, train_tokens, base_score, score.
 
     Tokens are words between ASCII white space, A-Z taken as a-z, and one end; a null
     text is empty and has the end alone. ``base_score`` is the log10-probability under the
     training counts with 0.5 added to each, ``score`` that of the recurrent model.
     ``known`` tokens travel with the tasks, 20 bytes each; rarer ones find their count by
-    a join. ``sample`` training documents, chosen by a hash of their id, fit the recurrent weights.
+    a join.
     """
     counts = token_counts(training).checkpoint()
     total, distinct = counts.agg(F.coalesce(F.sum("n"), F.lit(0)), F.count(F.lit(1))).first()
     vocabulary = _frequent(counts, known, total, distinct)
 
-    model = RecurrentModel()
-    model.fit(_sampled(training, vocabulary, model, sample))
+    model = RecurrentModel(classes=class_count(distinct))
+    train(model, training, vocabulary)
     # The rare class: every token that is not frequent, and one share for all unseen ones.
     frequent = vocabulary.ranks < model.rare
     rare_total = total - int(vocabulary.counts[frequent].sum()) + 0.5 * (distinct - int(frequent.sum()) + 1)
@@ -310,18 +349,55 @@ def _frequent(counts: DataFrame, known: int, total: int, distinct: int) -> Vocab
     return Vocabulary(tokens, n, ranks, total, distinct)
 
 
-def _sampled(training: DataFrame, vocabulary: Vocabulary, model: RecurrentModel, rows: int) -> list[np.ndarray]:
-    """Word ids of ``rows`` whole training texts, chosen and ordered by a hash of their id."""
-    key = F.xxhash64("doc_id")
-    chosen = training.select("doc_id").orderBy(key, "doc_id").limit(rows)
-    sample = training.join(F.broadcast(chosen.distinct()), "doc_id", "left_semi").select(key.alias("key"), F.col("text").cast("string").alias("text"))
+def class_count(distinct: int) -> int:
+    """Classes for a corpus of ``distinct`` tokens: in proportion to the root, as is the cost of a token; 32 at least."""
+    return max(32, math.isqrt(distinct) // 16)
 
-    def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            for first, tokens, bounds in _texts_as_tokens(batch.column(1)):
-                ids = _word_ids(vocabulary, model, vocabulary.find(tokens)).astype(np.int16)
-                texts = [ids[a:b].tobytes() for a, b in zip(bounds[:-1], bounds[1:])]
-                yield pa.RecordBatch.from_arrays([batch.column(0).slice(first, len(texts)), pa.array(texts, pa.binary())], ["key", "ids"])
 
-    found = sample.mapInArrow(run, "key bigint, ids binary").toArrow().to_pylist()
-    return [np.frombuffer(r["ids"], np.int16).astype(np.int64) for r in sorted(found, key=lambda r: (r["key"], r["ids"]))]
+def train(model: RecurrentModel, training: DataFrame, vocabulary: Vocabulary, rounds: int = 4, task_tokens: int = 4_000_000) -> int:
+    """Fit the model's weights on all training texts, and return the number of tokens read.
+
+    Every text belongs to one round by a hash of its id. There is one task for each
+    ``task_tokens`` tokens, so the weights to average take a fixed share of the input's size.
+    """
+    tasks = -(-vocabulary.total // task_tokens) or 1
+    window, piece = 20, 1 << 16
+    # A hundred steps for each task and round, with few lanes if there is little text.
+    lanes = int(np.clip(vocabulary.total // (tasks * rounds * window * 100), 8, 512))
+    names = list(model.weights)
+
+    def fit(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        moments, waiting, held, read = Moments.of(model.weights), [], 0, 0
+        for batch in batches:
+            for _, tokens, bounds in _texts_as_tokens(batch.column(0)):
+                ids = _word_ids(vocabulary, model, vocabulary.find(tokens))
+                waiting += np.split(ids, bounds[1:-1])
+                held += len(ids)
+                if held >= 500_000:
+                    model.fit(waiting, lanes, window, 1, moments=moments)
+                    waiting, held, read = [], 0, read + held
+        model.fit(waiting, lanes, window, 1, moments=moments)
+        if read := read + held:
+            flat = np.concatenate([model.weights[k].ravel() for k in names])
+            for i in range(0, len(flat), piece):
+                yield pa.RecordBatch.from_arrays([pa.array([i]), pa.array([read]), pa.array([flat[i : i + piece].tobytes()], pa.binary())], ["place", "n", "weights"])
+
+    def average(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        sums: dict[int, tuple[int, np.ndarray]] = {}
+        for batch in batches:
+            for place, n, weights in zip(*(c.to_pylist() for c in batch.columns)):
+                before, total = sums.get(place, (0, 0.0))
+                sums[place] = before + n, total + n * np.frombuffer(weights, np.float32).astype(np.float64)
+        for place, (n, total) in sums.items():
+            yield pa.RecordBatch.from_arrays([pa.array([place]), pa.array([n]), pa.array([(total / n).astype(np.float32).tobytes()], pa.binary())], ["place", "n", "weights"])
+
+    kind, seen = "place bigint, n bigint, weights binary", 0
+    for i in range(rounds):
+        texts = training.where(F.pmod(F.xxhash64("doc_id"), F.lit(rounds)) == i).select(F.col("text").cast("string").alias("text"))
+        fitted = texts.coalesce(tasks).mapInArrow(fit, kind).repartition("place").mapInArrow(average, kind).toArrow().sort_by("place")
+        if fitted.num_rows:
+            seen += fitted["n"][0].as_py()
+            flat = np.frombuffer(b"".join(fitted["weights"].to_pylist()), np.float32)
+            ends = np.cumsum([model.weights[k].size for k in names])
+            model.weights = {k: x.reshape(model.weights[k].shape).copy() for k, x in zip(names, np.split(flat, ends[:-1]))}
+    return seen

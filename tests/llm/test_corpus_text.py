@@ -128,6 +128,21 @@ def test_language_model_gradient_and_normalisation():
     assert after[1] == 0 and (after[[0, 2]] > before[[0, 2]] / 4).all()
 
 
+def test_language_model_learns_from_every_training_document(spark):
+    # Made-up texts: each of 3,200 documents has a pair of words that no other has.
+    texts = [None, *(f"left{i} right{i}" for i in range(3200))]
+    table = documents(spark, texts).repartition(4)
+    total = 1 + 3 * 3200
+    counts = recurrent_lm.token_counts(table)
+    vocabulary = recurrent_lm._frequent(counts, 10_000, total, 6401)
+    model = recurrent_lm.RecurrentModel(hidden=4, classes=101)
+    before = model.weights["input"].copy()
+    assert recurrent_lm.train(model, table, vocabulary, task_tokens=3000) == total
+    moved = (model.weights["input"] != before).any(1)
+    assert moved[vocabulary.ranks].sum() >= 6400
+    assert recurrent_lm.class_count(40_000_000) > recurrent_lm.class_count(4_000_000) > recurrent_lm.class_count(400_000) > 32
+
+
 def test_license_notices(spark):
     filler = " ".join(invented(40, 4))
     texts = [None, "", "MIT", f"{filler} Released under the MIT License. {filler}", "licensed under the gnu general public license, VERSION 2", f"{filler}\n" * 300 + "Licensed under CC BY-NC 4.0."]
