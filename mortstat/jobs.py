@@ -9,6 +9,7 @@ Parameters default to the standard reporting run: deaths of 2023, kind 2
 
 from __future__ import annotations
 
+import hashlib
 import re
 
 from pyspark.sql import DataFrame, SparkSession
@@ -127,7 +128,12 @@ def resolve_report_periods(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def run_requested_reports(spark: SparkSession, folder: str) -> DataFrame:
-    return requests.requested_report_counts(register(spark, folder))
+    """Rows of each requested report, exported per request and cohort; a later run exports only what is missing.
+
+    Each register folder has exports of its own, since request ids are unique only within it.
+    """
+    root = f"{output_dir(spark, 'run_requested_reports')}/{hashlib.sha256(folder.rstrip('/').encode()).hexdigest()[:16]}"
+    return requests.run_requests(spark, register(spark, folder), root)
 
 
 def catalog_slip_impact(spark: SparkSession, folder: str) -> DataFrame:
