@@ -9,7 +9,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from mortstat.llm import byte_bpe, decontaminate, exact_dedup, language_id, license_scan, ngram_join, page_diff, recurrent_lm, sharding
+from mortstat.llm import byte_bpe, decontaminate, exact_dedup, language_id, license_scan, line_dedup, ngram_join, page_diff, recurrent_lm, sharding
 
 #: Shards that a training job reads side by side.
 SHARDS = [f"shard-{i:03d}" for i in range(256)]
@@ -85,3 +85,9 @@ def near_duplicate_groups(spark: SparkSession, folder: str) -> DataFrame:
     """Groups of documents that share nine tenths of their three-word shingles, directly or through others."""
     found = ngram_join.near_duplicates(_table(spark, folder, "documents"), n=3, percent=90)
     return found.select("doc_id", "n_shingles", "component_id", "n_copies")
+
+
+def unrepeated_lines(spark: SparkSession, folder: str) -> DataFrame:
+    """How many lines each document repeats from earlier ones, and a digest of the text without them."""
+    kept = line_dedup.drop_repeated_lines(_table(spark, folder, "documents"))
+    return kept.select("doc_id", "n_lines", "n_dropped", F.sha2(F.col("text").cast("binary"), 256).alias("kept_sha256"))
