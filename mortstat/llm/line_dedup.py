@@ -24,6 +24,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from mortstat.llm.word_hash import mix
+from mortstat.session import fresh_dir
 
 WHITE_SPACE = " \t\n\v\f\r"
 #: Bits that a line sets in a filter, and the bits that one slice of a filter has.
@@ -179,8 +180,11 @@ def drop_repeated_lines(documents: DataFrame, min_chars: int = 10, filter_bytes:
     rows = documents.select(F.col("doc_id").cast("bigint").alias("doc_id"), F.xxhash64("text").alias("content"), F.col("text").cast("string").alias("text"))
     suspects = _suspects(rows, min_chars, filter_bytes)
     repeated = suspects.groupBy("key").agg(F.min("doc_id").alias("first_id"), F.max("doc_id").alias("last_id")).where("first_id < last_id")
-    # A line of a third of all documents is one key of this join; adaptive execution splits it.
-    later = suspects.join(repeated, "key").where("doc_id > first_id")
+    # A line of a third of all documents is one key of the join below. Read back as a table, the repeated lines
+    # are of known size and have no partitioning, so Spark broadcasts them while they are few and splits crowded keys otherwise.
+    path = fresh_dir(documents.sparkSession, "repeated-lines")
+    repeated.write.parquet(path)
+    later = suspects.join(documents.sparkSession.read.schema(repeated.schema).parquet(path), "key").where("doc_id > first_id")
     dropped = later.groupBy("doc_id", "content").agg(F.collect_list("line").alias("dropped"))
 
     def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
