@@ -9,8 +9,10 @@ Parameters default to the standard reporting run: deaths of 2023, kind 2
 
 from __future__ import annotations
 
+import datetime as dt
 import hashlib
 import re
+from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -33,13 +35,22 @@ CUSTOM_CATALOG = (
     cohorts.Cohort("custom", "unknown_cause", (cohorts.exact("R99"),)),
 )
 
+# The month of issue of the report by issue date, and the labels over its exports: the
+# report's columns in English, slot by slot.
+ISSUE_PERIOD = reports.Period(dt.date(2018, 1, 1), dt.date(2018, 1, 31))
+ISSUE_LABELS = (
+    "Facility", "Certificate", "Issued", "Status", "Sex", "Born", "Died", "Age", "Surname", "First name", "Patronymic", "Place",
+    *(f"{what} {slot}" for slot in ("A", "B", "C", "D", "other") for what in ("Cause", "Onset", "ICD-10")),
+    "Registered address", "Actual address", "Clinic", "Hospital of death",
+)
+
 
-def _exported(spark: SparkSession, job: str, rows: DataFrame, exports: list[tuple], extended: set[str] = frozenset()) -> DataFrame:
+def _exported(spark: SparkSession, job: str, rows: DataFrame, exports: list[tuple], extended: set[str] = frozenset(), **options) -> DataFrame:
     """Export ``rows`` as the job's new current version, one export for each of ``exports``, and return them."""
     rows = rows.checkpoint()  # written and returned, but computed once
     keys = ["cohort", "segment"][: len(exports[0])]
     listing = spark.createDataFrame(exports, ", ".join(f"{k} string" for k in keys))
-    export_batch(spark, rows, output_dir(spark, job), keys, listing, extended)
+    export_batch(spark, rows, output_dir(spark, job), keys, listing, extended, **options)
     return rows
 
 
@@ -49,6 +60,16 @@ def report_hospital_batch(spark: SparkSession, folder: str) -> DataFrame:
     return _exported(spark, "report_hospital_batch", rows, [(c.name,) for c in cohorts.HOSPITAL_CATALOG], cohorts.EXTENDED_COHORTS)
 
 
+def report_by_issue_date(spark: SparkSession, folder: str, labels: Sequence[str] | None = ISSUE_LABELS) -> DataFrame:
+    """In-hospital deaths certified in January 2018, whenever the death was, per hospital cohort.
+
+    Exported per cohort under ``labels`` (None: the column names), sorted by facility in Russian alphabetical order.
+    """
+    rows = reports.hospital_batch(register(spark, folder), ISSUE_PERIOD, by=reports.BY_ISSUE)
+    exports = [(c.name,) for c in cohorts.HOSPITAL_CATALOG]
+    return _exported(spark, "report_by_issue_date", rows, exports, cohorts.EXTENDED_COHORTS, labels=labels, language="ru")
+
+
 def report_working_age_batch(spark: SparkSession, folder: str) -> DataFrame:
     """Working-age deaths per cohort, exported with one part per sex."""
     rows = reports.working_age_batch(register(spark, folder))

@@ -1,5 +1,7 @@
--- Preliminary certificates with no later certificate of the same person, and days open.
+-- Preliminary certificates of persons without a final or replacing one, and days open.
 SELECT c.cert_id, c.person_id, c.issued_at, CAST(date_diff('day', CAST(c.issued_at AS DATE), DATE '2025-08-15') AS INTEGER) AS days_open
 FROM certificates c
 WHERE lower(trim(c.status)) = 'предварительное' AND c.person_id IS NOT NULL
-  AND NOT EXISTS (SELECT 1 FROM certificates d WHERE d.person_id = c.person_id AND d.issued_at > c.issued_at)
+  AND c.person_id NOT IN (
+    SELECT person_id FROM certificates
+    WHERE person_id IS NOT NULL AND lower(trim(status)) IN ('окончательное', 'взамен предварительного', 'взамен окончательного'))

@@ -11,7 +11,10 @@ from pyspark.sql import functions as F
 from mortstat.functions.codes import norm_person_part
 from mortstat.sinks.export import latest_version, mark_complete, new_version
 
-PRELIMINARY = "предварительное"  # status of a preliminary certificate
+# Statuses: of a preliminary certificate, and of those that close it (final, instead of a
+# preliminary one, instead of a final one).
+PRELIMINARY = "предварительное"
+CLOSING = ("окончательное", "взамен предварительного", "взамен окончательного")
 
 
 def latest_certificate(certificates: DataFrame) -> DataFrame:
@@ -62,14 +65,14 @@ def keep_latest(spark: SparkSession, rows: DataFrame, root: str) -> str:
 
 
 def preliminary_without_final(certificates: DataFrame, as_of=dt.datetime(2025, 8, 15, 12, 0)) -> DataFrame:
-    last = certificates.where(F.col("person_id").isNotNull()).groupBy("person_id").agg(F.max("issued_at").alias("last_issued"))
-    prelim = certificates.where(
-        (F.lower(F.trim(F.col("status"))) == PRELIMINARY) & F.col("person_id").isNotNull()
-    ).join(last, "person_id")
+    """Preliminary certificates of persons who have no final or replacing one, whenever either was issued.
+
+    ``days_open`` runs from the day of issue to that of ``as_of``, null when the issue time is unknown.
+    """
+    known = certificates.where(F.col("person_id").isNotNull()).withColumn("stage", F.lower(F.trim(F.col("status"))))
+    closed = known.where(F.col("stage").isin(*CLOSING)).select("person_id")
     as_of_day = F.to_date(F.lit(str(as_of)).cast("timestamp_ntz"))
-    # A null issue time is not later than anything, nor is anything known to be later than it.
-    no_later = F.coalesce(F.col("issued_at") >= F.col("last_issued"), F.lit(True))
-    return prelim.where(no_later).select(
+    return known.where(F.col("stage") == PRELIMINARY).join(closed, "person_id", "left_anti").select(
         "cert_id", "person_id", "issued_at", F.datediff(as_of_day, F.to_date("issued_at")).alias("days_open")
     )
 

@@ -3,6 +3,7 @@
 ORACLES = {
     "report_hospital_batch": "hospital_line_lists",
     "report_working_age_batch": "working_age_line_lists",
+    "report_by_issue_date": "issue_line_lists",
     "report_corrected_batches": "corrected_line_lists",
     "report_custom_catalog": "custom_line_lists",
     "classify_cohorts": "cohort_memberships",

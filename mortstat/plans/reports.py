@@ -58,6 +58,8 @@ DEATH_KIND = 2
 PERINATAL_KIND = 3
 HOSPITAL_PLACE = "3"
 SEGMENTS = ("men", "women")
+# Dates that a period can apply to: columns of the certificates.
+BY_DEATH, BY_ISSUE = "died_at", "issued_at"
 
 # Family modes: which certificates of a cohort are listed and how place shows.
 MODE_HOSPITAL = "hospital"  # a death_details row with place exactly '3'
@@ -68,7 +70,7 @@ STANDARD_MODES = {HOSPITAL: MODE_HOSPITAL, WORKING_AGE: MODE_WORKING_AGE}
 
 @dataclass(frozen=True)
 class Period:
-    """Whole days of death, both ends inclusive."""
+    """Whole days, both ends inclusive."""
 
     start: dt.date
     finish: dt.date
@@ -86,21 +88,21 @@ def _ts(value) -> Column:
     return F.lit(str(value)).cast("timestamp_ntz")
 
 
-def period_certificates(certificates: DataFrame, period: Period, kind: int = DEATH_KIND) -> DataFrame:
-    """Certificates of ``kind`` whose death falls in ``period``, all columns.
+def period_certificates(certificates: DataFrame, period: Period, kind: int = DEATH_KIND, by: str = BY_DEATH) -> DataFrame:
+    """Certificates of ``kind`` whose death, or issue with ``by=BY_ISSUE``, falls in ``period``, all columns.
 
-    The period is a half-open timestamp range on died_at, so it reaches the
+    The period is a half-open timestamp range on that column, so it reaches the
     Parquet scan as a pushed-down filter (and prunes row groups and files
-    laid out by death date).
+    laid out by that date).
     """
     start = dt.datetime.combine(period.start, dt.time())
     end = dt.datetime.combine(period.finish + dt.timedelta(days=1), dt.time())
-    return certificates.where((F.col("kind") == kind) & (F.col("died_at") >= _ts(start)) & (F.col("died_at") < _ts(end)))
+    return certificates.where((F.col("kind") == kind) & (F.col(by) >= _ts(start)) & (F.col(by) < _ts(end)))
 
 
-def period_scope(certificates: DataFrame, period: Period, as_of, kind: int = DEATH_KIND) -> DataFrame:
+def period_scope(certificates: DataFrame, period: Period, as_of, kind: int = DEATH_KIND, by: str = BY_DEATH) -> DataFrame:
     """Certificates of one run: (run_id 0, cert_id, as_of)."""
-    return period_certificates(certificates, period, kind).select(
+    return period_certificates(certificates, period, kind, by).select(
         F.lit(0).cast("bigint").alias("run_id"), "cert_id", _ts(as_of).alias("as_of")
     )
 
@@ -277,10 +279,14 @@ def line_list_rows(
 _DISPLAY_DATES = ["issue_date", "birth_date", "death_date"]
 
 
-def hospital_batch(reg: Register, period: Period = STANDARD_PERIOD, as_of=STANDARD_AS_OF, catalog=HOSPITAL_CATALOG) -> DataFrame:
-    """In-hospital deaths per hospital cohort: cohort and the 31 extended columns."""
-    scope = period_scope(reg.certificates, period, as_of)
-    rows = line_list_rows(reg, catalog, {HOSPITAL: MODE_HOSPITAL}, scope, certificates=period_certificates(reg.certificates, period))
+def hospital_batch(reg: Register, period: Period = STANDARD_PERIOD, as_of=STANDARD_AS_OF, catalog=HOSPITAL_CATALOG, by: str = BY_DEATH) -> DataFrame:
+    """In-hospital deaths per hospital cohort: cohort and the 31 extended columns.
+
+    ``by`` names the date that the period applies to. By issue, a certificate without
+    a time of death is listed too, without the addresses and the clinic valid then.
+    """
+    scope = period_scope(reg.certificates, period, as_of, by=by)
+    rows = line_list_rows(reg, catalog, {HOSPITAL: MODE_HOSPITAL}, scope, certificates=period_certificates(reg.certificates, period, by=by))
     return rows.select("cohort", *EXTENDED_COLUMNS)
 
 

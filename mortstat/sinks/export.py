@@ -1,7 +1,8 @@
 """Exporting line lists: one export per cohort (and sex segment), with counts.
 
-Exports are CSV with a header row of display labels, partitioned by cohort
-(and segment), each sorted by facility name with nulls last. The sort is a
+Exports are CSV with a header row of labels, the reports' display labels or the
+caller's, partitioned by cohort (and segment), each sorted by facility name with
+nulls last, in code-point order or a language's alphabetical one. The sort is a
 global range-partitioned ``orderBy``, so a large cohort is written by many
 tasks in parallel while its files, read in part order, stay sorted.
 
@@ -15,13 +16,13 @@ from __future__ import annotations
 
 import datetime as dt
 import uuid
+from collections.abc import Sequence
 
 from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from mortstat.schemas import COMMON_COLUMNS, COMMON_LABELS, EXTENDED_COLUMNS, EXTENDED_LABELS
-
+from mortstat.schemas import COMMON_COLUMNS, EXTENDED_COLUMNS, EXTENDED_LABELS
 
 COMPLETE = "_COMPLETE"
 # Row counts per export, kept in the version folder; readers of the exports skip it.
@@ -58,7 +59,11 @@ def latest_version(spark: SparkSession, root: str) -> str | None:
     return None
 
 
-def _labelled(rows: DataFrame, keys: list[str], columns: list[str], labels: tuple[str, ...]) -> DataFrame:
+def _labelled(rows: DataFrame, keys: list[str], columns: list[str], labels: Sequence[str] | None) -> DataFrame:
+    """The columns under ``labels``, by position; under their own names if there are none."""
+    labels = columns if labels is None else labels
+    if len(labels) < len(columns):
+        raise ValueError(f"{len(labels)} labels for {len(columns)} columns")
     return rows.select(*keys, *[F.col(c).alias(label) for c, label in zip(columns, labels)])
 
 
@@ -68,20 +73,22 @@ def write_line_lists(
     keys: list[str],
     extended: set[str] = frozenset(),
     mode: str = "errorifexists",
+    labels: Sequence[str] | None = EXTENDED_LABELS,
+    language: str | None = None,
 ) -> None:
     """Write ``rows`` below ``path`` partitioned by ``keys``, sorted, labels last.
 
     Cohorts in ``extended`` get the 31 extended columns, the others the 30
-    common ones.
+    common ones. ``labels`` head the columns by position; None keeps the column names. ``language`` sorts facility names by
+    its alphabet (``ru``: Ё beside Е, capitals beside small letters).
     """
-    order = [F.col(k) for k in keys] + [F.asc_nulls_last("facility_name"), F.asc_nulls_last("cert_number")]
+    name = F.collate("facility_name", language) if language else F.col("facility_name")
+    order = [F.col(k) for k in keys] + [F.asc_nulls_last(name), F.asc_nulls_last("cert_number")]
     parts = []
-    ext = rows.where(F.col("cohort").isin(*extended)) if extended else None
-    common = rows.where(~F.col("cohort").isin(*extended)) if extended else rows
-    if ext is not None:
-        parts.append((ext, EXTENDED_COLUMNS, EXTENDED_LABELS))
-    parts.append((common, COMMON_COLUMNS, COMMON_LABELS))
-    for i, (df, columns, labels) in enumerate(parts):
+    if extended:
+        parts.append((rows.where(F.col("cohort").isin(*extended)), EXTENDED_COLUMNS))
+    parts.append((rows.where(~F.col("cohort").isin(*extended)) if extended else rows, COMMON_COLUMNS))
+    for i, (df, columns) in enumerate(parts):
         (
             _labelled(df.orderBy(*order), keys, columns, labels)
             .write.mode("append" if i else mode)
@@ -107,13 +114,22 @@ def export_counts(rows: DataFrame, keys: list[str], listing: DataFrame) -> DataF
     )
 
 
-def export_batch(spark: SparkSession, rows: DataFrame, root: str, keys: list[str], listing: DataFrame, extended: set[str] = frozenset()) -> tuple[str, DataFrame]:
-    """Export a batch as a new version below ``root``; return (its path, counts)."""
+def export_batch(
+    spark: SparkSession,
+    rows: DataFrame,
+    root: str,
+    keys: list[str],
+    listing: DataFrame,
+    extended: set[str] = frozenset(),
+    labels: Sequence[str] | None = EXTENDED_LABELS,
+    language: str | None = None,
+) -> tuple[str, DataFrame]:
+    """Export a batch as a new version below ``root``; return (its path, counts as written there)."""
     path = new_version(root)
     rows = rows.persist(StorageLevel.MEMORY_AND_DISK)
-    write_line_lists(rows, path, keys, extended)
-    counts = export_counts(rows, keys, listing).persist(StorageLevel.MEMORY_AND_DISK)
+    write_line_lists(rows, path, keys, extended, labels=labels, language=language)
+    counts = export_counts(rows, keys, listing)
     counts.write.parquet(f"{path}/{COUNTS}")
     rows.unpersist()
     mark_complete(spark, path)
-    return path, counts
+    return path, spark.read.schema(counts.schema).parquet(f"{path}/{COUNTS}")

@@ -6,6 +6,7 @@ import csv
 import datetime as dt
 import glob
 
+import pytest
 from builders import cause, cert, facilities, make_register
 from conftest import folder
 from pyspark.sql import functions as F
@@ -14,7 +15,7 @@ from mortstat import jobs
 from mortstat.operators.cohorts import EXTENDED_COHORTS, HOSPITAL_CATALOG, WORKING_AGE_CATALOG
 from mortstat.plans import reports
 from mortstat.plans.reports import SEGMENTS, Period
-from mortstat.schemas import COMMON_LABELS, EXTENDED_LABELS
+from mortstat.schemas import COMMON_LABELS, EXTENDED_COLUMNS, EXTENDED_LABELS
 from mortstat.session import output_dir
 from mortstat.sinks.export import COUNTS, export_batch, latest_version
 from mortstat.sources.extract import read_landed
@@ -60,6 +61,37 @@ def test_hospital_export_round_trip(spark, scratch):
     assert latest_version(spark, scratch) == path
 
 
+def test_report_by_issue_date_takes_the_callers_labels_and_alphabet(spark, scratch):
+    issued = dt.datetime(2018, 1, 31, 23, 59)
+    names = ["Ель", "Абв", "Ёлка", "Елка", "Жук", "едва"]  # made-up facilities
+    certs = [cert(i, facility_id=i, issued_at=issued, died_at=dt.datetime(2017, 5, 1)) for i in range(1, 7)]
+    certs += [
+        cert(7, facility_id=None, issued_at=issued, died_at=None),
+        cert(8, issued_at=dt.datetime(2018, 2, 1), died_at=dt.datetime(2018, 1, 31)),
+        cert(9, issued_at=None, died_at=None),
+    ]
+    reg = make_register(
+        spark, certificates=certs, causes=[cause(i, 1, "I21.0") for i in range(1, 10)], death_details=[(i, "3") for i in range(1, 10)],
+        facilities=facilities(*names), registrations=[(1, 1007, "Поликлиника", dt.datetime(2000, 1, 1), None, 100961856)],
+        addresses=[(1, 1007, 0, None, None, "ул. Мира", "ул. Мира")],
+    )
+    rows = reports.hospital_batch(reg, jobs.ISSUE_PERIOD, by=reports.BY_ISSUE)
+    undated = rows.where("death_date is null").collect()
+    assert rows.count() == 7 and len(undated) == 1
+    assert (undated[0].registered_address, undated[0].clinic_name, undated[0].issue_date) == (None, None, "31.01.2018")
+
+    listing = spark.createDataFrame([(c.name,) for c in HOSPITAL_CATALOG], "cohort string")
+    path, counts = export_batch(spark, rows, scratch, ["cohort"], listing, EXTENDED_COHORTS, jobs.ISSUE_LABELS, "ru")
+    header, lines = _read_in_part_order(f"{path}/cohort=I21_stac_pd")
+    assert header == list(jobs.ISSUE_LABELS) and len(header) == 31
+    assert [line[0] or None for line in lines] == ["Абв", "едва", "Елка", "Ёлка", "Ель", "Жук", None]
+    assert sorted(r.rows for r in counts.collect()) == [0] * 14 + [7]
+    path, _ = export_batch(spark, rows, scratch, ["cohort"], listing, EXTENDED_COHORTS, labels=None)
+    assert _read_in_part_order(f"{path}/cohort=I21_stac_pd")[0] == EXTENDED_COLUMNS
+    with pytest.raises(ValueError):
+        export_batch(spark, rows, scratch, ["cohort"], listing, EXTENDED_COHORTS, labels=["Facility"])
+
+
 def test_rerun_replaces_every_cohort_export(spark, scratch):
     reg = _register(spark)
     listing = spark.createDataFrame([(c.name,) for c in HOSPITAL_CATALOG], "cohort string")

@@ -37,3 +37,19 @@ def test_kept_table_merges_by_person_and_a_rerun_changes_nothing(spark, scratch)
     two = persons.keep_latest(spark, persons.latest_certificate(first.unionByName(later)), scratch)
     kept = {r.person_id: (r.current_cert_id, r.certificates) for r in spark.read.parquet(two).collect()}
     assert two != one and kept == {7: (1, 1), 8: (3, 2)}
+
+
+def test_any_final_certificate_closes_a_preliminary_one(spark):
+    preliminary, issued = "предварительное", dt.datetime(2025, 8, 1, 9, 0)
+    rows = [
+        cert(1, person_id=1, status=f" {preliminary.upper()} ", issued_at=issued),
+        cert(2, person_id=1, status=preliminary, died_at=None),  # another preliminary one, without an issue time, closes nothing
+        cert(3, person_id=2, status=preliminary, issued_at=issued),
+        cert(4, person_id=2, status="Окончательное", died_at=None),  # issued nobody knows when
+        cert(5, person_id=3, status=preliminary, issued_at=issued),
+        cert(6, person_id=3, status="взамен предварительного", issued_at=dt.datetime(2020, 1, 1)),
+        cert(7, person_id=4, status=preliminary, issued_at=issued),
+        cert(8, person_id=4, status=None),
+    ]
+    found = persons.preliminary_without_final(spark.createDataFrame(rows, RELATIONS["certificates"]))
+    assert sorted(map(tuple, found.collect())) == [(1, 1, issued, 14), (2, 1, None, None), (7, 4, issued, 14)]
