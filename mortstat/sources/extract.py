@@ -6,14 +6,14 @@ treats them, and the result is written as a new version of a landed table.
 The returned profile counts rows and non-null values per column of what was
 landed, read back from the landed files.
 
-Two sources are supported: a folder of Parquet extracts, which Spark splits
-by file ranges, and a JDBC connection, read in parallel ranges of each
-relation's first column.
+Two sources are supported, a folder of Parquet extracts and a JDBC connection.
+Both are read in parallel ranges of each relation's first column.
 """
 
 from __future__ import annotations
 
 from dataclasses import dataclass, field
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -24,12 +24,38 @@ from mortstat.sinks.export import latest_version, mark_complete, new_version
 from mortstat.sources.tables import SchemaMismatch, check_schema, read_relation
 
 
+def key_ranges(key: str, low: int | None, high: int | None, parts: int) -> list[Column]:
+    """Conditions that split a whole-number column into at most ``parts`` ranges.
+
+    Every row meets exactly one of them: the first range has no lower end and takes the nulls too, the last has no upper end.
+    """
+    if low is None or high is None or parts < 2:
+        return [F.lit(True)]
+    cuts = sorted({low + (high - low + 1) * i // parts for i in range(1, parts)} - {low})
+    if not cuts:
+        return [F.lit(True)]
+    column = F.col(key)
+    inner = [(column >= a) & (column < b) for a, b in zip(cuts, cuts[1:])]
+    return [(column < cuts[0]) | column.isNull(), *inner, column >= cuts[-1]]
+
+
 @dataclass
 class ParquetSource:
+    """A folder of Parquet extracts, each read in ``partitions`` ranges of its first column.
+
+    The ranges are filters that reach the scans, so a range reads only the row groups
+    whose keys it may hold; extracts are best written in the order of that column.
+    """
+
     folder: str
+    partitions: int = 8
 
     def read(self, spark: SparkSession, name: str, schema: T.StructType) -> DataFrame:
-        return read_relation(spark, self.folder, name, schema)
+        rows, first = read_relation(spark, self.folder, name, schema), schema.fields[0]
+        if not isinstance(first.dataType, T.IntegralType):
+            return rows
+        low, high = rows.agg(F.min(first.name), F.max(first.name)).first()
+        return reduce(DataFrame.unionAll, [rows.where(within) for within in key_ranges(first.name, low, high, self.partitions)])
 
 
 def declared_columns(name: str, found: T.StructType, declared: T.StructType) -> list[Column]:

@@ -7,6 +7,7 @@ changed type stops the job with a clear message.
 
 from __future__ import annotations
 
+import hashlib
 from dataclasses import dataclass, field
 
 from pyspark.sql import DataFrame, SparkSession
@@ -110,3 +111,18 @@ class Register:
 
 def register(spark: SparkSession, folder: str) -> Register:
     return Register(spark, folder)
+
+
+def files_version(reg: Register, names: list[str]) -> str:
+    """A digest of the files behind the relations: their paths, sizes and times of change.
+
+    It stays the same until an extract is replaced. Relations that do not come from files count as unchanged.
+    """
+    hadoop, found = reg.spark.sparkContext._jvm.org.apache.hadoop.fs, hashlib.sha256()
+    conf = reg.spark.sparkContext._jsc.hadoopConfiguration()
+    for name in names:
+        for file in sorted(reg.table(name).inputFiles()):
+            path = hadoop.Path(file)
+            status = path.getFileSystem(conf).getFileStatus(path)
+            found.update(f"{name} {file} {status.getLen()} {status.getModificationTime()}\n".encode())
+    return found.hexdigest()[:16]

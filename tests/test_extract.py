@@ -61,3 +61,22 @@ def test_columns_as_a_database_reports_them_become_the_declared_ones(spark):
         extract.declared_columns("causes", T.StructType(reported.fields[1:]), declared)
     with pytest.raises(SchemaMismatch):
         extract.declared_columns("causes", T.StructType([T.StructField("CERT_ID", T.StringType()), *reported.fields[1:]]), declared)
+
+
+def test_parquet_is_read_in_ranges_that_reach_the_scan_and_lose_no_row(spark, scratch):
+    keys = [None, None, -5, 0, 1, 2, 2, 3, 7, 8, 15, 16, 31, 99, 99]
+    schema = RELATIONS["death_details"]
+    spark.createDataFrame([(k, str(i)) for i, k in enumerate(keys)], schema).write.parquet(f"{scratch}/death_details.parquet")
+    for partitions in (1, 2, 3, 8, 500):
+        read = extract.ParquetSource(scratch, partitions).read(spark, "death_details", schema)
+        assert sorted(int(r.place) for r in read.collect()) == list(range(len(keys)))
+    plan = extract.ParquetSource(scratch, 3).read(spark, "death_details", schema)._jdf.queryExecution().executedPlan().toString()
+    pushed = [line.split("PushedFilters: ")[1].split("ReadSchema")[0] for line in plan.splitlines() if "PushedFilters" in line]
+    assert len(pushed) == 3 and "LessThan(cert_id,30)" in pushed[0] and "GreaterThanOrEqual(cert_id,30), LessThan(cert_id,65)" in pushed[1]
+    assert "GreaterThanOrEqual(cert_id,65)" in pushed[2]
+
+
+def test_ranges_of_few_or_no_keys():
+    for low, high in ((None, None), (4, 4)):
+        assert len(extract.key_ranges("k", low, high, 8)) == 1
+    assert len(extract.key_ranges("k", 4, 5, 8)) == 2
