@@ -106,9 +106,13 @@ def train(labelled: DataFrame, rows: int = 2000, landmarks: int = 160, ridge: fl
     has. Texts are read whole, and only their n-gram sets, 8 KB each, leave the executors.
     """
     labelled = labelled.select("doc_id", "text", "lang").where("lang is not null and text is not null")
-    languages = labelled.select("lang").distinct().count()
-    order = Window.partitionBy("lang").orderBy(F.xxhash64("doc_id"), "doc_id")
-    keys = labelled.select("doc_id", "lang").withColumn("n", F.row_number().over(order)).where(F.col("n") <= max(1, rows // max(1, languages)))
+    counts = labelled.groupBy("lang").agg(F.count(F.lit(1)).alias("texts")).checkpoint()
+    quota = max(1, rows // max(1, counts.count()))
+    # A language may hold most rows, so only those with the smallest hashes, by far enough of them, are ranked.
+    hashed = labelled.select("doc_id", "lang", F.xxhash64("doc_id").alias("hash")).join(counts, "lang")
+    few = hashed.where(F.col("hash") / 2.0**64 + 0.5 <= (2 * quota + 100) / F.col("texts"))
+    order = Window.partitionBy("lang").orderBy("hash", "doc_id")
+    keys = few.withColumn("n", F.row_number().over(order)).where(F.col("n") <= quota)
     sample = labelled.join(F.broadcast(keys.select("doc_id").distinct()), "doc_id", "left_semi")
 
     def describe(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

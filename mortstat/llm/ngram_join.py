@@ -12,10 +12,11 @@ domain therefore has a few parts more than it needs: then two similar sets
 share signatures in more parts than one, and a set may leave out its empty ones as
 long as they lie in no more parts than were added.
 
-Equal sets are joined as one. Sets that share signatures are first compared with the
-smallest set of each signature, which settles groups of near copies without listing
-their pairs, and then with those of other components only. A parity sketch rules
-out most pairs, exactly, before any text is read again.
+Equal sets are joined as one. All sets with a signature are first compared with one of
+them, its lead. That joins most of a group of near copies without listing their pairs.
+The signatures of near copies have few different leads, so what is left is compared
+lead by lead instead of signature by signature: only sets that were not joined with their lead
+meet the others. A parity sketch rules out most of these pairs, exactly, before any text is read again.
 """
 
 from __future__ import annotations
@@ -30,11 +31,11 @@ from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
 from mortstat.llm.word_hash import mix, word_hashes
+from mortstat.session import fresh_dir
 
 #: Columns of a set's small sketch, 64 cells each.
-SKETCH = ["s0", "s1", "s2", "s3"]
-#: Sets up to this number find their texts by a broadcast of their ids, 16 bytes each; more by a shuffle.
-BROADCAST_SETS = 500_000
+SKETCH = [f"s{i}" for i in range(16)]
+CELLS = 64 * len(SKETCH)
 
 
 def ngram_sets(texts: pa.Array, n: int) -> Iterator[np.ndarray]:
@@ -108,7 +109,7 @@ def _odd_differences(a: bytes, b: bytes) -> int:
 
 
 def _describe(rows: DataFrame, n: int) -> DataFrame:
-    """doc_id, size of the set, a 64-bit key that equal sets share, a sketch of 256 cells, and one of two cells per element."""
+    """doc_id, size of the set, a 64-bit key that equal sets share, a small sketch, and one of two cells per element."""
 
     def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -116,8 +117,8 @@ def _describe(rows: DataFrame, n: int) -> DataFrame:
             for grams in ngram_sets(batch.column(1), n):
                 sizes.append(len(grams))
                 keys.append(_key(grams))
-                sketches.append(np.frombuffer(_odd_cells(grams, 256), np.int64))
-                cells.append(_odd_cells(grams, max(256, 1 << (2 * len(grams)).bit_length())))
+                sketches.append(np.frombuffer(_odd_cells(grams, CELLS), np.int64))
+                cells.append(_odd_cells(grams, max(CELLS, 1 << (2 * len(grams)).bit_length())))
             sketch = np.array(sketches, np.int64).reshape(-1, len(SKETCH))
             columns = [batch.column(0), pa.array(sizes, pa.int64()), pa.array(keys, pa.int64()), pa.array(cells, pa.binary())]
             columns += [pa.array(sketch[:, i]) for i in range(len(SKETCH))]
@@ -179,8 +180,11 @@ def _alike(pairs: DataFrame, held: DataFrame, percent: int) -> DataFrame:
 def _linked(pairs: DataFrame, held: DataFrame, rows: DataFrame, n: int, percent: int) -> DataFrame:
     """Those of ``pairs`` (a, b: keys) whose sets are similar enough, by their whole texts."""
     pairs = _alike(pairs, held, percent).checkpoint()
-    asked = pairs.select(F.explode(F.array("a", "b")).alias("key")).distinct().join(held, "key").select(F.col("first_id").alias("doc_id"), "key").checkpoint()
-    texts = rows.join(F.broadcast(asked) if asked.count() <= BROADCAST_SETS else asked, "doc_id").select("key", "text").checkpoint()
+    # Read back as a table, the ids have a known size, by which Spark chooses how to join them with the texts.
+    asked = pairs.select(F.explode(F.array("a", "b")).alias("key")).distinct().join(held, "key").select(F.col("first_id").alias("doc_id"), "key")
+    path = fresh_dir(rows.sparkSession, "compared-sets")
+    asked.write.parquet(path)
+    texts = rows.join(rows.sparkSession.read.schema(asked.schema).parquet(path), "doc_id").select("key", "text").checkpoint()
     both = (
         pairs.join(texts.select(F.col("key").alias("a"), F.col("text").alias("text_a")), "a")
         .join(texts.select(F.col("key").alias("b"), F.col("text").alias("text_b")), "b")
@@ -247,16 +251,19 @@ def near_duplicates(documents: DataFrame, n: int = 3, percent: int = 90) -> Data
     links = _linked(stars, held, rows, n, percent).checkpoint()
     found = components(links)
 
-    labelled = shared.select("signature", "key").join(found.withColumnRenamed("id", "key"), "key", "left")
-    labelled = labelled.select("signature", "key", F.coalesce("label", "key").alias("label"))
-    # The only pair of a signature with two sets has been compared already.
-    spread = labelled.groupBy("signature").agg(F.count(F.lit(1)).alias("sets"), F.min("label").alias("low"), F.max("label").alias("high"))
-    open_ones = spread.where("sets > 2 and low < high").select("signature")
-    members = labelled.join(open_ones, "signature").join(held.select("key", "size", *SKETCH), "key")
+    # Sets that may link share a signature, and so its lead. Those in the lead's component need not meet each other.
+    groups = shared.select("lead", "key").distinct().join(found.withColumnRenamed("id", "key"), "key", "left")
+    groups = groups.select("lead", "key", F.coalesce("label", "key").alias("label"))
+    leads = groups.where("key = lead").select("lead", F.col("label").alias("lead_label"))
+    apart = groups.where("key <> lead").join(leads, "lead").withColumn("joined", F.col("label") == F.col("lead_label"))
+    members = apart.select("lead", "key", "label", "joined").join(held.select("key", "size", *SKETCH), "key")
     across = (
-        members.alias("a")
-        .join(members.alias("b"), (F.col("a.signature") == F.col("b.signature")) & (F.col("a.label") < F.col("b.label")) & _may_link(percent))
-        .select(F.col("a.key").alias("a"), F.col("b.key").alias("b"))
+        members.where("not joined").alias("a")
+        .join(
+            members.alias("b"),
+            (F.col("a.lead") == F.col("b.lead")) & (F.col("a.label") != F.col("b.label")) & (F.col("b.joined") | (F.col("a.key") < F.col("b.key"))) & _may_link(percent),
+        )
+        .select(F.least("a.key", "b.key").alias("a"), F.greatest("a.key", "b.key").alias("b"))
         .distinct()
     )
     links = links.unionByName(_linked(across, held, rows, n, percent))
