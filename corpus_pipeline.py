@@ -1,7 +1,8 @@
 """From raw documents to token ids: the stages that prepare a training corpus.
 
 Every stage takes ``(spark, docs, folder)`` and works on all documents that the one
-before it kept. All but the last return the columns of ``documents``.
+before it kept. All but the last return the columns of ``documents``, whatever other columns these have.
+Documents without a doc_id are dropped, as no stage could tell them apart.
 """
 
 from __future__ import annotations
@@ -16,7 +17,7 @@ from mortstat.session import fresh_dir
 
 def _only(docs: DataFrame, kept: DataFrame) -> DataFrame:
     """The documents whose doc_id is in ``kept``, with all their columns."""
-    return docs.join(kept.select("doc_id"), "doc_id", "left_semi").select(*docs.columns)
+    return docs.join(kept.select("doc_id"), "doc_id", "left_semi").select(*[F.col(f"`{c}`") for c in docs.columns])
 
 
 def identify_language(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
@@ -26,20 +27,20 @@ def identify_language(spark: SparkSession, docs: DataFrame, folder: str) -> Data
     """
     model = language_id.train(docs)
     if not model.languages:
-        return docs.where(F.col("text").rlike(r"\p{L}"))
-    found = language_id.predict_languages(docs, model).where(F.col("lang_pred") != language_id.UNKNOWN)
-    found = found.select(F.col("doc_id").alias("found_id"), "lang_pred").dropDuplicates(["found_id"])
-    labelled = docs.join(found, docs["doc_id"] == found["found_id"]).withColumn("lang", F.coalesce("lang", "lang_pred"))
-    return labelled.select(*docs.columns)
+        return docs.where(F.col("doc_id").isNotNull() & F.col("text").rlike(r"\p{L}"))
+    found = language_id.predict_languages(docs, model).where(F.col("lang_pred") != language_id.UNKNOWN).dropDuplicates(["doc_id"])
+    both = docs.alias("d").join(found.alias("f"), F.col("d.doc_id") == F.col("f.doc_id"))
+    return both.select(*[F.coalesce("d.lang", "f.lang_pred").alias(c) if c == "lang" else F.col(f"d.`{c}`") for c in docs.columns])
 
 
 def drop_exact_copies(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Keeps one of all texts that are equal but for white space, also where a row is repeated with its doc_id."""
-    kept = exact_dedup.exact_groups(docs).where("kept").select("doc_id", F.col("text_sha256").alias("_content"))
+    kept = exact_dedup.exact_groups(docs).where("kept").select("doc_id", F.col("text_sha256").alias("content"))
     content = F.sha2(F.translate(F.coalesce("text", F.lit("")), exact_dedup.WHITE_SPACE.decode(), ""), 256)
-    copies = Window.partitionBy("doc_id", "_content").orderBy(F.length("text").desc_nulls_last())
-    first = docs.withColumn("_content", content).withColumn("_copy", F.row_number().over(copies)).where("_copy = 1")
-    return first.join(kept, ["doc_id", "_content"], "left_semi").select(*docs.columns)
+    rows = docs.select("doc_id", content.alias("content"), F.length("text").alias("chars"), F.struct(*[F.col(f"`{c}`") for c in docs.columns]).alias("row"))
+    copies = Window.partitionBy("doc_id", "content").orderBy(F.desc_nulls_last("chars"))
+    first = rows.withColumn("copy", F.row_number().over(copies)).where("copy = 1")
+    return first.join(kept, ["doc_id", "content"], "left_semi").select("row.*")
 
 
 def drop_near_copies(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
