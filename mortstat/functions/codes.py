@@ -9,6 +9,9 @@ from pyspark.sql import functions as F
 # a dot and one digit.
 ICD_PATTERN = r"\A[A-Z][0-9]{2}(\.[0-9])?\z"
 
+# Cyrillic capitals that look like Latin ones, and the Latin ones.
+LOOKALIKES = ("АВЕКМНОРСТУХІ", "ABEKMHOPCTYXI")
+
 SEX_MALE, SEX_FEMALE = 1, 0
 
 
@@ -41,6 +44,18 @@ def icd_is_valid(icd: Column) -> Column:
     return F.coalesce(icd.rlike(ICD_PATTERN), F.lit(False))
 
 
+def repaired_icd(icd: Column) -> Column:
+    """The well-formed code meant by a mistyped one; null where none can be told.
+
+    Undone, in this order: outer white space, small letters, Cyrillic look-alikes, a comma for
+    the dot, one final asterisk or plus, and a missing dot before the third digit. A well-formed code stays as it is.
+    """
+    code = F.upper(F.regexp_replace(icd, r"^\s+|\s+$", ""))
+    code = F.regexp_replace(F.translate(code, LOOKALIKES[0] + ",", LOOKALIKES[1] + "."), r"[*+]\z", "")
+    code = F.regexp_replace(code, r"\A([A-Z][0-9]{2})([0-9])\z", "$1.$2")
+    return F.when(icd_is_valid(icd), icd).when(icd_is_valid(code), code)
+
+
 def icd_invalid_reason(icd: Column) -> Column:
     """Why a code is not well formed (null when it is): the first that applies."""
     return (

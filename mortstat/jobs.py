@@ -21,7 +21,7 @@ from pyspark.sql import types as T
 from mortstat.functions.codes import working_age_segment
 from mortstat.functions.dates import full_years
 from mortstat.operators import cohorts, hospital, persons, pivot, quality, temporal
-from mortstat.plans import analytics, impact, periods, reports, requests, suggest
+from mortstat.plans import analytics, demography, histories, impact, periods, reports, requests, suggest
 from mortstat.session import output_dir
 from mortstat.sinks.export import export_batch, mark_complete, new_version
 from mortstat.sources import extract
@@ -45,6 +45,11 @@ ISSUE_LABELS = (
 )
 
 
+def _register_dir(spark: SparkSession, job: str, folder: str) -> str:
+    """Where a job keeps its tables for the register in ``folder``, apart from those of other registers."""
+    return f"{output_dir(spark, job)}/{hashlib.sha256(folder.rstrip('/').encode()).hexdigest()[:16]}"
+
+
 def _exported(spark: SparkSession, job: str, rows: DataFrame, exports: list[tuple], extended: set[str] = frozenset(), **options) -> DataFrame:
     """Export ``rows`` as the job's new current version, one export for each of ``exports``, and return them."""
     rows = rows.checkpoint()  # written and returned, but computed once
@@ -153,8 +158,7 @@ def run_requested_reports(spark: SparkSession, folder: str) -> DataFrame:
 
     Each register folder has exports of its own, since request ids are unique only within it.
     """
-    root = f"{output_dir(spark, 'run_requested_reports')}/{hashlib.sha256(folder.rstrip('/').encode()).hexdigest()[:16]}"
-    return requests.run_requests(spark, register(spark, folder), root)
+    return requests.run_requests(spark, register(spark, folder), _register_dir(spark, "run_requested_reports", folder))
 
 
 def catalog_slip_impact(spark: SparkSession, folder: str) -> DataFrame:
@@ -353,3 +357,44 @@ def clinic_mortality_rate(spark: SparkSession, folder: str) -> DataFrame:
 
 def unattached_deaths(spark: SparkSession, folder: str) -> DataFrame:
     return analytics.unattached_deaths(register(spark, folder))
+
+
+def repair_cause_codes(spark: SparkSession, folder: str) -> DataFrame:
+    """Every cause line with its repaired code.
+
+    Also written as the tables ``causes_repaired``, which reports can read in place of ``causes``, and ``causes_unrepaired``.
+    """
+    lines = quality.repair_cause_codes(register(spark, folder).causes)
+    quality.land_tables(spark, quality.repaired_cause_tables(lines), _register_dir(spark, "repair_cause_codes", folder))
+    return lines
+
+
+def release_death_statistics(spark: SparkSession, folder: str) -> DataFrame:
+    """Deaths in groups of five or more, written as the table ``released``, with the deaths withheld per year in ``withheld``."""
+    released, withheld = demography.released_groups(register(spark, folder))
+    paths = quality.land_tables(spark, {"released": released, "withheld": withheld}, _register_dir(spark, "release_death_statistics", folder))
+    return spark.read.schema(released.schema).parquet(paths["released"])
+
+
+def standardised_cohort_rates(spark: SparkSession, folder: str) -> DataFrame:
+    return demography.standardised_cohort_rates(register(spark, folder))
+
+
+def life_table(spark: SparkSession, folder: str) -> DataFrame:
+    return demography.life_table(register(spark, folder))
+
+
+def municipality_mortality_ratio(spark: SparkSession, folder: str) -> DataFrame:
+    return demography.municipality_mortality_ratio(register(spark, folder))
+
+
+def hospital_days_before_death(spark: SparkSession, folder: str) -> DataFrame:
+    return histories.hospital_days_before_death(register(spark, folder))
+
+
+def final_diagnosis_vs_certificate(spark: SparkSession, folder: str) -> DataFrame:
+    return histories.final_diagnosis_vs_certificate(register(spark, folder))
+
+
+def person_history_across_duplicates(spark: SparkSession, folder: str) -> DataFrame:
+    return histories.person_history_across_duplicates(register(spark, folder))

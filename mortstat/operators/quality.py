@@ -13,7 +13,7 @@ import datetime as dt
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from mortstat.functions.codes import icd_invalid_reason
+from mortstat.functions.codes import icd_invalid_reason, icd_is_valid, repaired_icd
 from mortstat.functions.dates import full_years
 from mortstat.operators.hospital import OUTCOME_DIED
 from mortstat.sinks.export import mark_complete, new_version
@@ -124,6 +124,27 @@ def quarantine_cause_tables(spark: SparkSession, causes: DataFrame, root: str) -
     return land_tables(spark, {"causes_valid": good, "causes_quarantined": bad}, root)
 
 
+def repair_cause_codes(causes: DataFrame) -> DataFrame:
+    """Every cause line with ``repaired_icd`` and an outcome: valid, missing, repaired or unrepairable."""
+    repaired = repaired_icd(F.col("icd"))
+    missing = F.coalesce(F.col("icd").rlike(r"\A\s*\z"), F.lit(True))
+    outcome = F.when(icd_is_valid(F.col("icd")), "valid").when(missing, "missing").when(repaired.isNotNull(), "repaired").otherwise("unrepairable")
+    return causes.select("*", repaired.alias("repaired_icd"), outcome.alias("outcome"))
+
+
+def repaired_cause_tables(lines: DataFrame) -> dict[str, DataFrame]:
+    """The lines of ``repair_cause_codes`` as a table to read in place of ``causes``, and those without a code to use.
+
+    Lines that cannot be repaired stay in the first table with their code as typed, since reports also show lines that name no cohort.
+    """
+    columns = [c for c in lines.columns if c not in ("repaired_icd", "outcome")]
+    code = F.coalesce("repaired_icd", "icd").alias("icd")
+    return {
+        "causes_repaired": lines.select(*[code if c == "icd" else c for c in columns]),
+        "causes_unrepaired": lines.where(F.col("outcome").isin("missing", "unrepairable")).select(*columns, "outcome"),
+    }
+
+
 def orphan_child_rows(reg: Register) -> DataFrame:
     certs = reg.certificates.select("cert_id")
     cards = reg.patient_cards.select("card_id")

@@ -54,4 +54,11 @@ ORACLES = {
     "death_facility_mismatch": "hospital_death_checks",
     "clinic_mortality_rate": "clinic_death_rates",
     "unattached_deaths": "deaths_without_clinic",
+    "repair_cause_codes": "repaired_codes",
+    "release_death_statistics": "released_deaths",
+    "standardised_cohort_rates": "cohort_rates",
+    "municipality_mortality_ratio": "municipality_ratio",
+    "hospital_days_before_death": "days_in_hospital",
+    "final_diagnosis_vs_certificate": "diagnosis_agreement",
+    "person_history_across_duplicates": "linked_histories",
 }

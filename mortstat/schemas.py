@@ -43,6 +43,10 @@ REPORT_REQUESTS = _struct(
     ("request_id", _L), ("requested_at", _TS), ("batch", _S), ("start_text", _S),
     ("finish_text", _S),
 )
+STAY_DIAGNOSES = _struct(("diag_id", _L), ("stay_id", _L), ("stage", _I), ("icd", _S))
+POPULATION = _struct(
+    ("pop_id", _L), ("year", _I), ("municipality", _S), ("sex", _I), ("age_from", _I), ("persons", _L),
+)
 
 RELATIONS: dict[str, T.StructType] = {
     "certificates": CERTIFICATES,
@@ -54,7 +58,13 @@ RELATIONS: dict[str, T.StructType] = {
     "patient_cards": PATIENT_CARDS,
     "hospital_stays": HOSPITAL_STAYS,
     "report_requests": REPORT_REQUESTS,
+    "stay_diagnoses": STAY_DIAGNOSES,
+    "population": POPULATION,
 }
+# The relations that the source system serves to the report jobs.
+SOURCE_RELATIONS = [
+    "certificates", "causes", "death_details", "facilities", "registrations", "addresses", "patient_cards", "hospital_stays", "report_requests",
+]
 
 # Report columns in output order (common report; the extended report adds
 # death_facility_name at the end).

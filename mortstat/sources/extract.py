@@ -19,7 +19,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from mortstat.schemas import RELATIONS
+from mortstat.schemas import RELATIONS, SOURCE_RELATIONS
 from mortstat.sinks.export import latest_version, mark_complete, new_version
 from mortstat.sources.tables import SchemaMismatch, check_schema, read_relation
 
@@ -141,7 +141,7 @@ def profile(df: DataFrame, table_name: str) -> DataFrame:
 def extract_source_tables(spark: SparkSession, source, landing_root: str, names: list[str] | None = None) -> DataFrame:
     """Land every relation and profile the landed tables."""
     out = None
-    for name in names or list(RELATIONS):
+    for name in names or SOURCE_RELATIONS:
         land_relation(spark, source, name, landing_root)
         p = profile(read_landed(spark, landing_root, name), name)
         out = p if out is None else out.unionByName(p)

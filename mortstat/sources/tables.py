@@ -108,6 +108,14 @@ class Register:
     def report_requests(self) -> DataFrame:
         return self.table("report_requests")
 
+    @property
+    def stay_diagnoses(self) -> DataFrame:
+        return self.table("stay_diagnoses")
+
+    @property
+    def population(self) -> DataFrame:
+        return self.table("population")
+
 
 def register(spark: SparkSession, folder: str) -> Register:
     return Register(spark, folder)

@@ -10,6 +10,7 @@ import duckdb
 RELATIONS = [
     "certificates", "causes", "death_details", "facilities", "registrations",
     "addresses", "patient_cards", "hospital_stays", "report_requests",
+    "stay_diagnoses", "population",
 ]
 
 
