@@ -107,7 +107,7 @@ def find_items(documents: DataFrame, benchmark: DataFrame, window: int = WINDOW,
 
     ``kind`` is ``phrase`` for ``window`` or more consecutive words of the item (all
     of it, if it is shorter), at the words ``first`` to ``last`` of the document, or
-    ``proximity`` where as many of the item's words stand around the rarest one, but in
+    ``proximity`` where as many different words of the item stand around the rarest one, but in
     another order or with gaps. Null texts have no words. The index is kept as a
     table in the shared folder, so a lost executor costs no second build.
     """
@@ -122,10 +122,13 @@ def find_items(documents: DataFrame, benchmark: DataFrame, window: int = WINDOW,
 
     met = spark.read.parquet(index).join(anchors, "term").where(F.col("word") == F.col("item_word"))
     back, ahead = _equal_run(F.col("before"), F.col("item_before")), _equal_run(F.col("after"), F.col("item_after"))
-    around = F.size(F.array_intersect(F.concat("before", "after"), F.concat("item_before", "item_after"))) + 1
+    near = F.concat("item_before", F.array("item_word"), "item_after")
+    # Common words count once, and so do those that are needed.
+    around = F.size(F.array_intersect(F.concat("before", F.array("word"), "after"), near))
+    enough = F.least(F.col("needed"), F.size(F.array_distinct(near)))
     return (
-        met.select("doc_id", "item_id", "position", "needed", back.alias("back"), ahead.alias("ahead"), around.alias("around"))
-        .withColumn("kind", F.when(F.col("back") + F.col("ahead") + 1 >= F.col("needed"), "phrase").when(F.col("around") >= F.col("needed"), "proximity"))
+        met.select("doc_id", "item_id", "position", "needed", back.alias("back"), ahead.alias("ahead"), (around >= enough).alias("around"))
+        .withColumn("kind", F.when(F.col("back") + F.col("ahead") + 1 >= F.col("needed"), "phrase").when(F.col("around"), "proximity"))
         .where(F.col("kind").isNotNull())
         .select("doc_id", "item_id", "kind", (F.col("position") - F.col("back")).alias("first"), (F.col("position") + F.col("ahead")).alias("last"))
         .distinct()

@@ -20,6 +20,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
+from mortstat.session import fresh_dir
+
 #: N-grams are told apart by a hash of so many bits.
 BITS = 16
 UNKNOWN = "und"
@@ -106,7 +108,10 @@ def train(labelled: DataFrame, rows: int = 2000, landmarks: int = 160, ridge: fl
     has. Texts are read whole, and only their n-gram sets, 8 KB each, leave the executors.
     """
     labelled = labelled.select("doc_id", "text", "lang").where("lang is not null and text is not null")
-    counts = labelled.groupBy("lang").agg(F.count(F.lit(1)).alias("texts")).checkpoint()
+    # Read back as a table, the counts have a known size, so Spark broadcasts them rather than gathering a language's rows.
+    path = fresh_dir(labelled.sparkSession, "language-counts")
+    labelled.groupBy("lang").agg(F.count(F.lit(1)).alias("texts")).write.parquet(path)
+    counts = labelled.sparkSession.read.schema("lang string, texts bigint").parquet(path)
     quota = max(1, rows // max(1, counts.count()))
     # A language may hold most rows, so only those with the smallest hashes, by far enough of them, are ranked.
     hashed = labelled.select("doc_id", "lang", F.xxhash64("doc_id").alias("hash")).join(counts, "lang")

@@ -11,8 +11,6 @@ decides, exactly.
 
 from __future__ import annotations
 
-import hashlib
-
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -68,17 +66,16 @@ def _shingles(words: Column) -> Column:
 
 
 def _bands(shingles: Column, width: int, stride: int) -> Column:
-    """The MinHash values of every window of ``width`` words; a permutation flips some of a hash's bits."""
-    flips = [int.from_bytes(hashlib.sha256(f"band {i}".encode()).digest()[:8], "big", signed=True) for i in range(BANDS)]
+    """The MinHash values of every window of ``width`` words; each band hashes the shingles anew."""
 
-    def band(window: Column, flip: int) -> Column:
-        return F.array_min(F.transform(window, lambda h: h.bitwiseXOR(F.lit(flip))))
+    def band(window: Column, number: int) -> Column:
+        return F.array_min(F.transform(window, lambda h: F.xxhash64(h, F.lit(number))))
 
     def window(start: Column) -> Column:  # slice() would copy the whole array for every window
         return F.transform(F.sequence(start, start + (width - SHINGLE)), lambda i: F.get(shingles, i))
 
     starts = F.sequence(F.lit(0), F.greatest(F.size(shingles) - 1, F.lit(0)), F.lit(stride))
-    values = F.transform(F.transform(starts, window), lambda w: F.array(*(band(w, flip) for flip in flips)))
+    values = F.transform(F.transform(starts, window), lambda w: F.array(*(band(w, number) for number in range(BANDS))))
     return F.when(F.size(shingles) > 0, F.flatten(values)).otherwise(F.array().cast("array<bigint>"))
 
 

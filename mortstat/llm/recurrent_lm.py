@@ -130,10 +130,19 @@ class RecurrentModel:
         """The state after reading one more word in each lane, and what backpropagation needs."""
         n = self.hidden
         x, g = self.weights["input"][words], state @ self.weights["state"]
-        gates = 1 / (1 + np.exp(-(x[:, : 2 * n] + g[:, : 2 * n])))
+        gates = x[:, : 2 * n] + g[:, : 2 * n]
+        np.negative(gates, out=gates)
+        np.exp(gates, out=gates)
+        gates += 1
+        np.reciprocal(gates, out=gates)
         keep, reset = gates[:, :n], gates[:, n:]
-        new = np.tanh(x[:, 2 * n :] + reset * g[:, 2 * n :])
-        return new + keep * (state - new), (words, state, keep, reset, new, g[:, 2 * n :])
+        new = reset * g[:, 2 * n :]
+        new += x[:, 2 * n :]
+        np.tanh(new, out=new)
+        after = state - new
+        after *= keep
+        after += new
+        return after, (words, state, keep, reset, new, g[:, 2 * n :])
 
     def log_probs(self, states: np.ndarray, words: np.ndarray, learn: dict | None = None) -> np.ndarray | tuple:
         """Natural log-probability of each word (of the rare class for a rare one) after each state.
@@ -208,22 +217,38 @@ class RecurrentModel:
 
     def _backward(self, kept: list[tuple], back: np.ndarray, grad: dict) -> tuple[np.ndarray, np.ndarray]:
         """Adds the state weights' gradient to ``grad``; returns the words read and their input weights' gradients."""
-        later = np.zeros_like(back[0])
-        inputs, inner_states = [], []
-        for (words, state, keep, reset, new, inner), own in zip(reversed(kept), back[::-1]):
-            later = later + own
-            d_new = later * (1 - keep) * (1 - new * new)
-            d_keep = later * (state - new) * keep * (1 - keep)
-            d_reset = d_new * inner * reset * (1 - reset)
-            inputs.append(np.concatenate([d_keep, d_reset, d_new], 1))
-            d_state = np.concatenate([d_keep, d_reset, d_new * reset], 1)
-            inner_states.append(d_state)
-            later = (later * keep + d_state @ self.weights["state"].T) * (words != self.begin)[:, None]
-        grad["state"] += np.concatenate([k[1] for k in reversed(kept)]).T @ np.concatenate(inner_states)
-        words = np.concatenate([k[0] for k in reversed(kept)])
+        n, weights = self.hidden, np.ascontiguousarray(self.weights["state"].T)
+        words = np.stack([k[0] for k in kept])
+        inputs = np.empty((*back.shape[:2], 3 * n), np.float32)
+        later, factor = np.zeros_like(back[0]), np.empty_like(back[0])
+        # One word at a time, in place, so that everything stays in the processor's cache.
+        for t in range(len(kept) - 1, -1, -1):
+            _, before, keep, reset, new, inner = kept[t]
+            d_input = inputs[t]
+            d_keep, d_reset, d_new = d_input[:, :n], d_input[:, n : 2 * n], d_input[:, 2 * n :]
+            later += back[t]
+            np.subtract(1, keep, out=factor)
+            factor *= later
+            np.subtract(before, new, out=d_keep)
+            d_keep *= keep
+            d_keep *= factor
+            np.multiply(new, new, out=d_new)
+            np.subtract(1, d_new, out=d_new)
+            d_new *= factor
+            np.subtract(1, reset, out=d_reset)
+            d_reset *= reset
+            d_reset *= inner
+            d_reset *= d_new
+            d_state = d_input.copy()
+            d_state[:, 2 * n :] *= reset
+            grad["state"] += before.T @ d_state
+            later *= keep
+            later += d_state @ weights
+            later *= (words[t] != self.begin)[:, None]
+        words = words.ravel()
         order = np.argsort(words, kind="stable")
         starts = np.flatnonzero(np.diff(words[order], prepend=-1))
-        return words[order[starts]], np.add.reduceat(np.concatenate(inputs)[order], starts, axis=0)
+        return words[order[starts]], np.add.reduceat(inputs.reshape(-1, 3 * n)[order], starts, axis=0)
 
     def score(self, words: np.ndarray, bounds: np.ndarray, held: int = 32_768) -> np.ndarray:
         """Natural log-probability of each text ``words[bounds[i]:bounds[i + 1]]``.
@@ -256,11 +281,11 @@ class RecurrentModel:
 def _softmax(logits: np.ndarray, target: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """The gradient of the loss by the logits, and the targets' log-probabilities."""
     rows = np.arange(len(target))
-    logits -= logits.max(1, keepdims=True)
+    np.clip(logits, -60, 60, out=logits)  # far beyond what the weights reach; keeps sums finite without each row's maximum
     chosen = logits[rows, target]
     np.exp(logits, out=logits)
-    sums = logits.sum(1)
-    logits /= sums[:, None]
+    sums = logits @ np.ones(logits.shape[1], np.float32)
+    logits *= (1 / sums)[:, None]
     logits[rows, target] -= 1
     return logits, (chosen - np.log(sums)).astype(np.float64)
 

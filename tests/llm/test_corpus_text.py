@@ -84,6 +84,11 @@ def test_proximity_matches_are_told_from_phrases(spark):
     texts = [" ".join(item), " ".join(item[:5] + item[5:][::-1]), " ".join(item[:6])]
     found = decontaminate.find_items(documents(spark, texts), spark.createDataFrame([(1, texts[0])], "item_id bigint, text string"))
     assert {(r["doc_id"], r["kind"]) for r in found.collect()} == {(0, "phrase"), (1, "proximity")}
+    # An item that says some words twice is found in another order too.
+    twice = [*item[:4], item[0], item[1], *item[4:8]]
+    texts = [" ".join(sorted(twice)), " ".join(sorted(twice[1:4]))]
+    found = decontaminate.find_items(documents(spark, texts), spark.createDataFrame([(1, " ".join(twice))], "item_id bigint, text string"))
+    assert {(r["doc_id"], r["kind"]) for r in found.collect()} == {(0, "proximity")}
 
 
 def test_languages_of_held_out_texts(spark):
@@ -148,3 +153,16 @@ def test_license_notices(spark):
     texts = [None, "", "MIT", f"{filler} Released under the MIT License. {filler}", "licensed under the gnu general public license, VERSION 2", f"{filler}\n" * 300 + "Licensed under CC BY-NC 4.0."]
     found = {(r["doc_id"], r["license"]) for r in license_scan.scan_licenses(documents(spark, texts)).collect()}
     assert found == {(3, "MIT"), (4, "GPL-2.0"), (5, "CC-BY-NC-4.0")}
+
+
+def test_license_scan_finds_nearly_all_contained_notices(spark):
+    # Made-up notices of five words, the shortest that the scan promises to retrieve, each somewhere in a text of its own.
+    notices = {f"L{i}": [" ".join(invented(5, 1000 + i))] for i in range(400)}
+    rnd, texts = random.Random(6), []
+    for i in range(400):
+        filler = invented(60, 5000 + i)
+        at = rnd.randint(0, 60)
+        texts.append(" ".join([*filler[:at], notices[f"L{i}"][0], *filler[at:]]))
+    found = {(r["doc_id"], r["license"]) for r in license_scan.scan_licenses(documents(spark, texts), notices).collect()}
+    contained = {(i, name) for i, t in enumerate(texts) for name, (notice,) in notices.items() if f" {notice} " in f" {t} "}
+    assert found <= contained and len(found) >= 0.99 * len(contained) >= 390
