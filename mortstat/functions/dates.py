@@ -92,15 +92,20 @@ ONSET_UNITS = (
 def onset_minutes(period: Column) -> Column:
     """Approximate time from onset to death in minutes, from text like '3 дня' or 'более 10 лет'.
 
-    The number is the first run of digits (1 when there is none, as in
-    'минуты'); the unit is read from the last Cyrillic word. Qualifiers
-    such as 'более' and 'около' are ignored. Unknown or empty text gives null.
+    Every unit counts with the number before it (1 when there is none, as in 'минуты', and half with
+    'пол', as in 'полгода'), and all are added up: '1 год 2 мес'. Other words are ignored. Text without
+    a unit gives null.
     """
-    text = F.lower(F.trim(period))
-    word = F.regexp_extract(text, r"([а-яё]+)[^а-яё]*$", 1)
-    digits = F.regexp_extract(text, r"([0-9]+)", 1)
-    number = F.when(digits == "", F.lit(1.0)).otherwise(digits.cast("double"))
-    unit = F.when(word == "ч", F.lit(60))
-    for stem, minutes in ONSET_UNITS:
-        unit = unit.when(word.startswith(stem), F.lit(minutes))
-    return number * unit.cast("double")
+    parts = F.regexp_extract_all(F.lower(period), F.lit(r"([0-9]*) *([а-яё]+)"), F.lit(0))
+
+    def minutes(part: Column) -> Column:
+        number, word = F.regexp_extract(part, "^[0-9]+", 0), F.regexp_extract(part, "[а-яё]+", 0)
+        half = word.startswith("пол")
+        unit_word = F.when(half, F.substring(word, 4, 100)).otherwise(word)
+        unit = F.when(unit_word == "ч", F.lit(60))
+        for stem, length in ONSET_UNITS:
+            unit = unit.when(unit_word.startswith(stem), F.lit(length))
+        return F.when(number == "", F.lit(1.0)).otherwise(number.cast("double")) * F.when(half, 0.5).otherwise(1.0) * unit
+
+    known = F.filter(F.transform(parts, minutes), lambda m: m.isNotNull())
+    return F.when(F.size(known) > 0, F.aggregate(known, F.lit(0.0), lambda total, m: total + m))

@@ -146,7 +146,7 @@ def preliminary_without_final(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def link_duplicate_persons(spark: SparkSession, folder: str) -> DataFrame:
-    return persons.link_duplicate_persons(spark, register(spark, folder).certificates)
+    return persons.link_duplicate_persons(register(spark, folder).certificates)
 
 
 def resolve_report_periods(spark: SparkSession, folder: str) -> DataFrame:

@@ -4,11 +4,11 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from mortstat.functions.codes import norm_person_part
+from mortstat.operators.components import components
 from mortstat.sinks.export import latest_version, mark_complete, new_version
 
 # Statuses: of a preliminary certificate, and of those that close it (final, instead of a
@@ -88,56 +88,21 @@ def _name_key(certificates: DataFrame) -> DataFrame:
     )
 
 
-def link_duplicate_persons(spark: SparkSession, certificates: DataFrame, checkpoint_every: int = 3) -> DataFrame:
-    """Connected components of certificates linked by person id or by name and birth.
+def link_duplicate_persons(certificates: DataFrame) -> DataFrame:
+    """Groups of certificates linked by person id or by name and birth, directly or through others.
 
-    The certificates and their link keys form a bipartite graph. Only keys
-    held by two or more certificates link anything, so labels (the smallest
-    cert_id seen) are propagated certificate -> key -> certificate over those
-    keys alone, until no label changes; every other certificate is a group of
-    its own. Each round is two grouped aggregations and a join, all keyed by
-    id, so hot keys (the shared id of unidentified bodies) aggregate map-side.
-    Labels only ever decrease, so the loop ends after at most the longest
-    shortest path of a component plus one rounds; there is no round cap.
-    Label rounds are cached, and every ``checkpoint_every`` rounds written to
-    the shared checkpoint folder, which cuts their lineage.
+    Every certificate is linked with the smallest one that shares a key with it, so a key of many
+    certificates (the shared id of unidentified bodies) gives no more links than it has certificates.
     """
     keyed = _name_key(certificates)
-    edges = keyed.where(F.col("person_id").isNotNull()).select("cert_id", F.concat(F.lit("p:"), F.col("person_id").cast("string")).alias("key")).unionByName(
+    held = keyed.where(F.col("person_id").isNotNull()).select("cert_id", F.concat(F.lit("p:"), F.col("person_id").cast("string")).alias("key")).unionByName(
         keyed.where(F.col("name_key").isNotNull()).select("cert_id", F.concat(F.lit("n:"), F.col("name_key")).alias("key"))
     )
-    shared_keys = edges.groupBy("key").agg(F.count(F.lit(1)).alias("n")).where(F.col("n") > 1).select("key")
-    edges = edges.join(shared_keys, "key", "left_semi").persist(StorageLevel.MEMORY_AND_DISK)
-    labels = edges.select("cert_id").distinct().select("cert_id", F.col("cert_id").alias("label"))
-    held = None
-    round_no = 0
-    while True:
-        round_no += 1
-        key_label = edges.join(labels, "cert_id").groupBy("key").agg(F.min("label").alias("klabel"))
-        proposed = edges.join(key_label, "key").groupBy("cert_id").agg(F.min("klabel").alias("plabel"))
-        new = labels.join(proposed, "cert_id", "left").select(
-            "cert_id", F.least("label", F.coalesce("plabel", "label")).alias("label"), (F.col("plabel") < F.col("label")).alias("moved")
-        )
-        new = new.persist(StorageLevel.MEMORY_AND_DISK)
-        if round_no % checkpoint_every == 0:
-            cut = new.checkpoint()
-            new.unpersist()
-            new = cut.persist(StorageLevel.MEMORY_AND_DISK)
-        changed = new.where(F.col("moved")).count()
-        if held is not None:
-            held.unpersist()
-        held = new
-        labels = new.select("cert_id", "label")
-        if changed == 0:
-            break
-    # Keep the final labels on disk in the shared folder and release the caches,
-    # so repeated calls do not pile up executor memory.
-    labels = labels.checkpoint()
-    held.unpersist()
-    edges.unpersist()
+    first = held.groupBy("key").agg(F.min("cert_id").alias("a"), F.max("cert_id").alias("last")).where("a < last").select("key", "a")
+    labels = components(held.join(first, "key").where("cert_id <> a").select("a", F.col("cert_id").alias("b")))
     linked = labels.join(labels.groupBy("label").agg(F.count(F.lit(1)).alias("group_size")), "label")
     return (
         certificates.select("cert_id")
-        .join(linked, "cert_id", "left")
+        .join(linked.withColumnRenamed("id", "cert_id"), "cert_id", "left")
         .select("cert_id", F.coalesce("label", "cert_id").alias("group_id"), F.coalesce("group_size", F.lit(1)).cast("bigint").alias("group_size"))
     )

@@ -310,15 +310,17 @@ def cause_change_on_replacement(reg: Register) -> DataFrame:
     """Whether the last certificate of a deceased person names another underlying cause than the first.
 
     Certificates are grouped by person as ``link_duplicate_persons`` links them
-    (shared person id, or same name and birth date). For each group of two or
+    (shared person id, or same name and birth date); unidentified bodies, with neither name nor birth,
+    share one person id and are left out. For each group of two or
     more, the first-issued and the last-issued certificate are compared
     (issue time, unknown times last, then cert_id), with the underlying
     category of each. Each group is one aggregation row, so even a very large
     group combines map-side.
     """
-    groups = link_duplicate_persons(reg.spark, reg.certificates).where(F.col("group_size") >= 2)
+    identified = reg.certificates.where(F.col("surname").isNotNull() | F.col("born_at").isNotNull())
+    groups = link_duplicate_persons(identified).where(F.col("group_size") >= 2)
     u = underlying_category(reg.causes)
-    rows = reg.certificates.select("cert_id", "issued_at").join(groups, "cert_id").join(u, "cert_id", "left")
+    rows = identified.select("cert_id", "issued_at").join(groups, "cert_id").join(u, "cert_id", "left")
     first_key = F.struct(F.col("issued_at").isNull().alias("k"), F.col("issued_at").alias("t"), F.col("cert_id").alias("id"), "underlying")
     last_key = F.struct(F.col("issued_at").isNotNull().alias("k"), F.col("issued_at").alias("t"), F.col("cert_id").alias("id"), "underlying")
     per_group = rows.groupBy("group_id").agg(

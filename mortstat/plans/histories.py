@@ -94,7 +94,7 @@ def person_history_across_duplicates(reg: Register, as_of=STANDARD_AS_OF) -> Dat
     fatal stays of all persons of its group. ``*_recovered`` tells that its own person alone has no such name.
     """
     certificates = reg.certificates.select("cert_id", "person_id", "died_at")
-    groups = link_duplicate_persons(reg.spark, reg.certificates).select("cert_id", "group_id")
+    groups = link_duplicate_persons(reg.certificates).select("cert_id", "group_id")
     grouped = certificates.join(groups, "cert_id").checkpoint()
     persons = grouped.where("person_id is not null").select("group_id", "person_id").distinct().checkpoint()
     count = persons.groupBy("group_id").agg(F.count(F.lit(1)).alias("persons"))

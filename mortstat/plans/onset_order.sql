@@ -1,8 +1,13 @@
 -- Kind 2 certificates with two or more chain slots (1-4) of known onset, the longest onset per slot
 -- in minutes, and the first slot whose onset exceeds that of the next slot below with a known onset.
-WITH parsed AS (
-  SELECT cert_id, slot,
-         coalesce(try_cast(nullif(regexp_extract(p, '([0-9]+)', 1), '') AS DOUBLE), 1.0) *
+WITH words AS (
+  SELECT cert_id, slot, period, unnest(regexp_extract_all(lower(period), '([0-9]*) *([а-яё]+)')) AS part,
+         regexp_extract(part, '[а-яё]+') AS word, regexp_replace(word, '^пол', '') AS w
+  FROM (SELECT DISTINCT cert_id, slot, period FROM causes WHERE slot BETWEEN 1 AND 4)
+),
+parsed AS (
+  SELECT cert_id, slot, period, sum(
+         coalesce(try_cast(nullif(regexp_extract(part, '^[0-9]+'), '') AS DOUBLE), 1.0) * CASE WHEN w = word THEN 1 ELSE 0.5 END *
          CASE
            WHEN w = 'ч' OR w LIKE 'час%' THEN 60
            WHEN w LIKE 'мин%' THEN 1
@@ -10,12 +15,8 @@ WITH parsed AS (
            WHEN w LIKE 'нед%' THEN 10080
            WHEN w LIKE 'мес%' THEN 43200
            WHEN w LIKE 'год%' OR w LIKE 'лет%' THEN 525600
-         END AS m
-  FROM (
-    SELECT cert_id, slot, lower(trim(period)) AS p,
-           regexp_extract(lower(trim(period)), '([а-яё]+)[^а-яё]*$', 1) AS w
-    FROM causes WHERE slot BETWEEN 1 AND 4
-  )
+         END) AS m
+  FROM words GROUP BY ALL
 ),
 per_cert AS (
   SELECT cert_id,

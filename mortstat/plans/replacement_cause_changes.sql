@@ -1,6 +1,8 @@
 -- Groups of two or more linked certificates: the first-issued and last-issued certificate
 -- (issue time ascending / descending, nulls last, then cert_id) and their underlying categories.
-WITH RECURSIVE @linked_groups, @underlying,
+-- Unidentified bodies are left out.
+WITH RECURSIVE certificates AS (SELECT * FROM main.certificates WHERE surname IS NOT NULL OR born_at IS NOT NULL),
+@linked_groups, @underlying,
 members AS (
   SELECT g.group_id, c.cert_id, c.issued_at, u.underlying
   FROM person_group g JOIN certificates c ON c.cert_id = g.cert_id LEFT JOIN underlying u ON u.cert_id = c.cert_id

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from builders import cause, cert, make_register
 
+from mortstat.functions.dates import onset_minutes
 from mortstat.plans.analytics import cause_chain_timing
 
 
@@ -30,3 +31,13 @@ def test_onset_must_not_shrink_down_the_chain(spark):
         4: (2, False, None),
         6: (3, True, 2),
     }
+
+
+def test_all_units_of_a_period_are_added_up(spark):
+    day, month, year = 1440, 43200, 525600
+    periods = {
+        "1 год 2 мес": year + 2 * month, "полгода": year / 2, "2 ч": 120, "около 3 дней": 3 * day, "1 ч 30 мин.": 90, "полчаса": 30, "Более 10 лет": 10 * year,
+        "минуты": 1, "неизвестно": None, "5": None, "": None, None: None, "2-3 дня": 3 * day, "год": year,
+    }
+    rows = spark.createDataFrame([(p,) for p in periods], "period string")
+    assert {r.period: r.m for r in rows.select("period", onset_minutes(rows["period"]).alias("m")).collect()} == periods

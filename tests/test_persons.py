@@ -53,3 +53,13 @@ def test_any_final_certificate_closes_a_preliminary_one(spark):
     ]
     found = persons.preliminary_without_final(spark.createDataFrame(rows, RELATIONS["certificates"]))
     assert sorted(map(tuple, found.collect())) == [(1, 1, issued, 14), (2, 1, None, None), (7, 4, issued, 14)]
+
+
+def test_linked_persons_form_groups_through_long_chains(spark):
+    # Made-up certificates 0 to 300: neighbours share a person id and a name in turn. Then a pair, a loner and two nameless ones.
+    chain = [cert(i, person_id=5000 + i // 2, surname=f"Сидоров{(i + 1) // 2}") for i in range(301)]
+    pair = [cert(400, person_id=1, surname=" Ёжиков "), cert(401, person_id=2, surname="ЕЖИКОВ"), cert(402, person_id=3, surname="Ежиков", born_at=dt.datetime(1951, 1, 1))]
+    nameless = [(i, None, *cert(i, surname=None)[2:]) for i in (500, 501)]
+    found = persons.link_duplicate_persons(spark.createDataFrame(chain[::-1] + pair + nameless, RELATIONS["certificates"]))
+    expected = [(i, 0, 301) for i in range(301)] + [(400, 400, 2), (401, 400, 2), (402, 402, 1), (500, 500, 1), (501, 501, 1)]
+    assert sorted(map(tuple, found.collect())) == expected
