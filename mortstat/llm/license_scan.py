@@ -4,13 +4,15 @@ A document's words are cut into overlapping windows, each described by the small
 its word shingles' hashes under several permutations. Every such value is a band of
 its own: a window that shares one with a part of a licence notice retrieves that
 notice. The windows overlap so much that one of them holds any five words in a row,
-which are 3 of its 10 shingles, so 20 bands miss them with a probability of
-0.7 ** 20 < 0.1 %. The share of the notice's shingles that the document contains then
+which are 3 of its 10 shingles, so 20 independent bands miss them with a probability of
+0.7 ** 20 < 0.1 %, and these, which are spread evenly, more rarely. The share of the notice's shingles that the document contains then
 decides, exactly.
 """
 
 from __future__ import annotations
 
+import hashlib
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -20,7 +22,8 @@ SHINGLE = 3
 WINDOW, STRIDE = 12, 8
 #: Words in a row of a notice that retrieve it; also the shortest notice.
 PART = 5
-BANDS = 20
+#: Hash functions, and permutations made from each: 20 bands.
+HASHES, FLIPS = 5, 4
 CONTAINED = 0.8
 
 #: Licences with their usual notices. Of licences in one family (the name up to the first "-"), the one that fits best counts.
@@ -65,25 +68,49 @@ def _shingles(words: Column) -> Column:
     return F.when(F.size(words) >= SHINGLE, hashed).otherwise(F.array().cast("array<bigint>"))
 
 
-def _bands(shingles: Column, width: int, stride: int) -> Column:
-    """The MinHash values of every window of ``width`` words; each band hashes the shingles anew."""
+def _rehashed(shingles: Column) -> Column:
+    """The shingles under ``HASHES`` independent hash functions, one array for each."""
+
+    def under(number: int) -> Column:
+        return F.transform(shingles, lambda h: F.xxhash64(h, F.lit(number)))
+
+    return F.array(*(under(number) for number in range(HASHES)))
+
+
+def _bands(hashed: Column, width: int, stride: int) -> Column:
+    """The MinHash values of every window of ``width`` words, from the arrays of ``_rehashed``.
+
+    Each hash function gives ``FLIPS`` permutations, which flip some bits of its values. Their
+    leading bits differ, so each looks for its smallest value in another part of the range.
+    """
+
+    def flip(number: int) -> int:
+        rest = int.from_bytes(hashlib.sha256(f"band {number}".encode()).digest()[:8], "big") >> 2
+        return rest + ((number % FLIPS) << 62) - (1 << 63)
+
+    def smallest(window: Column, flipped: int) -> Column:
+        return F.array_min(F.transform(window, lambda h: h.bitwiseXOR(F.lit(flipped))))
+
+    def values(number: int) -> Column:
+        own = F.get(hashed, F.lit(number))
 
-    def band(window: Column, number: int) -> Column:
-        return F.array_min(F.transform(window, lambda h: F.xxhash64(h, F.lit(number))))
+        def window(start: Column) -> Column:  # slice() would copy the whole array for every window
+            return F.transform(F.sequence(start, start + (width - SHINGLE)), lambda i: F.get(own, i))
 
-    def window(start: Column) -> Column:  # slice() would copy the whole array for every window
-        return F.transform(F.sequence(start, start + (width - SHINGLE)), lambda i: F.get(shingles, i))
+        flips = [flip(number * FLIPS + i) for i in range(FLIPS)]
+        return F.flatten(F.transform(F.transform(starts, window), lambda w: F.array(*(smallest(w, f) for f in flips))))
 
-    starts = F.sequence(F.lit(0), F.greatest(F.size(shingles) - 1, F.lit(0)), F.lit(stride))
-    values = F.transform(F.transform(starts, window), lambda w: F.array(*(band(w, number) for number in range(BANDS))))
-    return F.when(F.size(shingles) > 0, F.flatten(values)).otherwise(F.array().cast("array<bigint>"))
+    size = F.size(F.get(hashed, F.lit(0)))
+    starts = F.sequence(F.lit(0), F.greatest(size - 1, F.lit(0)), F.lit(stride))
+    return F.when(size > 0, F.concat(*(values(number) for number in range(HASHES)))).otherwise(F.array().cast("array<bigint>"))
 
 
 def notice_table(spark: SparkSession, notices: dict[str, list[str]]) -> DataFrame:
     """The notices as rows: license, notice, family, and their shingles and bands."""
     rows = [F.struct(F.lit(name).alias("license"), F.lit(text).alias("notice")) for name, texts in notices.items() for text in texts]
     table = spark.range(1).select(F.inline(F.array(*rows))).withColumn("words", words_of(F.col("notice")))
-    table = table.withColumn("shingles", _shingles(F.col("words"))).withColumn("bands", _bands(F.col("shingles"), PART, 1))
+    table = table.withColumn("shingles", _shingles(F.col("words"))).withColumn("hashed", _rehashed(F.col("shingles")))
+    table = table.withColumn("bands", _bands(F.col("hashed"), PART, 1))
     return table.select("license", "notice", F.substring_index("license", "-", 1).alias("family"), F.array_distinct("shingles").alias("asked"), "bands")
 
 
@@ -99,7 +126,8 @@ def scan_licenses(documents: DataFrame, notices: dict[str, list[str]] = NOTICES)
     asked = notice_table(documents.sparkSession, notices)
     bands = asked.select("license", "notice", "family", "asked", F.explode_outer(F.array_distinct("bands")).alias("band"))
     cut = documents.select("doc_id", words_of(F.col("text")).alias("words")).select("doc_id", _shingles(F.col("words")).alias("shingles"))
-    cut = cut.select("doc_id", "shingles", F.array_distinct(_bands(F.col("shingles"), WINDOW, STRIDE)).alias("bands"))
+    cut = cut.select("doc_id", "shingles", _rehashed(F.col("shingles")).alias("hashed"))
+    cut = cut.select("doc_id", "shingles", F.array_distinct(_bands(F.col("hashed"), WINDOW, STRIDE)).alias("bands"))
     # A plain explode would make Spark filter empty arrays first, computing the bands twice.
     found = cut.select("doc_id", "shingles", F.explode_outer("bands").alias("band")).join(F.broadcast(bands), "band")
     contained = F.size(F.array_intersect("asked", "shingles")) / F.size("asked")
