@@ -106,7 +106,9 @@ class RecurrentModel:
     """A gated recurrent unit over words with a class-factored softmax.
 
     Word ids below ``classes * size`` are the frequent words by rank; the id after them
-    is any rarer word, and the next one the beginning of a text.
+    is any rarer word, and the next one the beginning of a text. Weights of the three
+    gates (keep, reset, new) lie one after another, so that each gate's numbers are one block.
+    ``hidden`` is an even number.
     """
 
     def __init__(self, hidden: int = 32, classes: int = 32, size: int = 64, seed: int = 1):
@@ -118,8 +120,8 @@ class RecurrentModel:
         self.hidden, self.classes, self.size = hidden, classes, size
         self.rare, self.begin = classes * size, classes * size + 1
         self.weights = {
-            "input": normal(self.begin + 1, 3 * hidden),
-            "state": normal(hidden, 3 * hidden),
+            "input": normal(3 * (self.begin + 1), hidden),
+            "state": normal(3, hidden, hidden),
             "class": normal(hidden, classes + 1),
             "class_bias": np.zeros(classes + 1, np.float32),
             "word": normal(classes, hidden, size),
@@ -128,21 +130,25 @@ class RecurrentModel:
 
     def step(self, words: np.ndarray, state: np.ndarray) -> tuple[np.ndarray, tuple]:
         """The state after reading one more word in each lane, and what backpropagation needs."""
-        n = self.hidden
-        x, g = self.weights["input"][words], state @ self.weights["state"]
-        gates = x[:, : 2 * n] + g[:, : 2 * n]
+        x, g = self.weights["input"].take(self._rows(words), 0), state @ self.weights["state"]
+        gates = x[:2]
+        gates += g[:2]
         np.negative(gates, out=gates)
         np.exp(gates, out=gates)
         gates += 1
         np.reciprocal(gates, out=gates)
-        keep, reset = gates[:, :n], gates[:, n:]
-        new = reset * g[:, 2 * n :]
-        new += x[:, 2 * n :]
+        keep, reset = gates
+        new = reset * g[2]
+        new += x[2]
         np.tanh(new, out=new)
         after = state - new
         after *= keep
         after += new
-        return after, (words, state, keep, reset, new, g[:, 2 * n :])
+        return after, (words, state, keep, reset, new, g[2])
+
+    def _rows(self, words: np.ndarray) -> np.ndarray:
+        """Rows of the input weights that hold these words, for each gate."""
+        return np.arange(3)[:, None] * (self.begin + 1) + words
 
     def log_probs(self, states: np.ndarray, words: np.ndarray, learn: dict | None = None) -> np.ndarray | tuple:
         """Natural log-probability of each word (of the rare class for a rare one) after each state.
@@ -154,7 +160,7 @@ class RecurrentModel:
         logs, back = np.empty(len(states)), np.empty_like(states)
         for at in range(0, len(states), 1024):  # so few fit in the processor's cache
             part = slice(at, at + 1024)
-            shares, logs[part] = _softmax(states[part] @ w["class"] + w["class_bias"], group[part])
+            shares, logs[part] = _softmax(states[part] @ w["class"] + w["class_bias"], group[part], learn is not None)
             if learn is not None:
                 learn["class"] += states[part].T @ shares
                 learn["class_bias"] += shares.sum(0)
@@ -166,7 +172,7 @@ class RecurrentModel:
         inner, inner_back = np.empty(len(order)), np.empty_like(sorted_states)
         for c in np.flatnonzero(np.diff(ends)):
             part = slice(ends[c], ends[c + 1])
-            shares, inner[part] = _softmax(sorted_states[part] @ w["word"][c] + w["word_bias"][c], sorted_words[part])
+            shares, inner[part] = _softmax(sorted_states[part] @ w["word"][c] + w["word_bias"][c], sorted_words[part], learn is not None)
             if learn is not None:
                 learn["word"][c] += sorted_states[part].T @ shares
                 learn["word_bias"][c] += shares.sum(0)
@@ -203,7 +209,7 @@ class RecurrentModel:
                 seen, grad["input"] = self._backward(kept, back.reshape(len(kept), lanes, -1), grad)
                 moments.steps += 1
                 for k, g in grad.items():
-                    rows = seen if k == "input" else slice(None)  # only words that were read have a gradient
+                    rows = self._rows(seen).ravel() if k == "input" else slice(None)  # only words that were read have a gradient
                     g /= lanes
                     first, second = moments.first[k][rows], moments.second[k][rows]
                     first += 0.1 * (g - first)
@@ -217,15 +223,14 @@ class RecurrentModel:
 
     def _backward(self, kept: list[tuple], back: np.ndarray, grad: dict) -> tuple[np.ndarray, np.ndarray]:
         """Adds the state weights' gradient to ``grad``; returns the words read and their input weights' gradients."""
-        n, weights = self.hidden, np.ascontiguousarray(self.weights["state"].T)
+        weights = np.ascontiguousarray(self.weights["state"].transpose(0, 2, 1))
         words = np.stack([k[0] for k in kept])
-        inputs = np.empty((*back.shape[:2], 3 * n), np.float32)
+        inputs = np.empty((3, *back.shape), np.float32)
         later, factor = np.zeros_like(back[0]), np.empty_like(back[0])
         # One word at a time, in place, so that everything stays in the processor's cache.
         for t in range(len(kept) - 1, -1, -1):
             _, before, keep, reset, new, inner = kept[t]
-            d_input = inputs[t]
-            d_keep, d_reset, d_new = d_input[:, :n], d_input[:, n : 2 * n], d_input[:, 2 * n :]
+            d_keep, d_reset, d_new = inputs[:, t]
             later += back[t]
             np.subtract(1, keep, out=factor)
             factor *= later
@@ -239,16 +244,13 @@ class RecurrentModel:
             d_reset *= reset
             d_reset *= inner
             d_reset *= d_new
-            d_state = d_input.copy()
-            d_state[:, 2 * n :] *= reset
-            grad["state"] += before.T @ d_state
             later *= keep
-            later += d_state @ weights
+            np.multiply(d_new, reset, out=factor)
+            for gate, d_state in enumerate((d_keep, d_reset, factor)):
+                grad["state"][gate] += before.T @ d_state
+                later += d_state @ weights[gate]
             later *= (words[t] != self.begin)[:, None]
-        words = words.ravel()
-        order = np.argsort(words, kind="stable")
-        starts = np.flatnonzero(np.diff(words[order], prepend=-1))
-        return words[order[starts]], np.add.reduceat(inputs.reshape(-1, 3 * n)[order], starts, axis=0)
+        return _sums_by_word(words.ravel(), inputs.reshape(3, -1, self.hidden))
 
     def score(self, words: np.ndarray, bounds: np.ndarray, held: int = 32_768) -> np.ndarray:
         """Natural log-probability of each text ``words[bounds[i]:bounds[i + 1]]``.
@@ -278,16 +280,29 @@ class RecurrentModel:
         return found
 
 
-def _softmax(logits: np.ndarray, target: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """The gradient of the loss by the logits, and the targets' log-probabilities."""
+def _sums_by_word(words: np.ndarray, gates: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The distinct words, and for each gate the sums of their rows."""
+    order = np.argsort(words, kind="stable")
+    found = words[order]
+    starts = np.flatnonzero(np.diff(found, prepend=-1))
+    # Two numbers are added at a time, as the parts of a complex one.
+    sums = [np.add.reduceat(rows.take(order, 0).view(np.complex64), starts, axis=0).view(np.float32) for rows in gates]
+    return found[starts], np.concatenate(sums)
+
+
+def _softmax(logits: np.ndarray, target: np.ndarray, learn: bool) -> tuple[np.ndarray | None, np.ndarray]:
+    """The gradient of the loss by the logits, if ``learn``, and the targets' log-probabilities."""
     rows = np.arange(len(target))
     np.clip(logits, -60, 60, out=logits)  # far beyond what the weights reach; keeps sums finite without each row's maximum
     chosen = logits[rows, target]
     np.exp(logits, out=logits)
     sums = logits @ np.ones(logits.shape[1], np.float32)
+    logs = (chosen - np.log(sums)).astype(np.float64)
+    if not learn:
+        return None, logs
     logits *= (1 / sums)[:, None]
     logits[rows, target] -= 1
-    return logits, (chosen - np.log(sums)).astype(np.float64)
+    return logits, logs
 
 
 def _word_ids(vocabulary: Vocabulary, model: RecurrentModel, at: np.ndarray) -> np.ndarray:
