@@ -398,3 +398,14 @@ def final_diagnosis_vs_certificate(spark: SparkSession, folder: str) -> DataFram
 
 def person_history_across_duplicates(spark: SparkSession, folder: str) -> DataFrame:
     return histories.person_history_across_duplicates(register(spark, folder))
+
+
+def close_attachments_of_deceased(spark: SparkSession, folder: str) -> DataFrame:
+    """Attachments that ran on after the person's death.
+
+    All attachments, corrected, are written as the table ``registrations_closed``, which reports can read in place of ``registrations``.
+    """
+    marked = histories.end_attachments_at_death(register(spark, folder))
+    closed = {"registrations_closed": histories.corrected_attachments(marked)}
+    quality.land_tables(spark, closed, _register_dir(spark, "close_attachments_of_deceased", folder))
+    return histories.attachments_past_death(marked)

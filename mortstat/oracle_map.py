@@ -61,4 +61,5 @@ ORACLES = {
     "hospital_days_before_death": "days_in_hospital",
     "final_diagnosis_vs_certificate": "diagnosis_agreement",
     "person_history_across_duplicates": "linked_histories",
+    "close_attachments_of_deceased": "attachments_after_death",
 }

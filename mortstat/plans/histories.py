@@ -16,6 +16,7 @@ from mortstat.operators.persons import link_duplicate_persons
 from mortstat.operators.temporal import attachment_matches
 from mortstat.plans.analytics import underlying_category
 from mortstat.plans.reports import DEATH_KIND, STANDARD_AS_OF, STANDARD_PERIOD, Period, period_certificates
+from mortstat.schemas import REGISTRATIONS
 from mortstat.sources.tables import Register
 
 FINAL_STAGE = 2  # stage of a stay's final diagnosis
@@ -123,3 +124,42 @@ def person_history_across_duplicates(reg: Register, as_of=STANDARD_AS_OF) -> Dat
             (F.col("death_facility_name").isNotNull() & F.col("own_hospital").isNull()).alias("hospital_recovered"),
         )
     )
+
+
+def end_attachments_at_death(reg: Register, as_of=STANDARD_AS_OF) -> DataFrame:
+    """Every clinic attachment with what the person's death changes about it.
+
+    Adds died_at, ``action`` and new_end_at. Attachments that run past the date of death are
+    closed at the death, and void if they began after it; on all others ``action`` is null.
+    The death is that of the person's last issued death certificate. Unidentified bodies
+    (neither surname nor birth date) share one person id and end nothing.
+    """
+    known = F.col("surname").isNotNull() | F.col("born_at").isNotNull()
+    past = F.col("died_at") <= F.lit(str(as_of)).cast("timestamp_ntz")
+    deaths = (
+        reg.certificates.where((F.col("kind") == DEATH_KIND) & F.col("person_id").isNotNull() & known & past)
+        .groupBy("person_id")
+        .agg(F.max(F.struct("issued_at", "cert_id", "died_at")).alias("last"))
+        .select("person_id", F.col("last.died_at").alias("died_at"))
+    )
+    runs_on = F.col("died_at").isNotNull() & (F.col("end_at").isNull() | (F.to_date("end_at") > F.to_date("died_at")))
+    action = F.when(runs_on, F.when(F.col("begin_at") >= F.col("died_at"), "void").otherwise("close"))
+    marked = reg.registrations.join(deaths, "person_id", "left").withColumn("action", action)
+    return marked.withColumn("new_end_at", F.when(F.col("action") == "close", F.col("died_at")))
+
+
+def corrected_attachments(marked: DataFrame) -> DataFrame:
+    """The attachments of ``end_attachments_at_death`` with the new ends and without void ones, to read in place of registrations."""
+    end = F.coalesce("new_end_at", "end_at").alias("end_at")
+    kept = marked.where(F.col("action").isNull() | (F.col("action") != "void"))
+    return kept.select(*[end if c == "end_at" else c for c in REGISTRATIONS.names])
+
+
+def attachments_past_death(marked: DataFrame, as_of=STANDARD_AS_OF) -> DataFrame:
+    """The attachments that a death closes or voids, with the days up to ``as_of`` on which a clinic counted the dead person."""
+    as_of_day = F.to_date(F.lit(str(as_of)).cast("timestamp_ntz"))
+    first = F.greatest(F.to_date("begin_at"), F.date_add(F.to_date("died_at"), 1))
+    excess = F.greatest(F.lit(0), F.datediff(F.least(F.to_date("end_at"), as_of_day), first) + 1)
+    return marked.where(F.col("action").isNotNull()).select(
+        "reg_id", "person_id", "clinic_name", "died_at", "action", F.col("end_at").alias("old_end_at"), "new_end_at", excess.alias("excess_days")
+    )

@@ -81,3 +81,29 @@ def test_codes_are_repaired_once_and_for_all(spark):
     tables = quality.repaired_cause_tables(lines)
     assert tables["causes_repaired"].schema.names == causes.columns and tables["causes_repaired"].count() == len(typed) + 1
     assert tables["causes_unrepaired"].count() == 7
+
+
+def test_attachments_end_with_the_person(spark):
+    as_of = dt.datetime(2023, 7, 10, 12)
+    certs = [
+        cert(1, person_id=7, died_at=_day(9), issued_at=None), cert(2, person_id=7, died_at=DEATH), cert(3, person_id=8, died_at=_day(-20)),
+        cert(4, person_id=9, died_at=DEATH, surname=None, born_at=None), cert(5, person_id=10, died_at=DEATH, kind=3),
+    ]
+    attached = [
+        (1, 7, "А", _day(900), None, 1), (2, 7, "Б", _day(900), _day(0, 23), 1), (3, 7, None, _day(900), _day(-1, 0), None),
+        (4, 7, "В", _day(-3), None, 1), (5, 7, "Г", _day(0, 12), _day(-40), 1), (6, 7, "Д", _day(-30), _day(-40), 1),
+        *((10 + person, person, "А", _day(900), None, 1) for person in (8, 9, 10, 11)),
+    ]
+    reg = make_register(spark, certificates=certs, registrations=attached)
+    marked = histories.end_attachments_at_death(reg, as_of)
+    found = sorted(tuple(r)[:1] + tuple(r)[4:] for r in histories.attachments_past_death(marked, as_of).collect())
+    assert found == [
+        (1, "close", None, DEATH, 10), (3, "close", _day(-1, 0), DEATH, 1), (4, "void", None, None, 8),
+        (5, "void", _day(-40), None, 10), (6, "void", _day(-40), None, 0),
+    ]
+    closed = histories.corrected_attachments(marked)
+    assert closed.schema.names == reg.registrations.schema.names
+    ends = {1: DEATH, 3: DEATH}
+    assert sorted(map(tuple, closed.collect())) == [(*a[:4], ends.get(a[0], a[4]), a[5]) for a in attached if a[0] not in (4, 5, 6)]
+    again = histories.end_attachments_at_death(reg.replace("registrations", closed), as_of)
+    assert histories.attachments_past_death(again, as_of).isEmpty()
