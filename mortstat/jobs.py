@@ -21,7 +21,7 @@ from pyspark.sql import types as T
 from mortstat.functions.codes import working_age_segment
 from mortstat.functions.dates import full_years
 from mortstat.operators import cohorts, hospital, persons, pivot, quality, temporal
-from mortstat.plans import analytics, demography, histories, impact, periods, reports, requests, suggest
+from mortstat.plans import analytics, demography, histories, impact, nowcast, periods, reports, requests, suggest
 from mortstat.session import output_dir
 from mortstat.sinks.export import export_batch, mark_complete, new_version
 from mortstat.sources import extract
@@ -409,3 +409,16 @@ def close_attachments_of_deceased(spark: SparkSession, folder: str) -> DataFrame
     closed = {"registrations_closed": histories.corrected_attachments(marked)}
     quality.land_tables(spark, closed, _register_dir(spark, "close_attachments_of_deceased", folder))
     return histories.attachments_past_death(marked)
+
+
+def life_expectancy_without_cohort(spark: SparkSession, folder: str) -> DataFrame:
+    return demography.life_expectancy_without_cohort(register(spark, folder))
+
+
+def redistribute_ill_defined_causes(spark: SparkSession, folder: str) -> DataFrame:
+    return demography.redistributed_causes(register(spark, folder))
+
+
+def nowcast_cohort_deaths(spark: SparkSession, folder: str) -> DataFrame:
+    """Deaths of 2024 per cohort and month as they could be estimated on 1 January 2025."""
+    return nowcast.nowcast_cohort_deaths(register(spark, folder))

@@ -62,4 +62,5 @@ ORACLES = {
     "final_diagnosis_vs_certificate": "diagnosis_agreement",
     "person_history_across_duplicates": "linked_histories",
     "close_attachments_of_deceased": "attachments_after_death",
+    "nowcast_cohort_deaths": "expected_cohort_deaths",
 }

@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from mortstat.functions.codes import norm_name
 from mortstat.functions.dates import age_band_5y, full_years
 from mortstat.operators.cohorts import STANDARD_CATALOG, cohort_members, cohort_names
+from mortstat.operators.quality import repair_cause_codes
 from mortstat.operators.temporal import ACTUAL, REGISTERED
 from mortstat.plans.analytics import underlying_category
 from mortstat.plans.reports import DEATH_KIND
@@ -24,6 +25,7 @@ STANDARD_YEAR = 2018
 # First ages of the demographic bands; the last band is open.
 BAND_STARTS = (0, 1, *range(5, 95, 5))
 PER = 100_000
+CELL = ["year", "sex", "band"]
 
 
 def counted_deaths(reg: Register) -> DataFrame:
@@ -80,23 +82,25 @@ def standardised_cohort_rates(reg: Register) -> DataFrame:
     )
 
 
-def life_table(reg: Register) -> DataFrame:
-    """Yearly life tables by sex: of 100,000 born, how many reach each age band, and how many years they have left.
-
-    In a band of n years a share q = n*m / (1 + (n-a)*m) dies, m being deaths per person
-    and a the years that those who die live in it (a tenth of the first year, else half
-    the band). Cells without persons have no rate, so nothing that follows from them is known.
-    """
+def _life_cells(reg: Register) -> DataFrame:
+    """year, sex, band with its first age and length, deaths and persons, for every cell of the life tables."""
     lengths = [b - a for a, b in zip(BAND_STARTS, BAND_STARTS[1:])] + [None]
     bands = [(s, first, n) for s in (0, 1) for first, n in zip(BAND_STARTS, lengths)]
     every = reg.spark.createDataFrame([(y, *b) for y in YEARS for b in bands], "year int, sex int, first int, n int")
     every = every.withColumn("band", age_band_5y(F.col("first")))
-    cell = ["year", "sex", "band"]
-    deaths = counted_deaths(reg).groupBy(*cell).agg(F.count(F.lit(1)).alias("deaths"))
-    persons = _banded_population(reg).groupBy(*cell).agg(F.sum("persons").alias("persons"))
-    rows = every.join(deaths, cell, "left").join(persons, cell, "left").fillna(0, ["deaths", "persons"])
+    deaths = counted_deaths(reg).groupBy(*CELL).agg(F.count(F.lit(1)).alias("deaths"))
+    persons = _banded_population(reg).groupBy(*CELL).agg(F.sum("persons").alias("persons"))
+    return every.join(deaths, CELL, "left").join(persons, CELL, "left").fillna(0, ["deaths", "persons"])
+
 
-    ages = Window.partitionBy("year", "sex").orderBy("first")
+def _with_life_columns(rows: DataFrame, by: list[str]) -> DataFrame:
+    """Adds death_probability, survivors and life_expectancy to the cells of one life table for each ``by``.
+
+    In a band of n years a share q = n*m / (1 + (n-a)*m) dies, m being deaths per person
+    and a the years that those who die live in it (a tenth of the first year, else half
+    the band). Cells without persons have no rate, so nothing that follows from them is known.
+    """
+    ages = Window.partitionBy(*by).orderBy("first")
     before, onwards = ages.rowsBetween(Window.unboundedPreceding, -1), ages.rowsBetween(0, Window.unboundedFollowing)
     last, n, m, a, q, alive = F.col("n").isNull(), F.col("n"), F.col("m"), F.col("a"), F.col("death_probability"), F.col("survivors")
     unknown = F.when(q.isNull(), 1)
@@ -108,10 +112,36 @@ def life_table(reg: Register) -> DataFrame:
         .withColumn("survivors", F.when(F.count(unknown).over(before) == 0, PER * F.coalesce(F.product(1 - q).over(before), F.lit(1.0))))
         .withColumn("lived", F.when(last, F.try_divide(alive, m)).otherwise(n * left + a * (alive - left)))
         .withColumn("to_live", F.when(F.count(F.when(F.col("lived").isNull(), 1)).over(onwards) == 0, F.sum("lived").over(onwards)))
-        .select(*cell, "deaths", "persons", "death_probability", "survivors", F.try_divide("to_live", "survivors").alias("life_expectancy"))
+        .withColumn("life_expectancy", F.try_divide("to_live", "survivors"))
     )
 
 
+def life_table(reg: Register) -> DataFrame:
+    """Yearly life tables by sex: of 100,000 born, how many reach each age band, and how many years they have left."""
+    rows = _with_life_columns(_life_cells(reg), ["year", "sex"])
+    return rows.select(*CELL, "deaths", "persons", "death_probability", "survivors", "life_expectancy")
+
+
+def life_expectancy_without_cohort(reg: Register) -> DataFrame:
+    """Life expectancy at birth per year and sex, as it is and if nobody had died of a cohort's causes.
+
+    Those deaths are taken out of every age band, while the population stays as it was.
+    """
+    cells = _life_cells(reg).checkpoint()
+    deaths = counted_deaths(reg)
+    members = cohort_members(deaths, reg.causes).join(deaths.select("cert_id", *CELL), "cert_id")
+    removed = members.groupBy("cohort", *CELL).agg(F.count(F.lit(1)).alias("removed"))
+    names = F.explode(F.array(*[F.lit(c) for c in cohort_names(STANDARD_CATALOG)]))
+    spared = cells.withColumn("cohort", names).join(removed, ["cohort", *CELL], "left").fillna(0, ["removed"])
+    table = _with_life_columns(spared.withColumn("deaths", F.col("deaths") - F.col("removed")), ["cohort", "year", "sex"])
+    without = table.groupBy("cohort", "year", "sex").agg(
+        F.sum("removed").alias("deaths"), F.max(F.when(F.col("first") == 0, F.col("life_expectancy"))).alias("without_cohort")
+    )
+    born = _with_life_columns(cells, ["year", "sex"]).where("first = 0").select("year", "sex", "life_expectancy")
+    known = F.when(F.col("life_expectancy").isNotNull(), F.col("without_cohort")).alias("without_cohort")
+    return without.join(born, ["year", "sex"]).select("cohort", "year", "sex", "deaths", "life_expectancy", known)
+
+
 def municipality_mortality_ratio(reg: Register) -> DataFrame:
     """Deaths per year and municipality against those expected at the region's rates by sex and age.
 
@@ -167,3 +197,27 @@ def released_groups(reg: Register, smallest: int = 5) -> tuple[DataFrame, DataFr
         if coarser is not None:
             left = left.groupBy(*who, coarser.alias("cause")).agg(F.sum("deaths").alias("deaths"))
     return released[0].unionByName(released[1]).unionByName(released[2]), left.groupBy("year").agg(F.sum("deaths").alias("withheld"))
+
+
+def redistributed_causes(reg: Register) -> DataFrame:
+    """Deaths per year and underlying category, with those of no or an ill-defined cause (R00-R99) shared out.
+
+    Each group of year, sex and age band shares its own such deaths among its other
+    categories in proportion to their deaths; a group without others keeps them under no
+    category. Mistyped codes count as repaired. A year's adjusted deaths add up to all its deaths.
+    """
+    deaths = counted_deaths(reg)
+    lines = repair_cause_codes(reg.causes.join(deaths.select("cert_id"), "cert_id", "left_semi"))
+    causes = underlying_category(lines.withColumn("icd", F.col("repaired_icd")))
+    category = F.when(~F.startswith("underlying", F.lit("R")), F.col("underlying")).alias("category")
+    cells = deaths.join(causes, "cert_id", "left").groupBy(*CELL, category).agg(F.count(F.lit(1)).alias("n"))
+    group = Window.partitionBy(*CELL)
+    defined, is_defined = F.sum(F.when(F.col("category").isNotNull(), F.col("n"))).over(group), F.col("category").isNotNull()
+    shared = cells.withColumn("defined", defined).withColumn("all_deaths", F.sum("n").over(group))
+    # A group's defined categories together stand for all its deaths.
+    adjusted = F.when(is_defined, F.col("n") * F.col("all_deaths") / F.col("defined")).otherwise(F.col("n").cast("double"))
+    return (
+        shared.where(is_defined | F.col("defined").isNull())
+        .groupBy("year", "category")
+        .agg(F.sum(F.when(is_defined, F.col("n")).otherwise(0)).alias("deaths"), F.sum(adjusted).alias("adjusted_deaths"))
+    )

@@ -10,6 +10,7 @@ from conftest import folder
 
 from mortstat import jobs
 from mortstat.plans import demography
+from mortstat.sources.tables import register
 
 
 def _died(cert_id, year, age, day=1, **more):
@@ -93,3 +94,41 @@ def test_released_deaths_and_withheld_ones_are_all_deaths(spark):
     released, withheld = demography.released_groups(jobs.register(spark, folder("odd")))
     total = sum(r.deaths for r in released.collect()) + sum(r.withheld for r in withheld.collect())
     assert total == demography.counted_deaths(jobs.register(spark, folder("odd"))).count()
+
+
+def test_life_without_a_cause_is_longer(spark):
+    people = [(i, 2021, "a", 1, first, 1000) for i, first in enumerate(demography.BAND_STARTS)]
+    certs = [_died(i, 2021, 40) for i in range(100)] + [_died(100 + i, 2021, 95) for i in range(200)]
+    causes = [cause(i, 1, "I21.1" if i < 50 else "C44.1" if i >= 100 else "J18") for i in range(300)]
+    reg = make_register(spark, certificates=certs, causes=causes, population=people)
+    found = _rows(demography.life_expectancy_without_cohort(reg), "cohort", "year", "sex")
+    assert len(found) == 266
+    born = _rows(demography.life_table(reg), "year", "sex", "band")[(2021, 1, "0")].life_expectancy
+
+    def years(deaths):
+        q = 5 * deaths / 1000 / (1 + 2.5 * deaths / 1000)
+        return 40 + 5 * (1 - q) + 2.5 * q + (1 - q) * (45 + 5)
+
+    heart = found[("I21_stac_pd", 2021, 1)]
+    assert tuple(heart)[3:] == (50, pytest.approx(years(100)), pytest.approx(years(50))) and heart.life_expectancy == born
+    assert tuple(found[("C44_trud_pd", 2021, 1)])[3:] == (200, born, None)  # nobody else dies at 90 or later
+    assert tuple(found[("I22_stac_pd", 2021, 1)])[3:] == (0, born, born)
+    assert tuple(found[("I21_stac_pd", 2021, 0)])[3:] == (0, None, None)
+
+
+def test_ill_defined_deaths_are_shared_within_their_group(spark):
+    codes = {1: "I21.1", 2: "I21.9", 3: "J18", 4: "R99", 5: None, 6: "r54", 7: "?", 8: "C44"}
+    ages = {6: 20, 7: 20, 8: 70}  # the others are 50
+    certs = [_died(i, 2020, ages.get(i, 50)) for i in codes] + [_died(9, 2021, 50)]
+    reg = make_register(spark, certificates=certs, causes=[cause(i, 1, c, "?") for i, c in codes.items()])
+    found = {r[:2]: r[2:] for r in map(tuple, demography.redistributed_causes(reg).collect())}
+    assert found == {
+        (2020, "I21"): (2, pytest.approx(2 + 2 * 2 / 3)), (2020, "J18"): (1, pytest.approx(1 + 2 / 3)), (2020, "C44"): (1, 1.0),
+        (2020, None): (0, 2.0), (2021, None): (0, 1.0),
+    }
+
+
+def test_all_deaths_stay_in_the_redistributed_table(spark):
+    rows = jobs.redistribute_ill_defined_causes(spark, folder("odd")).groupBy("year").sum("adjusted_deaths")
+    counted = demography.counted_deaths(register(spark, folder("odd"))).groupBy("year").count()
+    assert {r[0]: pytest.approx(r[1]) for r in rows.collect()} == {r[0]: r[1] for r in counted.collect()}
