@@ -45,24 +45,24 @@ ISSUE_LABELS = (
 )
 
 
-def _register_dir(spark: SparkSession, job: str, folder: str) -> str:
+def register_dir(spark: SparkSession, job: str, folder: str) -> str:
     """Where a job keeps its tables for the register in ``folder``, apart from those of other registers."""
     return f"{output_dir(spark, job)}/{hashlib.sha256(folder.rstrip('/').encode()).hexdigest()[:16]}"
 
 
-def _exported(spark: SparkSession, job: str, rows: DataFrame, exports: list[tuple], extended: set[str] = frozenset(), **options) -> DataFrame:
+def _exported(spark: SparkSession, job: str, folder: str, rows: DataFrame, exports: list[tuple], extended: set[str] = frozenset(), **options) -> DataFrame:
     """Export ``rows`` as the job's new current version, one export for each of ``exports``, and return them."""
     rows = rows.checkpoint()  # written and returned, but computed once
     keys = ["cohort", "segment"][: len(exports[0])]
     listing = spark.createDataFrame(exports, ", ".join(f"{k} string" for k in keys))
-    export_batch(spark, rows, output_dir(spark, job), keys, listing, extended, **options)
+    export_batch(spark, rows, register_dir(spark, job, folder), keys, listing, extended, **options)
     return rows
 
 
 def report_hospital_batch(spark: SparkSession, folder: str) -> DataFrame:
     """In-hospital deaths per cohort, exported with one file set per cohort."""
     rows = reports.hospital_batch(register(spark, folder))
-    return _exported(spark, "report_hospital_batch", rows, [(c.name,) for c in cohorts.HOSPITAL_CATALOG], cohorts.EXTENDED_COHORTS)
+    return _exported(spark, "report_hospital_batch", folder, rows, [(c.name,) for c in cohorts.HOSPITAL_CATALOG], cohorts.EXTENDED_COHORTS)
 
 
 def report_by_issue_date(spark: SparkSession, folder: str, labels: Sequence[str] | None = ISSUE_LABELS) -> DataFrame:
@@ -72,13 +72,13 @@ def report_by_issue_date(spark: SparkSession, folder: str, labels: Sequence[str]
     """
     rows = reports.hospital_batch(register(spark, folder), ISSUE_PERIOD, by=reports.BY_ISSUE)
     exports = [(c.name,) for c in cohorts.HOSPITAL_CATALOG]
-    return _exported(spark, "report_by_issue_date", rows, exports, cohorts.EXTENDED_COHORTS, labels=labels, language="ru")
+    return _exported(spark, "report_by_issue_date", folder, rows, exports, cohorts.EXTENDED_COHORTS, labels=labels, language="ru")
 
 
 def report_working_age_batch(spark: SparkSession, folder: str) -> DataFrame:
     """Working-age deaths per cohort, exported with one part per sex."""
     rows = reports.working_age_batch(register(spark, folder))
-    return _exported(spark, "report_working_age_batch", rows, [(c.name, s) for c in cohorts.WORKING_AGE_CATALOG for s in ("men", "women")])
+    return _exported(spark, "report_working_age_batch", folder, rows, [(c.name, s) for c in cohorts.WORKING_AGE_CATALOG for s in ("men", "women")])
 
 
 def report_corrected_batches(spark: SparkSession, folder: str) -> DataFrame:
@@ -88,7 +88,7 @@ def report_corrected_batches(spark: SparkSession, folder: str) -> DataFrame:
 def report_custom_catalog(spark: SparkSession, folder: str) -> DataFrame:
     """The common line list of a caller's catalog, exported per cohort."""
     rows = reports.custom_catalog_report(register(spark, folder), CUSTOM_CATALOG)
-    return _exported(spark, "report_custom_catalog", rows, [(c.name,) for c in CUSTOM_CATALOG])
+    return _exported(spark, "report_custom_catalog", folder, rows, [(c.name,) for c in CUSTOM_CATALOG])
 
 
 def classify_cohorts(spark: SparkSession, folder: str) -> DataFrame:
@@ -158,7 +158,7 @@ def run_requested_reports(spark: SparkSession, folder: str) -> DataFrame:
 
     Each register folder has exports of its own, since request ids are unique only within it.
     """
-    return requests.run_requests(spark, register(spark, folder), _register_dir(spark, "run_requested_reports", folder))
+    return requests.run_requests(spark, register(spark, folder), register_dir(spark, "run_requested_reports", folder))
 
 
 def catalog_slip_impact(spark: SparkSession, folder: str) -> DataFrame:
@@ -178,31 +178,31 @@ def match_clinic_names(spark: SparkSession, folder: str) -> DataFrame:
     return temporal.match_clinic_names(reg.registrations, reg.facilities)
 
 
-def _quarantined_problems(spark: SparkSession, problems: DataFrame, name: str) -> DataFrame:
+def _quarantined_problems(spark: SparkSession, folder: str, problems: DataFrame, name: str) -> DataFrame:
     """Write ``problems`` as the current version of the quarantine table ``name``; read it back."""
-    path = quality.land_tables(spark, {name: problems}, output_dir(spark, "quarantine"))[name]
+    path = quality.land_tables(spark, {name: problems}, register_dir(spark, "quarantine", folder))[name]
     return spark.read.schema(problems.schema).parquet(path)
 
 
 def validate_certificates(spark: SparkSession, folder: str) -> DataFrame:
     """Problems per certificate, also written as the quarantine table certificates_problems."""
-    return _quarantined_problems(spark, quality.validate_certificates(register(spark, folder)), "certificates_problems")
+    return _quarantined_problems(spark, folder, quality.validate_certificates(register(spark, folder)), "certificates_problems")
 
 
 def validate_hospital_stays(spark: SparkSession, folder: str) -> DataFrame:
     """Problems per stay, also written as the quarantine table hospital_stays_problems."""
-    return _quarantined_problems(spark, quality.validate_hospital_stays(register(spark, folder)), "hospital_stays_problems")
+    return _quarantined_problems(spark, folder, quality.validate_hospital_stays(register(spark, folder)), "hospital_stays_problems")
 
 
 def validate_registrations(spark: SparkSession, folder: str) -> DataFrame:
     """Problems per attachment, also written as the quarantine table registrations_problems."""
-    return _quarantined_problems(spark, quality.validate_registrations(register(spark, folder)), "registrations_problems")
+    return _quarantined_problems(spark, folder, quality.validate_registrations(register(spark, folder)), "registrations_problems")
 
 
 def quarantine_invalid_causes(spark: SparkSession, folder: str) -> DataFrame:
     """Write valid and quarantined cause lines apart; summarise the quarantined ones."""
     causes = register(spark, folder).causes
-    paths = quality.quarantine_cause_tables(spark, causes, output_dir(spark, "quarantine"))
+    paths = quality.quarantine_cause_tables(spark, causes, register_dir(spark, "quarantine", folder))
     schema = T.StructType([*causes.schema.fields, T.StructField("reason", T.StringType())])
     bad = spark.read.schema(schema).parquet(paths["causes_quarantined"])
     return quality.summarise_invalid(bad)
@@ -219,12 +219,12 @@ def unknown_facility_refs(spark: SparkSession, folder: str) -> DataFrame:
 def suggest_icd_category(spark: SparkSession, folder: str) -> DataFrame:
     """Fit the code suggester, save it with its held-out agreement, and suggest.
 
-    The model becomes the current version below ``output_dir(spark, "suggester")``, for
+    The model becomes the current version below ``register_dir(spark, "suggester", folder)``, for
     reuse on new cause lines with ``suggest.load_suggester``.
     """
     causes = register(spark, folder).causes
     model = suggest.fit_suggester(causes)
-    path = new_version(output_dir(spark, "suggester"))
+    path = new_version(register_dir(spark, "suggester", folder))
     suggest.save_suggester(spark, model, path)
     mark_complete(spark, path)
     return suggest.suggest_icd_category(causes, model)
@@ -232,7 +232,7 @@ def suggest_icd_category(spark: SparkSession, folder: str) -> DataFrame:
 
 def extract_source_tables(spark: SparkSession, folder: str) -> DataFrame:
     """Land the nine relations of ``folder``, replacing those landed before."""
-    return extract.extract_source_tables(spark, extract.ParquetSource(folder), output_dir(spark, "landing"))
+    return extract.extract_source_tables(spark, extract.ParquetSource(folder), register_dir(spark, "landing", folder))
 
 
 def cohort_deaths_monthly(spark: SparkSession, folder: str) -> DataFrame:
@@ -365,14 +365,14 @@ def repair_cause_codes(spark: SparkSession, folder: str) -> DataFrame:
     Also written as the tables ``causes_repaired``, which reports can read in place of ``causes``, and ``causes_unrepaired``.
     """
     lines = quality.repair_cause_codes(register(spark, folder).causes)
-    quality.land_tables(spark, quality.repaired_cause_tables(lines), _register_dir(spark, "repair_cause_codes", folder))
+    quality.land_tables(spark, quality.repaired_cause_tables(lines), register_dir(spark, "repair_cause_codes", folder))
     return lines
 
 
 def release_death_statistics(spark: SparkSession, folder: str) -> DataFrame:
     """Deaths in groups of five or more, written as the table ``released``, with the deaths withheld per year in ``withheld``."""
     released, withheld = demography.released_groups(register(spark, folder))
-    paths = quality.land_tables(spark, {"released": released, "withheld": withheld}, _register_dir(spark, "release_death_statistics", folder))
+    paths = quality.land_tables(spark, {"released": released, "withheld": withheld}, register_dir(spark, "release_death_statistics", folder))
     return spark.read.schema(released.schema).parquet(paths["released"])
 
 
@@ -407,7 +407,7 @@ def close_attachments_of_deceased(spark: SparkSession, folder: str) -> DataFrame
     """
     marked = histories.end_attachments_at_death(register(spark, folder))
     closed = {"registrations_closed": histories.corrected_attachments(marked)}
-    quality.land_tables(spark, closed, _register_dir(spark, "close_attachments_of_deceased", folder))
+    quality.land_tables(spark, closed, register_dir(spark, "close_attachments_of_deceased", folder))
     return histories.attachments_past_death(marked)
 
 

@@ -16,7 +16,6 @@ from mortstat.operators.cohorts import EXTENDED_COHORTS, HOSPITAL_CATALOG, WORKI
 from mortstat.plans import reports
 from mortstat.plans.reports import SEGMENTS, Period
 from mortstat.schemas import COMMON_LABELS, EXTENDED_COLUMNS, EXTENDED_LABELS
-from mortstat.session import output_dir
 from mortstat.sinks.export import COUNTS, export_batch, latest_version
 from mortstat.sources.extract import read_landed
 
@@ -114,7 +113,7 @@ def test_working_age_export_has_a_part_per_sex(spark, scratch):
 
 
 def test_report_job_exports_every_cohort_and_a_rerun_replaces_them(spark):
-    root = output_dir(spark, "report_hospital_batch")
+    root = jobs.register_dir(spark, "report_hospital_batch", folder("sf0.001"))
     versions = []
     for _ in range(2):
         rows = jobs.report_hospital_batch(spark, folder("sf0.001"))
@@ -125,10 +124,15 @@ def test_report_job_exports_every_cohort_and_a_rerun_replaces_them(spark):
 
 
 def test_validation_extract_and_quarantine_replace_their_tables_by_name(spark):
-    jobs.validate_registrations(spark, folder("odd"))
+    root = f"{jobs.register_dir(spark, 'quarantine', folder('sf0.001'))}/registrations_problems"
+    jobs.validate_registrations(spark, folder("sf0.001"))
+    before = latest_version(spark, root)
     problems = jobs.validate_registrations(spark, folder("sf0.001"))
-    current = latest_version(spark, f"{output_dir(spark, 'quarantine')}/registrations_problems")
+    current = latest_version(spark, root)
+    assert current != before
+    jobs.validate_registrations(spark, folder("odd"))
+    assert latest_version(spark, root) == current  # another register has tables of its own
     assert spark.read.parquet(current).exceptAll(problems).isEmpty() and spark.read.parquet(current).count() == problems.count()
     jobs.extract_source_tables(spark, folder("sf0.001"))
-    landed = read_landed(spark, output_dir(spark, "landing"), "causes")
+    landed = read_landed(spark, jobs.register_dir(spark, "landing", folder("sf0.001")), "causes")
     assert landed.count() == spark.read.parquet(f"{folder('sf0.001')}/causes.parquet").count()
