@@ -13,7 +13,8 @@ up, are the inner product, exactly.
 
 Anchors and candidates are dealt into blocks of a bounded size, every block of
 anchors meets every block of candidates once, and only the best few of each meeting
-go on, so no task holds more than two blocks however large the tables are.
+go on, so no task holds more than two blocks however large the tables are. The search
+for positives deals by label too, so it scores no pair of different labels.
 """
 
 from __future__ import annotations
@@ -27,10 +28,9 @@ from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
 #: Rows of one block, on average: candidates, and anchors.
-CANDIDATE_BLOCK, ANCHOR_BLOCK = 4096, 2048
-#: Anchors scored at once within a task.
-_STRIP = 256
-_NONE = np.iinfo(np.int64).min
+CANDIDATE_BLOCK, ANCHOR_BLOCK = 16384, 8192
+#: Anchors, and candidates, scored at once within a task: their sums stay in the processor's cache.
+_STRIP, _LOOKED_UP = 256, 512
 
 
 def quantise(vectors: DataFrame, scale: int = 256) -> DataFrame:
@@ -76,24 +76,40 @@ def bit_planes(candidates: np.ndarray) -> np.ndarray:
 
 def scores(sums: np.ndarray, planes: np.ndarray) -> np.ndarray:
     """Inner products of all anchors (rows) with all candidates (columns), looked up and shifted."""
-    found = np.zeros((planes.shape[2], sums.shape[2]), np.int64)
-    for p, plane in enumerate(planes):
-        total = np.take(sums[0], plane[0], axis=0)
-        for group in range(1, len(plane)):
-            total += np.take(sums[group], plane[group], axis=0)
-        shifted = total.astype(np.int64) << p
-        found = found - shifted if p == len(planes) - 1 else found + shifted  # the last plane is the sign's
-    return np.ascontiguousarray(found.T)
-
-
-def _best(found: np.ndarray, count: int) -> Iterator[tuple[np.ndarray, np.ndarray]]:
-    """The ``count`` best columns of each row in turn, the first of equals: rows that have one, and the columns."""
+    most = int(np.abs(sums).max((1, 2), initial=0).sum(dtype=np.int64)) << len(planes)
+    kind = np.int32 if most < 1 << 31 else np.int64
+    found = np.empty((sums.shape[2], planes.shape[2]), kind)
+    for first in range(0, planes.shape[2], _LOOKED_UP):
+        part = planes[:, :, first : first + _LOOKED_UP]
+        product = np.zeros((part.shape[2], sums.shape[2]), kind)
+        total, looked_up = np.empty(product.shape, sums.dtype), np.empty(product.shape, sums.dtype)
+        for p in range(len(part) - 1, -1, -1):
+            np.take(sums[0], part[p, 0], axis=0, out=total, mode="clip")
+            for group in range(1, len(sums)):
+                total += np.take(sums[group], part[p, group], axis=0, out=looked_up, mode="clip")
+            product += product
+            if p == len(part) - 1:  # the last plane is the sign's
+                product -= total
+            else:
+                product += total
+        found[:, first : first + _LOOKED_UP] = product.T
+    return found
+
+
+def _none(found: np.ndarray) -> int:
+    """Marks pairs that do not count; less than any score."""
+    return np.iinfo(found.dtype).min
+
+
+def _best(found: np.ndarray, count: int) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray]]:
+    """The ``count`` best columns of each row in turn, the first of equals: rows that have one, the columns, and the scores."""
     rows = np.arange(len(found))
     for _ in range(count if found.shape[1] else 0):
         best = found.argmax(1)
-        has = found[rows, best] != _NONE
-        yield rows[has], best[has]
-        found[rows, best] = _NONE
+        score = found[rows, best]
+        has = score != _none(found)
+        yield rows[has], best[has], score[has].astype(np.int64)
+        found[rows, best] = _none(found)
 
 
 def _block(rows: pa.ListArray, fields: list[str]) -> dict[str, pa.Array]:
@@ -121,11 +137,11 @@ def _meetings(batches: Iterable[pa.RecordBatch], anchor_fields: list[str]) -> It
                 yield strip, ids[order], labels[order], scores(sums, wide)
 
 
-def _blocks(rows: DataFrame, size: int, name: str) -> tuple[DataFrame, int]:
-    """The rows dealt by id into blocks of about ``size``, and the number of blocks."""
+def _blocks(rows: DataFrame, size: int, name: str, by: list[str]) -> tuple[DataFrame, int]:
+    """The rows dealt by id into blocks of ``size`` on average, each split by the columns ``by``, and the number of blocks."""
     count = max(1, -(-rows.count() // size))
-    dealt = rows.select(F.pmod(F.xxhash64("vec_id"), F.lit(count)).cast("int").alias(f"{name}_block"), F.struct(*rows.columns).alias("row"))
-    return dealt.groupBy(f"{name}_block").agg(F.collect_list("row").alias(name)), count
+    dealt = rows.select(*by, F.pmod(F.xxhash64("vec_id"), F.lit(count)).cast("int").alias(f"{name}_block"), F.struct(*rows.columns).alias("row"))
+    return dealt.groupBy(*by, f"{name}_block").agg(F.collect_list("row").alias(name)), count
 
 
 def _top(found: DataFrame, keys: list[str], count: int) -> DataFrame:
@@ -145,48 +161,48 @@ def mine_hard_negatives(
     counts as filled up with zeros. See ``quantise`` for rows that take no part.
     """
     rows = quantise(vectors, scale).checkpoint()
-    candidates, columns = _blocks(rows, CANDIDATE_BLOCK, "candidates")
-    candidates = candidates.checkpoint()
 
-    def meet(anchors: DataFrame) -> DataFrame:
-        blocks, count = _blocks(anchors, ANCHOR_BLOCK, "anchors")
-        every = F.explode(F.sequence(F.lit(0), F.lit(count - 1))).alias("anchors_block")
-        dealt = candidates.select("candidates_block", "candidates", every)
+    def meet(anchors: DataFrame, by: list[str]) -> DataFrame:
+        """Every block of anchors with every block of candidates, or with those that are equal in the columns ``by``."""
+        candidates, columns = _blocks(rows, CANDIDATE_BLOCK, "candidates", by)
+        blocks, count = _blocks(anchors, ANCHOR_BLOCK, "anchors", by)
+        dealt = candidates.withColumn("anchors_block", F.explode(F.sequence(F.lit(0), F.lit(count - 1))))
         # Both numbers are keys, so that the meetings of one block are spread over tasks too.
-        blocks = blocks.select("anchors_block", "anchors", F.explode(F.sequence(F.lit(0), F.lit(columns - 1))).alias("candidates_block"))
-        return dealt.join(blocks, ["anchors_block", "candidates_block"]).select("anchors", "candidates")
+        blocks = blocks.withColumn("candidates_block", F.explode(F.sequence(F.lit(0), F.lit(columns - 1))))
+        return dealt.join(blocks, [*by, "anchors_block", "candidates_block"]).select("anchors", "candidates")
 
     def nearest(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for strip, ids, labels, found in _meetings(batches, []):
+        for strip, ids, _, found in _meetings(batches, []):
             own = strip["vec_id"].to_numpy()
-            found[(strip["label"].to_numpy()[:, None] != labels) | (own[:, None] == ids)] = _NONE
-            scored = found.copy()
-            for at, best in _best(found, positives):
-                yield pa.RecordBatch.from_arrays([pa.array(own[at]), pa.array(ids[best]), pa.array(scored[at, best])], ["anchor_id", "found_id", "score"])
+            found[own[:, None] == ids] = _none(found)
+            for at, best, score in _best(found, positives):
+                yield pa.RecordBatch.from_arrays([pa.array(own[at]), pa.array(ids[best]), pa.array(score)], ["anchor_id", "found_id", "score"])
 
     anchors = rows.where(is_anchor)
-    near = _top(meet(anchors).mapInArrow(nearest, "anchor_id bigint, found_id bigint, score bigint"), ["anchor_id"], positives)
+    near = _top(meet(anchors, ["label"]).mapInArrow(nearest, "anchor_id bigint, found_id bigint, score bigint"), ["anchor_id"], positives)
     asked = near.select(F.col("anchor_id").alias("vec_id"), F.col("found_id").alias("positive_id"), F.col("score").alias("positive_score"))
     asked = anchors.join(asked.groupBy("vec_id").agg(F.collect_list(F.struct("positive_id", "positive_score")).alias("near")), "vec_id").checkpoint()
 
     def hard(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for strip, ids, labels, found in _meetings(batches, ["near"]):
             own, near = strip["vec_id"].to_numpy(), strip["near"].to_pylist()
-            found[strip["label"].to_numpy()[:, None] == labels] = _NONE
+            found[strip["label"].to_numpy()[:, None] == labels] = _none(found)
             for place in range(positives):
                 has = np.array([i for i, n in enumerate(near) if len(n) > place], np.int64)
                 chosen = [near[i][place] for i in has]
                 positive = np.array([c["positive_id"] for c in chosen], np.int64)
-                least = np.array([-(-low * c["positive_score"] // 100) for c in chosen], np.int64)[:, None]
+                least = np.array([-(-low * c["positive_score"] // 100) for c in chosen], np.int64)
                 most = np.array([high * c["positive_score"] // 100 for c in chosen], np.int64)[:, None]
                 of_positive = np.array([c["positive_score"] for c in chosen], np.int64)
                 within = found[has]
-                within[(within < least) | (within > most)] = _NONE
-                for at, best in _best(within, negatives):
-                    made = [own[has[at]], positive[at], of_positive[at], ids[best], found[has[at], best]]
+                within[within > most] = _none(found)
+                for at, best, score in _best(within, negatives):
+                    enough = score >= least[at]
+                    at, best, score = at[enough], best[enough], score[enough]
+                    made = [own[has[at]], positive[at], of_positive[at], ids[best], score]
                     yield pa.RecordBatch.from_arrays([pa.array(m) for m in made], ["anchor_id", "positive_id", "positive_score", "found_id", "score"])
 
-    found = meet(asked).mapInArrow(hard, "anchor_id bigint, positive_id bigint, positive_score bigint, found_id bigint, score bigint")
+    found = meet(asked, []).mapInArrow(hard, "anchor_id bigint, positive_id bigint, positive_score bigint, found_id bigint, score bigint")
     return _top(found, ["anchor_id", "positive_id"], negatives).select(
         "anchor_id", "positive_id", "rank", F.col("found_id").alias("negative_id"), "positive_score", F.col("score").alias("negative_score")
     )

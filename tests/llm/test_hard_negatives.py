@@ -44,6 +44,14 @@ def test_tables_give_inner_products():
         assert (hard_negatives.scores(hard_negatives.subset_sums(a), hard_negatives.bit_planes(b)) == a @ b.T).all()
 
 
+def test_scores_are_no_wider_than_they_need():
+    """Most of the time goes into moving scores, so small ones take four bytes, and only large ones eight."""
+    for most, size in ((200, 4), (1 << 20, 8)):
+        a = np.full((3, 24), most)
+        found = hard_negatives.scores(hard_negatives.subset_sums(a), hard_negatives.bit_planes(-a))
+        assert found.itemsize == size and (found == -24 * most * most).all()
+
+
 def test_no_vectors_have_no_negatives(spark):
     nothing = spark.createDataFrame([], "vec_id bigint, label int, embedding array<float>")
     assert hard_negatives.mine_hard_negatives(nothing, F.lit(True)).count() == 0
