@@ -16,7 +16,8 @@ Equal sets are joined as one. All sets with a signature are first compared with
 them, its lead. That joins most of a group of near copies without listing their pairs.
 The signatures of near copies have few different leads, so what is left is compared
 lead by lead instead of signature by signature: only sets that were not joined with their lead
-meet the others. A parity sketch rules out most of these pairs, exactly, before any text is read again.
+meet the others, once, however many leads they have in common. A parity sketch rules out most of these
+pairs, exactly, before any text is read again.
 """
 
 from __future__ import annotations
@@ -203,6 +204,33 @@ def _linked(pairs: DataFrame, held: DataFrame, rows: DataFrame, n: int, percent:
     return both.mapInArrow(run, "a bigint, b bigint")
 
 
+def _beside_leads(shared: DataFrame, found: DataFrame) -> DataFrame:
+    """lead, key, label, joined: every set beside its leads, its component, and whether the lead is in it."""
+    groups = shared.select("lead", "key").distinct().join(found.withColumnRenamed("id", "key"), "key", "left")
+    groups = groups.select("lead", "key", F.coalesce("label", "key").alias("label"))
+    leads = groups.where("key = lead").select("lead", F.col("label").alias("lead_label"))
+    return groups.where("key <> lead").join(leads, "lead").select("lead", "key", "label", (F.col("label") == F.col("lead_label")).alias("joined"))
+
+
+def _across(beside: DataFrame, held: DataFrame, percent: int) -> DataFrame:
+    """a, b: sets of different components that have a lead in common and may link, each pair once.
+
+    Sets that may link share a signature, and so its lead. Those in the lead's component need not meet each other.
+    """
+    beside = beside.checkpoint()
+    leads = beside.groupBy("key").agg(F.collect_list("lead").alias("leads"))
+    members = beside.join(held.select("key", "size", *SKETCH), "key").join(leads, "key")
+    first = F.array_min(F.array_intersect("a.leads", "b.leads")) == F.col("a.lead")  # of all the leads that both have
+    return (
+        members.where("not joined").alias("a")
+        .join(
+            members.alias("b"),
+            (F.col("a.lead") == F.col("b.lead")) & (F.col("a.label") != F.col("b.label")) & (F.col("b.joined") | (F.col("a.key") < F.col("b.key"))) & _may_link(percent) & first,
+        )
+        .select(F.least("a.key", "b.key").alias("a"), F.greatest("a.key", "b.key").alias("b"))
+    )
+
+
 def near_duplicates(documents: DataFrame, n: int = 3, percent: int = 90) -> DataFrame:
     """One row per document: doc_id, n_shingles, component_id, n_copies.
 
@@ -231,23 +259,7 @@ def near_duplicates(documents: DataFrame, n: int = 3, percent: int = 90) -> Data
 
     stars = shared.where("key <> lead").select(F.col("lead").alias("a"), F.col("key").alias("b")).distinct()
     links = _linked(stars, held, rows, n, percent).checkpoint()
-    found = components(links)
-
-    # Sets that may link share a signature, and so its lead. Those in the lead's component need not meet each other.
-    groups = shared.select("lead", "key").distinct().join(found.withColumnRenamed("id", "key"), "key", "left")
-    groups = groups.select("lead", "key", F.coalesce("label", "key").alias("label"))
-    leads = groups.where("key = lead").select("lead", F.col("label").alias("lead_label"))
-    apart = groups.where("key <> lead").join(leads, "lead").withColumn("joined", F.col("label") == F.col("lead_label"))
-    members = apart.select("lead", "key", "label", "joined").join(held.select("key", "size", *SKETCH), "key")
-    across = (
-        members.where("not joined").alias("a")
-        .join(
-            members.alias("b"),
-            (F.col("a.lead") == F.col("b.lead")) & (F.col("a.label") != F.col("b.label")) & (F.col("b.joined") | (F.col("a.key") < F.col("b.key"))) & _may_link(percent),
-        )
-        .select(F.least("a.key", "b.key").alias("a"), F.greatest("a.key", "b.key").alias("b"))
-        .distinct()
-    )
+    across = _across(_beside_leads(shared, components(links)), held, percent)
     links = links.unionByName(_linked(across, held, rows, n, percent))
     found = components(links)
 

@@ -6,6 +6,7 @@ from collections import defaultdict
 import pytest
 from corpus_rows import documents, invented, spaced_words
 
+from mortstat.llm import ngram_join
 from mortstat.llm.exact_dedup import distinct_contents, exact_groups
 from mortstat.llm.ngram_join import near_duplicates
 
@@ -64,6 +65,14 @@ def test_near_duplicates_match_all_pairs(spark, n, percent):
     assert sorted(map(tuple, found.collect())) == _components(texts, n, percent)
 
 
+def test_sets_with_several_common_leads_meet_once(spark):
+    joined = {10: 1, 11: 2}  # sets in the component of a lead
+    beside = [(lead, key, joined.get(key, key), joined.get(key) == lead) for lead in (1, 2, 3) for key in range(10, 16)]
+    held = spark.range(10, 16).selectExpr("id as key", "100L as size", *(f"0L as {s}" for s in ngram_join.SKETCH))
+    pairs = ngram_join._across(spark.createDataFrame(beside, "lead bigint, key bigint, label bigint, joined boolean"), held, 80)
+    assert sorted(map(tuple, pairs.collect())) == [(a, b) for a in range(10, 16) for b in range(a + 1, 16)]
+
+
 def test_empty_tables(spark):
     assert exact_groups(documents(spark, TEXTS).limit(0)).count() == 0
     assert near_duplicates(documents(spark, TEXTS).limit(0)).count() == 0
