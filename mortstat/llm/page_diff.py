@@ -6,14 +6,16 @@ text lines of both are aligned by their longest common subsequence, and shared l
 are deleted.
 
 Alignment alone would also delete an article that a site shows twice, and keep an
-advert that it shows once. Lines whose markup says what they are therefore stand
-or fall by it: text in ``article`` or ``main`` is content, and menus, sidebars, forms
-and the like are not. The alignment decides on all other lines.
+advert that it shows once. Markup therefore corrects it, line by line: menus, sidebars, forms
+and the like are no content, and a page's longest ``article`` is, also where another page shows it too.
+The alignment decides on everything else: on lines outside an article where there is none, and on further
+articles, such as teasers that a site repeats on its pages.
 """
 
 from __future__ import annotations
 
 import re
+from collections import Counter
 from collections.abc import Iterable, Iterator
 from html.parser import HTMLParser
 from itertools import chain
@@ -50,15 +52,16 @@ class _Lines(HTMLParser):
 
     def __init__(self) -> None:
         super().__init__(convert_charrefs=True)
-        self.open: list[tuple[str, int]] = []
+        self.open: list[tuple[str, int, int]] = []
         self.kind = OPEN
-        self.lines: list[tuple[str, int]] = []
+        self.article = self.articles = 0
+        self.lines: list[tuple[str, int, int]] = []
         self.text: list[str] = []
 
     def _end_line(self) -> None:
         if self.text:
             if line := " ".join("".join(self.text).split()):
-                self.lines.append((line, self.kind))
+                self.lines.append((line, self.kind, self.article))
             self.text = []
 
     def _enter(self, kind: int) -> None:
@@ -84,8 +87,11 @@ class _Lines(HTMLParser):
                 names = re.split(r"[^a-z]+", f"{found.get('class') or ''} {found.get('id') or ''}".lower())
                 if (found.get("role") or "").lower() in CHROME_ROLES or not CHROME_NAMES.isdisjoint(names) or "hidden" in found:
                     kind = CHROME
-        self.open.append((tag, self.kind))
+        self.open.append((tag, self.kind, self.article))
         self._enter(kind)
+        if tag == "article" and kind == CONTENT and not self.article:
+            self.articles += 1
+            self.article = self.articles
 
     def handle_endtag(self, tag: str) -> None:
         if tag not in INLINE_TAGS:
@@ -93,6 +99,7 @@ class _Lines(HTMLParser):
         for i in range(len(self.open) - 1, -1, -1):
             if self.open[i][0] == tag:
                 self._enter(self.open[i][1])
+                self.article = self.open[i][2]
                 del self.open[i:]
                 return
 
@@ -103,8 +110,8 @@ class _Lines(HTMLParser):
             self.text.append(data)
 
 
-def text_lines(html: str | None) -> list[tuple[str, int]]:
-    """A page's text blocks in page order: (text, what markup says). White space inside a block is one space."""
+def text_lines(html: str | None) -> list[tuple[str, int, int]]:
+    """A page's text blocks in page order: (text, what markup says, number of the article or 0). White space inside a block is one space."""
     page = _Lines()
     page.feed(html or "")
     page.close()
@@ -161,15 +168,22 @@ def _common_start(a: str, b: str) -> int:
 
 
 def _main_text(page: dict, before: dict | None, after: dict | None) -> str:
+    """What the page does not share with its neighbour, as corrected by markup."""
     lines = page["lines"]
-    if any(kind == CONTENT for _, kind in lines):
-        return "\n".join(line for line, kind in lines if kind == CONTENT)
     near = [x for x in (before, after) if x and x["host"] == page["host"]]
     shared: set[int] = set()
-    if near and any(kind == OPEN for _, kind in lines):
+    if near:
         other = max(near, key=lambda x: _common_start(x["path"], page["path"]))
-        shared = common_lines([hash(line) for line, _ in lines], [hash(line) for line, _ in other["lines"]])
-    return "\n".join(line for i, (line, kind) in enumerate(lines) if kind == OPEN and i not in shared)
+        shared = common_lines([hash(line) for line, _, _ in lines], [hash(line) for line, _, _ in other["lines"]])
+    if all(kind != CONTENT for _, kind, _ in lines):
+        return "\n".join(line for i, (line, kind, _) in enumerate(lines) if kind == OPEN and i not in shared)
+    sizes: Counter[int] = Counter()
+    for line, kind, article in lines:
+        if kind == CONTENT and article:
+            sizes[article] += len(line)
+    own = {article for i, (_, _, article) in enumerate(lines) if i not in shared}
+    own |= {0, *(article for article, _ in sizes.most_common(1))}
+    return "\n".join(line for line, kind, article in lines if kind == CONTENT and article in own)
 
 
 def main_texts(pages: DataFrame) -> DataFrame:
@@ -199,14 +213,12 @@ def main_texts(pages: DataFrame) -> DataFrame:
             before, last, run, waiting = None, None, None, []
             for page in chain(read(), [None]):
                 # Copies in a row wait for the next page that differs from them.
-                own = page and (page["host"], [line for line, kind in page["lines"] if kind == OPEN])
+                own = page and (page["host"], [line for line in page["lines"] if line[1] != CHROME])
                 if own != run:
                     for copy in waiting:
                         yield copy["page_id"], copy["url"], _main_text(copy, before, page)
                     before, run, waiting = last, own, []
-                if page and any(kind == CONTENT for _, kind in page["lines"]):
-                    yield page["page_id"], page["url"], _main_text(page, None, None)
-                elif page:
+                if page:
                     if waiting:
                         page["lines"] = waiting[0]["lines"]
                     waiting.append(page)

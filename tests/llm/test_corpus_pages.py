@@ -46,3 +46,17 @@ def test_copies_of_a_page_keep_their_text(spark):
     finally:
         spark.conf.set("spark.sql.shuffle.partitions", before)
     assert found == {i: f"{t} story" for i, t in enumerate(paths.values())}
+
+
+def test_articles_that_a_site_repeats_are_not_the_main_text(spark):
+    teaser = "<article><p>Read our magazine</p></article>"
+    stories = ["First story, which is long", "Second story, which is long", "Second story, which is long"]
+    pages = [(i, f"http://h.example/{i}", f"<p>Loose</p><article><p>{t}</p></article>{teaser}<article>Only {i}</article>") for i, t in enumerate(stories)]
+    table = spark.createDataFrame(pages, "page_id bigint, url string, html string").coalesce(1)
+    before = spark.conf.get("spark.sql.shuffle.partitions")
+    spark.conf.set("spark.sql.shuffle.partitions", "1")
+    try:
+        found = {r["page_id"]: r["text"] for r in main_texts(table).collect()}
+    finally:
+        spark.conf.set("spark.sql.shuffle.partitions", before)
+    assert found == {i: f"{t}\nOnly {i}" for i, t in enumerate(stories)}
